@@ -41,7 +41,7 @@ from salesmart.schemas import (
     SILVER_SALES,
 )
 from salesmart.session import list_dir, read_text, write_text
-from salesmart.sources.dropzone import append_bronze, append_log, ingestion_log
+from salesmart.sources.dropzone import append_bronze, ingestion_log
 from salesmart.sources.feeds import Feeds
 
 RUN = StructField("_run_date", StringType(), True)
@@ -69,8 +69,14 @@ STATE_SCHEMAS = {
         StructField("_first_run", StringType(), True),
     ]),
     "fact": _with(FACT_SALES, StructField("_first_run", StringType(), True)),
+    "log": StructType([
+        StructField("entity", StringType(), True), StructField("run_date", StringType(), True),
+        StructField("rows", FACT_SALES["sales_key"].dataType, True),
+    ]),
 }
 
+IDENTITY = ["order_date", "ship_date", "ship_mode", "customer_id", "product_id", "region"]
+
 DAILY_FACT_COLUMNS = ["sales_key", "date_key", "customer_key", "product_key", "region_key", "order_id", "order_line",
                       "quantity", "net_sales", "cogs", "profit"]
 
@@ -127,12 +133,19 @@ def load_step(state: LoadState, feeds: Feeds, lo: str, hi: str, now: dt.datetime
     # Land the raw rows (a rerun replaces its run-day partitions) and log the counts.
     for entity in ("sales", "customers", "products"):
         append_bronze(rows.entity(entity), f"{state.root}/bronze/{entity}")
-    append_log(ingestion_log({e: rows.entity(e) for e in ("sales", "customers", "products")}), f"{state.root}/log")
+    # The run log is small (entities x run days), so each step rewrites it whole: earlier
+    # rows minus this step's days, plus this step's counts.
+    counts = ingestion_log({e: rows.entity(e) for e in ("sales", "customers", "products")})
+    old_log = state.read("log", prev)
+    state.write("log", step, old_log.join(counts.select("run_date").distinct(), "run_date", "left_anti")
+                .unionByName(counts.select(*old_log.columns)))
 
     # Clean tables: newest run wins, so this step's survivors replace older rows.
-    valid_sales = cleanse.valid_sales_rows(rows.sales)
+    # The step's validated rows and survivors feed several writes; checkpointing them into
+    # the shared checkpoint folder cuts their lineage so the raw rows are cleaned once.
+    valid_sales = cleanse.valid_sales_rows(rows.sales).checkpoint()
     sales_surv = dedup_by_key(valid_sales, SALES_KEY, newest_first([f"raw_{c}" for c in SALES_COLUMNS]))
-    sales_surv = sales_surv.withColumn("_silver_loaded_at", F.lit(now).cast("timestamp"))
+    sales_surv = sales_surv.withColumn("_silver_loaded_at", F.lit(now).cast("timestamp")).checkpoint()
     silver_sales = upsert(state.read("silver_sales", prev), sales_surv.select(*STATE_SCHEMAS["silver_sales"].fieldNames()), SALES_KEY)
 
     cust_surv = cleanse.clean_customers_with_lineage(rows.customers).withColumn("_silver_loaded_at", F.lit(now).cast("timestamp"))
@@ -140,7 +153,7 @@ def load_step(state: LoadState, feeds: Feeds, lo: str, hi: str, now: dt.datetime
                               cust_surv.select(*STATE_SCHEMAS["silver_customers"].fieldNames()), ["customer_id"])
 
     prod_snap = dedup_by_key(cleanse.valid_product_rows(rows.products), ["product_id", "_run_date"],
-                             newest_first(PRODUCT_COLUMNS[1:]))
+                             newest_first(PRODUCT_COLUMNS[1:])).checkpoint()
     prod_surv = dedup_by_key(prod_snap, ["product_id"], newest_first(PRODUCT_COLUMNS[1:]))
     prod_surv = prod_surv.withColumn("_silver_loaded_at", F.lit(now).cast("timestamp"))
     silver_products = upsert(state.read("silver_products", prev),
@@ -149,7 +162,7 @@ def load_step(state: LoadState, feeds: Feeds, lo: str, hi: str, now: dt.datetime
                            prod_snap.select("product_id", "_run_date", "standard_cost"), ["product_id", "_run_date"])
 
     # Customer history, then keys for members first seen in this step.
-    history = scd2_apply(state.read("history", prev), rows.customers, rows_per_range)
+    history = scd2_apply(state.read("history", prev), rows.customers.checkpoint(), rows_per_range)
     prev_products = state.read("dim_product", prev)
     new_products = prod_snap.groupBy("product_id").agg(F.min("_run_date").alias("_first_run")).join(
         prev_products.select("product_id"), "product_id", "left_anti")
@@ -172,9 +185,15 @@ def load_step(state: LoadState, feeds: Feeds, lo: str, hi: str, now: dt.datetime
     dim_region = state.read("dim_region", step)
     product_costs = state.read("product_costs", step)
 
-    # Lines of this step with their first valid arrival run and cost as of their run.
+    # Lines of this step: identity (dates, ship mode, customer, product, region) from the
+    # row that survives in the line's first valid arrival run, because later runs only
+    # update numbers; numbers and cost from the newest survivor, cost as of its run.
     first = valid_sales.groupBy(*SALES_KEY).agg(F.min("_run_date").alias("_first_run"))
-    lines = _fill_cost(sales_surv.join(first, SALES_KEY), product_costs)
+    at_first = valid_sales.join(first, SALES_KEY).where(F.col("_run_date") == F.col("_first_run"))
+    identity = dedup_by_key(at_first, SALES_KEY, newest_first([f"raw_{c}" for c in SALES_COLUMNS])).select(
+        *SALES_KEY, "_first_run", *IDENTITY)
+    numbers = _fill_cost(sales_surv, product_costs).select(*SALES_KEY, *MERGE_NUMBERS)
+    lines = identity.join(numbers, SALES_KEY)
     fact = _merge_lines(state.read("fact", prev), lines, history, dim_product, dim_region, now, rows_per_range)
     state.write("fact", step, fact)
     state.commit(step, hi)
