@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +34,8 @@ def text_key(text: Column) -> Column:
     """128-bit identity of a text (two independent 64-bit hashes), NULL read as empty."""
     text = F.coalesce(text, F.lit(""))
     return F.concat(F.hex(F.xxhash64(text)), F.lit("-"), F.hex(F.xxhash64(F.lit(1), text)))
+
+
+def vocabulary(folder: str | None, name: str) -> str:
+    """Path of a tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
