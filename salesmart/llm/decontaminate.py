@@ -134,6 +134,12 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW)
     )
 
 
+def without_benchmark(documents: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``documents`` without the rows whose text holds any window of ``items``; all columns stay."""
+    hit = phrase_matches(documents.select("text"), items, window).select(F.struct("tid").alias("_hit")).distinct()
+    return documents.join(hit, _digest(documents["text"]) == F.col("_hit.tid"), "left_anti")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Report which documents hold benchmark text, how much of it, and from which items."""
     found = contamination(read_documents(spark, folder), read_table(spark, folder, "benchmark"))

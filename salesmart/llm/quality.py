@@ -140,14 +140,21 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def learn_quality(spark: SparkSession, folder: str) -> QualityModel:
-    """Learn ``labels.quality`` from the documents that are not held out."""
-    labels = read_table(spark, folder, "labels").where(~is_held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
-    return train(read_documents(spark, folder).join(labels, "doc_id").select("text", "label"))
+def learn_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn ``labels.quality`` from the ``documents`` that are not held out."""
+    known = labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
+    return train(documents.select("doc_id", "text").join(known, "doc_id").select("text", "label"))
+
+
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``documents`` that score at least one half; all columns stay."""
+    model = learn_quality(documents, labels)
+    return documents.where(score(documents.sparkSession, model, documents["text"]) >= 0.5)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every whole document for quality, to filter or weight a training corpus."""
-    model = learn_quality(spark, folder)
-    scored = read_documents(spark, folder).select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score(spark, model, F.col("text")).alias("score"))
+    documents = read_documents(spark, folder)
+    model = learn_quality(documents, read_table(spark, folder, "labels"))
+    scored = documents.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score(spark, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -207,7 +207,8 @@ def verified_links(clustered: DataFrame, threshold: float) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
-    """One row per row of ``documents`` (``doc_id``, ``text``): ``class_id``, ``n_links``, ``n_copies``.
+    """One row per row of ``documents`` (``doc_id``, ``text``): ``class_id``, ``n_links``, ``n_copies``,
+    and ``tid``, the digest of the text.
 
     Two different texts are linked when the Jaccard similarity of their sets of five-word
     runs is at least ``threshold``. ``n_links`` counts the different texts linked to this
@@ -233,9 +234,20 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, toleranc
     named = known.groupBy("class").agg(F.min("least").alias("class_id"))
     return signed.select("doc_id", "tid").join(
         known.join(named, "class").select("tid", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies"), "tid"
-    ).drop("tid")
+    )
+
+
+def keep_one(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row of each near-duplicate class: the one with the smallest ``doc_id``.
+
+    All columns stay. Rows with neither an id nor a class mate with one are kept once per text.
+    """
+    kept = near_duplicates(documents.select("doc_id", "text")).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
+    kept = kept.select(F.struct("doc_id", "tid").alias("_kept"))
+    same = documents["doc_id"].eqNullSafe(F.col("_kept.doc_id")) & (F.unhex(F.md5(F.coalesce(documents["text"], F.lit("")))) == F.col("_kept.tid"))
+    return documents.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Find the near-duplicate class of every document and its number of similar texts."""
-    return near_duplicates(read_documents(spark, folder))
+    return near_duplicates(read_documents(spark, folder)).select("doc_id", "class_id", "n_links", "n_copies")
