@@ -5,6 +5,7 @@ starts, so a failure costs one stage at most.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.llm.decontaminate import without_benchmark
 from salesmart.llm.packing import pack_documents
@@ -31,7 +32,7 @@ def benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take personal data, and words that give it away, out of the texts."""
-    return sanitise(docs)
+    return sanitise(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
