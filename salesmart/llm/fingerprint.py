@@ -46,8 +46,8 @@ def marks(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
 
 
 def hashes(marks: Column) -> Column:
-    """The distinct hashes of marks, without their positions."""
-    return F.array_distinct(F.transform(marks, lambda m: F.shiftright(m, POSITION_BITS)))
+    """The distinct hashes of marks, without their positions, in 32 bits."""
+    return F.array_distinct(F.transform(marks, lambda m: F.shiftright(m, POSITION_BITS).bitwiseAND(F.lit(2**31 - 1)).cast("int")))
 
 
 def positions(marks: Column) -> Column:
@@ -57,9 +57,8 @@ def positions(marks: Column) -> Column:
 
 def likeness(left: Column, right: Column) -> Column:
     """Jaccard similarity of two lists of distinct hashes; two empty lists are alike."""
-    common = F.size(F.array_intersect(left, right))
-    union = F.size(left) + F.size(right) - common
-    return F.when(union == 0, 1.0).otherwise(common / union)
+    union = F.size(F.array_union(left, right))
+    return F.when(union == 0, 1.0).otherwise((F.size(left) + F.size(right) - union) / union)
 
 
 def successors(ids: DataFrame) -> DataFrame:
@@ -88,17 +87,20 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
     order = keep(successors(documents.select("doc_id")), "order")
     lengths = documents.select("doc_id", F.char_length("text").alias("n_chars"))
     wanted = order.join(lengths, "doc_id").select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("taker"), F.floor(F.col("n_chars") / 3).cast("int").alias("n"))
-    given = documents.join(wanted, "doc_id").select(F.col("taker").alias("doc_id"), F.substring("text", F.lit(1), F.col("n")).alias("tail"))
+    # The next document hands over what the edit needs and its own fingerprint in one shuffle.
+    given = documents.join(wanted, "doc_id").select(
+        F.col("taker").alias("doc_id"), F.substring("text", F.lit(1), F.col("n")).alias("tail"), hashes(marks(F.col("text"))).alias("next")
+    )
     kept = F.char_length("text") - F.floor(F.char_length("text") / 3)
     texts = documents.join(given, "doc_id").select(
-        "doc_id", F.char_length("text").cast("long").alias("n_chars"), "text", F.concat(F.substring("text", F.lit(1), kept.cast("int")), "tail").alias("edited")
+        "doc_id", "text", F.concat(F.substring("text", F.lit(1), kept.cast("int")), "tail").alias("edited"), "next"
     )
-    marked = keep(texts.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), marks(F.col("text")).alias("own"), marks(F.col("edited")).alias("other")), "marks")
-    neighbour = order.join(marked.select(F.col("doc_id").alias("next_id"), hashes(F.col("own")).alias("next")), "next_id").select("doc_id", "next")
-    return marked.join(neighbour, "doc_id").select(
+    marked = texts.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), marks(F.col("text")).alias("own"), marks(F.col("edited")).alias("other"), "next")
+    hashed = marked.select("*", hashes(F.col("own")).alias("own_hashes"))
+    return hashed.select(
         "doc_id", "n_chars", "edited_sha256",
         F.array_join(F.col("own").cast("array<string>"), " ").alias("fingerprint"), F.array_join(F.col("other").cast("array<string>"), " ").alias("edited_fingerprint"),
-        likeness(hashes(F.col("own")), hashes(F.col("other"))).alias("near_edited"), likeness(hashes(F.col("own")), F.col("next")).alias("near_next"),
+        likeness(F.col("own_hashes"), hashes(F.col("other"))).alias("near_edited"), likeness(F.col("own_hashes"), F.col("next")).alias("near_next"),
     )
 
 
