@@ -31,7 +31,8 @@ THRESHOLD = 0.8
 BANDS, ROWS = 25, 5
 STEP = 25
 TOLERANCE = 1e-6
-BLOCK = 256
+#: Rows of a block when signatures and when whole n-gram sets are compared.
+SIGNATURE_BLOCK, BLOCK = 2048, 512
 
 
 def word_hashes(text: Column) -> Column:
@@ -154,7 +155,7 @@ def candidate_links(signed: DataFrame, threshold: float, tolerance: float) -> Da
         bands.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("tid")).alias("x"), F.bit_xor(F.xxhash64(F.lit(7), "tid")).alias("y"))
         .where("size > 1").groupBy("size", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket", "size")
     )
-    members = block_pairs(bands.join(buckets, "bucket"), F.col("bucket"), F.col("size"), F.col("tid"), BLOCK)
+    members = block_pairs(bands.join(buckets, "bucket"), F.col("bucket"), F.col("size"), F.col("tid"), SIGNATURE_BLOCK)
     needed = matches_needed(threshold, tolerance, list(range(STEP, BANDS * ROWS + 1, STEP)))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -222,7 +223,8 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, toleranc
     unique = signed.where("signature is not null").select("tid", "signature").dropDuplicates(["tid"])
     clusters = components(candidate_links(unique, threshold, tolerance))
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
-    members = texts.select("tid", "text").join(clusters.join(sizes, "component").withColumnRenamed("node", "tid"), "tid").dropDuplicates(["tid"])
+    # The merge join is asked for so that memory and disk grow evenly with the corpus.
+    members = texts.select("tid", "text").hint("merge").join(clusters.join(sizes, "component").withColumnRenamed("node", "tid"), "tid").dropDuplicates(["tid"])
     links = keep(verified_links(members.select("tid", "component", "size", word_hashes(F.col("text")).alias("words")), threshold), "links")
     classes = components(links.select(F.col("tid").alias("a"), F.col("root").alias("b")))
     counted = links.groupBy("tid").agg(F.sum("links").alias("n_links"))
