@@ -116,16 +116,21 @@ def disclosures(documents: DataFrame, found: DataFrame, threshold: float = GENER
     joint = (
         pairs.join(copies, "tid").groupBy("entity", "term").agg(F.count("*").alias("texts"), F.sum("rows").alias("together")).where(F.col("texts") >= support)
     )
-    joint = keep(joint, "joint")
     value_uses = entities.select("tid", "entity").distinct().join(copies, "tid").groupBy("entity").agg(F.sum("rows").alias("entity_uses"))
-    spoken = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    term_uses = spoken.join(joint.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_uses"))
     total = documents.agg(F.count("*").alias("n"))
-    told = F.log(F.col("n") * F.col("together") / (F.col("term_uses") * F.col("entity_uses"))) / F.log((F.col("n") + 1) / F.col("entity_uses"))
-    return (
-        joint.join(value_uses, "entity").join(term_uses, "term").crossJoin(F.broadcast(total))
-        .select("entity", "term", told.alias("disclosure")).where(F.col("disclosure") >= threshold)
+
+    def told(term_uses: str) -> Column:
+        return F.log(F.col("n") * F.col("together") / (F.col(term_uses) * F.col("entity_uses"))) / F.log((F.col("n") + 1) / F.col("entity_uses"))
+
+    # A term is used at least as often as it stands near any value. Where that alone keeps the
+    # disclosure below the threshold, as for all common words, the corpus need not be asked.
+    near_uses = pairs.select("tid", "term").distinct().join(copies, "tid").groupBy("term").agg(F.sum("rows").alias("near_uses"))
+    joint = keep(
+        joint.join(value_uses, "entity").join(near_uses, "term").crossJoin(F.broadcast(total)).where(told("near_uses") >= threshold).drop("near_uses"), "joint"
     )
+    spoken = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    term_uses = spoken.join(joint.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_uses"))
+    return joint.join(term_uses, "term").select("entity", "term", told("term_uses").alias("disclosure")).where(F.col("disclosure") >= threshold)
 
 
 def sensitive_spans(documents: DataFrame) -> DataFrame:
