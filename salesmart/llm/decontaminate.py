@@ -65,13 +65,15 @@ def anchors(documents: DataFrame, items: DataFrame, window: int = WINDOW) -> Dat
 
 
 def postings(documents: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
-    """Positional index of ``terms``: ``term``, ``tid`` (digest of the text), ``position`` and the words around it."""
+    """Positional index of ``terms``: ``term``, ``tid`` (digest of the text), ``position`` and the words
+    around it, nearest first, with any other columns of ``terms``, which lists each term once.
+    """
     before, after = _around(F.col("text_words"), F.col("position"), reach)
     return (
         documents.select(_digest(F.col("text")).alias("tid"), words(F.col("text")).alias("text_words"))
         .select("tid", "text_words", F.posexplode("text_words").alias("position", "term"))
-        .join(terms, "term", "left_semi")
-        .select("term", "tid", "position", before.alias("before"), after.alias("after"))
+        .join(terms, "term")
+        .select("term", "tid", "position", before.alias("before"), after.alias("after"), *[c for c in terms.columns if c != "term"])
     )
 
 
@@ -82,7 +84,14 @@ def phrase_matches(documents: DataFrame, items: DataFrame, window: int = WINDOW)
     empty texts and items match nothing; repeated rows change nothing.
     """
     wanted = keep(anchors(documents, items, window), "anchors")
-    index = keep(postings(documents, wanted.select("term").distinct(), window - 1), "postings")
+    place = F.col("place")
+    # A match has the item's word on at least one side of the anchor; other postings are not stored.
+    beside = wanted.groupBy("term").agg(
+        F.collect_set(F.get("item_words", place - 1)).alias("previous"), F.collect_set(F.get("item_words", place + 1)).alias("next"),
+        F.max(F.size("item_words") == 1).alias("alone"),
+    )
+    agrees = F.col("alone") | F.array_contains("previous", F.get("before", F.lit(0))) | F.array_contains("next", F.get("after", F.lit(0)))
+    index = keep(postings(documents, beside, window - 1).where(agrees).drop("previous", "next", "alone"), "postings")
     before, after = _around(F.col("item_words"), F.col("place"), window - 1)
     places = wanted.select("item_id", "term", F.size("item_words").alias("size"), before.alias("item_before"), after.alias("item_after"))
     return (
