@@ -120,24 +120,41 @@ class WordEncoder:
     word ends; the ids are the same as for the whole text.
     """
 
-    def __init__(self, path: str, remembered: int = 500_000) -> None:
-        self.tokenizer, self.remembered, self.known = Tokenizer.from_file(path), remembered, {}
+    def __init__(self, path: str, remembered: int = 400_000) -> None:
+        self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
         self.tokenizer.encode_special_tokens = True
-        self.words = re.compile("[^ \n\t]+").findall
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    @staticmethod
+    def words(text: str) -> list[str]:
+        # Python also splits at four control characters that tokenizers read as signs.
+        return text.split() if not any(c in text for c in "\x1c\x1d\x1e\x1f") else re.findall("[^ \n\t]+", text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        if len(self.known) > self.remembered:
-            self.known.clear()
+        if len(self.known) > self.remembered:  # words in use come back from the older half
+            self.known, self.older = {}, self.known
         split = [self.words(text) for text in texts]
-        if new := list({word for words in split for word in words}.difference(self.known)):
-            encoded = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
-            ids, starts = np.array(encoded.ids, "<u4").tobytes(), np.array([a for a, _ in encoded.offsets], np.int64)
-            ends = np.cumsum([len(word) + 1 for word in new])
-            cuts = [0, *(4 * np.searchsorted(starts, ends)).tolist()]
-            self.known.update((word, ids[a:b]) for word, a, b in zip(new, cuts, cuts[1:]))
+        missing = set().union(*split).difference(self.known)
+        again = missing.intersection(self.older)
+        self.known.update((word, self.older[word]) for word in again)
+        new = sorted(missing - again, key=str.isalpha)
+        for i in range(0, len(new), 256):  # the library is fastest on texts of moderate length
+            self._learn(new[i : i + 256])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _learn(self, words: list[str]) -> None:
+        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids, pieces = np.array(encoded.ids, "<u4").tobytes(), encoded.word_ids
+        if words[0].isalpha() and pieces and pieces[-1] + 1 == len(words):  # one piece each
+            cuts = np.searchsorted(pieces, np.arange(len(words) + 1))
+        else:
+            starts = [start for start, _ in encoded.offsets]
+            cuts = np.searchsorted(starts, np.cumsum([0, *(len(word) + 1 for word in words)]))
+        cuts = (4 * cuts).tolist()
+        self.known.update((word, ids[a:b]) for word, a, b in zip(words, cuts, cuts[1:]))
+
 
 @cache
 def word_encoder(path: str) -> WordEncoder:
