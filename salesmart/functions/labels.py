@@ -13,7 +13,7 @@ def short_money_label(c: str | Column) -> Column:
     the whole-number form.
     """
     v = F.col(c) if isinstance(c, str) else c
-    dec = v.cast("decimal(38,2)")
+    dec = v.cast("decimal(28,2)")  # leaves room for every digit of the quotients
     millions = F.round(dec / F.lit(1000000).cast("decimal(7,0)"), 1)
     thousands = F.round(dec / F.lit(1000).cast("decimal(4,0)"), 1)
     whole = F.round(dec, 0)

@@ -67,7 +67,7 @@ def rounded_margin_pct(profit: str | Column, net: str | Column) -> Column:
     With profit ``p`` and net ``n`` in whole cents, the rounded percentage in hundredths is
     ``sign * floor((20000 * |p| + |n|) / (2 * |n|))``. Integer arithmetic means no
     intermediate decimal rounding can move a value that sits next to a half. 0 when net is
-    0; NULL when profit is NULL.
+    0, whatever the profit; otherwise NULL when profit is NULL.
     """
     p_cents = (_col(profit) * 100).cast(WIDE)
     n_cents = (_col(net) * 100).cast(WIDE)
@@ -76,12 +76,12 @@ def rounded_margin_pct(profit: str | Column, net: str | Column) -> Column:
     sign = F.signum(p_cents) * F.signum(n_cents)
     value = sign * floor_div(numerator, denominator).cast("double") / F.lit(100.0)
     return (
-        F.when(_col(profit).isNull(), F.lit(None).cast("double"))
-        .when(F.coalesce(n_cents, F.lit(0)) == 0, F.lit(0.0))
+        F.when(F.coalesce(n_cents, F.lit(0)) == 0, F.lit(0.0))
+        .when(_col(profit).isNull(), F.lit(None).cast("double"))
         .otherwise(value)
     )
 
 
 def margin_pct(profit: str | Column, net: str | Column) -> Column:
-    """Unrounded ``profit / net * 100``: 0 when net is 0, NULL when profit is NULL."""
-    return pct(profit, net)
+    """Unrounded ``profit / net * 100``: 0 when net is 0, otherwise NULL when profit is NULL."""
+    return F.when(F.coalesce(_col(net), F.lit(0)) == 0, F.lit(0.0)).otherwise(pct(profit, net))

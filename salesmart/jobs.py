@@ -120,7 +120,8 @@ def fact_sales_build(spark: SparkSession, folder: str, now: dt.datetime = DEFAUL
 
 def table_preview(spark: SparkSession, folder: str, n: int = 20, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """The first ``n`` fact rows by ``sales_key``."""
-    return ranking.preview(fact_sales_build(spark, folder, now), n, ["sales_key"])
+    fact = fact_sales_build(spark, folder, now)
+    return ranking.preview(fact.select("sales_key", "order_id", "order_line", "date_key", "quantity", "net_sales"), n, ["sales_key"])
 
 
 # ------------------------------------------------------------------------ views
@@ -419,17 +420,17 @@ def stage_row_counts(spark: SparkSession, folder: str, now: dt.datetime = DEFAUL
     star = build_star(spark, feeds, now)
     clean_lines = cleanse.clean_sales(feeds.sales, now)
     return counts({
-        ("bronze", "sales"): feeds.sales,
-        ("bronze", "customers"): feeds.customers,
-        ("bronze", "products"): feeds.products,
-        ("silver", "sales"): clean_lines,
-        ("silver", "customers"): star.customers,
-        ("silver", "products"): star.products,
-        ("gold", "dim_date"): star.calendar,
-        ("gold", "dim_customer"): star.customers,
-        ("gold", "dim_product"): star.products,
-        ("gold", "dim_region"): clean_lines.select("region").where(F.col("region").isNotNull()).distinct(),
-        ("gold", "fact_sales"): star.lines,
+        "raw_sales": feeds.sales,
+        "raw_customers": feeds.customers,
+        "raw_products": feeds.products,
+        "clean_sales": clean_lines,
+        "clean_customers": star.customers,
+        "clean_products": star.products,
+        "dim_date": star.calendar,
+        "dim_customer": star.customers,
+        "dim_product": star.products,
+        "dim_region": clean_lines.select("region").where(F.col("region").isNotNull()).distinct(),
+        "fact_sales": star.lines,
     })
 
 

@@ -93,11 +93,9 @@ def star_join(star: Star, customer_cols: list[str] = (), product_cols: list[str]
 
 
 def sales_by_ship_date(star: Star) -> DataFrame:
-    """Net sales, lines and orders by ship month: the calendar in its ship-date role."""
-    lines = star.lines.where(F.col("ship_date").isNotNull())
-    cal = star.calendar_for_join().select(F.col("date").alias("ship_date"), F.col("yyyymm").alias("ship_yyyymm"))
-    joined = lines.join(cal, "ship_date")
-    return joined.groupBy("ship_yyyymm").agg(
+    """Net sales, lines and orders by ship month, for every line with a ship date."""
+    lines = star.lines.where(F.col("ship_date").isNotNull()).withColumn("ship_yyyymm", yyyymm("ship_date"))
+    return lines.groupBy("ship_yyyymm").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_id").alias("order_count"),
         F.sum("net_sales").cast("decimal(28,2)").alias("net_sales"),

@@ -137,11 +137,11 @@ def load_control_totals(lines: DataFrame, customers: DataFrame, products: DataFr
         "customers", "products", "lines", "orders", "units", "gross_sales", "net_sales")
 
 
-def stage_row_counts(stages: dict[tuple[str, str], DataFrame]) -> DataFrame:
-    """``(stage, table, rows)`` for every table after every load stage."""
+def stage_row_counts(stages: dict[str, DataFrame]) -> DataFrame:
+    """``(stage_table, rows)`` for every table after every load stage."""
     parts = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), F.lit(table).alias("table"), "rows")
-        for (stage, table), df in stages.items()
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("stage_table"), "rows")
+        for table, df in stages.items()
     ]
     out = parts[0]
     for part in parts[1:]:

@@ -9,7 +9,7 @@ top-k (``TakeOrderedAndProject``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from salesmart.functions.money import div, money_sum
 from salesmart.operators.keys import DEFAULT_ROWS_PER_RANGE, assign_surrogate_keys
@@ -49,12 +49,18 @@ def customer_sales_rank(star: Star, rows_per_range: int = DEFAULT_ROWS_PER_RANGE
     return name_sales_rank(star.lines, star.customers, "customer_id", "customer_name", rows_per_range)
 
 
+def _numbered(df: DataFrame, n: int, *order: F.Column) -> DataFrame:
+    """The first ``n`` rows, numbered from 1 in ``position``; only those rows meet in one task."""
+    best = df.orderBy(*order).limit(n)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *best.columns)
+
+
 def top_products(star: Star, n: int = 10, measure: str = "net_sales") -> DataFrame:
     """The top ``n`` product names by net sales (or ``units_sold``), with both figures."""
     by_name = star.lines.join(star.products.select("product_id", "product_name"), "product_id").groupBy(
         "product_name"
     ).agg(money_sum("net_sales").alias("net_sales"), F.sum("quantity").cast("long").alias("units_sold"))
-    return by_name.orderBy(F.desc(measure), F.asc("product_name")).limit(n)
+    return _numbered(by_name, n, F.desc(measure), F.asc("product_name"))
 
 
 def top_customers(star: Star, n: int = 10) -> DataFrame:
@@ -62,11 +68,10 @@ def top_customers(star: Star, n: int = 10) -> DataFrame:
     per_customer = star.lines.groupBy("customer_id").agg(
         money_sum("net_sales").alias("net_sales"), F.count_distinct("order_id").alias("orders")
     )
-    out = per_customer.join(star.customers.select("customer_id", "customer_name", "segment"), "customer_id")
+    out = per_customer.join(star.customers.select("customer_id", "customer_name"), "customer_id")
     out = out.withColumn("avg_order_value", div("net_sales", "orders"))
-    return out.select("customer_id", "customer_name", "segment", "net_sales", "orders", "avg_order_value").orderBy(
-        F.desc("net_sales"), F.asc("customer_id")
-    ).limit(n)
+    out = out.select("customer_id", "customer_name", "net_sales", "orders", "avg_order_value")
+    return _numbered(out, n, F.desc("net_sales"), F.asc("customer_id"))
 
 
 def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:

@@ -111,7 +111,7 @@ def target_attainment(star: Star, targets: DataFrame) -> DataFrame:
         "yyyymm", "region", "net_sales", "target_sales",
         diff("net_sales", "target_sales").cast(SUM).alias("sales_vs_target"),
         pct(diff("net_sales", "target_sales"), "target_sales").alias("sales_vs_target_pct"),
-        pct("net_sales", "target_sales").alias("attainment_pct"),
+        pct("net_sales", "target_sales").alias("sales_attainment_pct"),
     )
 
 

@@ -1,4 +1,4 @@
 SELECT (YEAR(ship_date) * 100 + MONTH(ship_date))::INTEGER AS ship_yyyymm, COUNT(*) AS lines,
     COUNT(DISTINCT order_id) AS order_count, SUM(net_sales)::DECIMAL(28,2) AS net_sales
-FROM fact_lines WHERE ship_date BETWEEN DATE '2018-01-01' AND DATE '2030-12-31'
+FROM fact_lines WHERE ship_date IS NOT NULL
 GROUP BY 1

@@ -9,5 +9,5 @@ SELECT yyyymm, region, net_sales, target_sales,
     CASE WHEN net_sales IS NULL AND target_sales IS NULL THEN NULL WHEN COALESCE(target_sales, 0) = 0 THEN 0.0
          ELSE (COALESCE(net_sales, 0) - COALESCE(target_sales, 0))::DOUBLE / target_sales::DOUBLE * 100 END AS sales_vs_target_pct,
     CASE WHEN net_sales IS NULL THEN NULL WHEN COALESCE(target_sales, 0) = 0 THEN 0.0
-         ELSE net_sales::DOUBLE / target_sales::DOUBLE * 100 END AS attainment_pct
+         ELSE net_sales::DOUBLE / target_sales::DOUBLE * 100 END AS sales_attainment_pct
 FROM j

@@ -7,7 +7,6 @@ missing (a laptop or a test) does the library create a local folder and register
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -44,11 +43,14 @@ def build_session(master: str | None = None, app: str = "salesmart", conf: dict
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for persisted intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; when the session has none, a fresh local folder
-    is created and registered as the checkpoint directory.
+    Read from ``spark.checkpoint.dir``. When a local session has none, a fresh local folder is
+    created and registered as the checkpoint directory; a cluster cannot share such a folder,
+    so there the setting is required.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="salesmart-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -61,64 +63,38 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/salesmart/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path object for ``path``, resolved as Spark itself does."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through Hadoop's file system for any scheme."""
-    if is_local(path):
-        return os.path.exists(local_path(path))
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether a file or folder exists."""
+    fs, target = _file_system(spark, path)
+    return fs.exists(target)
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder, empty when it does not exist."""
-    if is_local(path):
-        p = local_path(path)
-        return sorted(os.listdir(p)) if os.path.isdir(p) else []
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+    fs, target = _file_system(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(target)) if fs.exists(target) else []
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file (for example a commit record)."""
-    if is_local(path):
-        p = local_path(path)
-        os.makedirs(os.path.dirname(p), exist_ok=True)
-        tmp = f"{p}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        os.replace(tmp, p)
-        return
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    fs, target = _file_system(spark, path)
+    out = fs.create(target, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
+    """The content of a small marker file, None when it does not exist."""
+    fs, target = _file_system(spark, path)
+    if not fs.exists(target):
         return None
-    if is_local(path):
-        with open(local_path(path), encoding="utf-8") as fh:
-            return fh.read()
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    stream = fs.open(target)
+    text = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text

@@ -46,12 +46,11 @@ def read_grants(spark: SparkSession, path: str) -> DataFrame:
 def latest_partition(df: DataFrame, col: str = "_run_date") -> DataFrame:
     """Only the rows of the newest run, as an incremental step reads them.
 
-    The greatest run date is found by a global aggregate and applied as a filter through
-    a broadcast semi-join on one value, so on a table partitioned by run date only the
-    newest partition's files are scanned (dynamic partition pruning).
+    The greatest run date is fetched first and applied as a plain filter, so on a table
+    partitioned by run date only the newest partition's files are scanned.
     """
-    newest = df.agg(F.max(col).alias(col))
-    return df.join(F.broadcast(newest), on=col, how="left_semi")
+    newest = df.agg(F.max(col)).first()[0]
+    return df.where(F.col(col) == F.lit(newest))
 
 
 @dataclass(frozen=True)
