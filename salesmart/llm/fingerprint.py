@@ -41,8 +41,9 @@ def marks(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
         return F.array_distinct(F.transform(F.sequence(F.lit(0), count), lambda i: F.least(*[F.get(hashes, i + n) for n in range(window)])))
 
     # A one-element array binds a value once, where a plain expression would be repeated.
-    found = F.transform(F.array(words), lambda w: F.when(F.size(w) > 0, hashed(w)))
-    return F.coalesce(F.element_at(F.transform(found, lambda h: least(h)), 1), F.array().cast("array<long>"))
+    none = F.array().cast("array<long>")
+    found = F.transform(F.array(words), lambda w: F.when(F.size(w) > 0, hashed(w)).otherwise(none))
+    return F.element_at(F.transform(found, lambda h: F.when(F.size(h) > 0, least(h)).otherwise(none)), 1)
 
 
 def hashes(marks: Column) -> Column:
