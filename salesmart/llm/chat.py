@@ -107,19 +107,23 @@ def repair(conversations: DataFrame, chunk: int = CHUNK) -> DataFrame:
         return pd.DataFrame({"task": group["task"], "enter": [START, *states[:-1]], "leave": states})
 
     def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows: list[tuple] = []
         for group in consecutive(batches, "task"):
-            steps = [STEPS[role if role in ROLES else None] for role in group["role"]]
+            texts, given = group["text"].tolist(), group["role"].tolist()
+            steps = [STEPS[role if role in ROLES else None] for role in given]
             enter, leave = int(group["enter"].iloc[0]), group["leave"].iloc[0]
             states = best_path([costs for costs, _ in steps], enter, None if pd.isna(leave) else int(leave))
-            done = [actions[a, b] for (_, actions), a, b in zip(steps, [enter, *states[:-1]], states, strict=True)]
-            roles = [ROLES[s - 1] for s in states]
-            yield group.assign(
-                new_role=roles, action=[a for a, _ in done], inserted=[ROLES[i - 1] if i else None for _, i in done],
-                rendered=[
-                    (render(ROLES[i - 1], "") if i else "") + (f"{text}\n" if a == "merge" else render(role, text))
-                    for (a, i), role, text in zip(done, roles, group["text"], strict=True)
-                ],
-            ).drop(columns=["task", "enter", "leave", "place", "chunk"])
+            for conv, turn, role, text, (_, actions), before, state in zip(
+                group["conv_id"].tolist(), group["turn"].tolist(), given, texts, steps, [enter, *states[:-1]], states, strict=True
+            ):
+                action, between = actions[before, state]
+                inserted, new = ROLES[between - 1] if between else None, ROLES[state - 1]
+                shown = (render(inserted, "") if inserted else "") + (f"{text}\n" if action == "merge" else render(new, text))
+                rows.append((conv, turn, role, text, new, action, inserted, shown))
+            if len(rows) > 5000:
+                yield pd.DataFrame(rows, columns=schema.names)
+                rows = []
+        yield pd.DataFrame(rows, columns=schema.names)
 
     placed = turns.withColumn("task", task)
     long = placed.where(F.col("chunk") > 0).select("conv_id").distinct().withColumnRenamed("conv_id", "long_id")

@@ -27,17 +27,17 @@ BREAK = re.compile(r"<(?:/?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|
 TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 SPACE, LINES = re.compile(r"[^\S\n]+"), re.compile(r"\s*\n\s*")
 
-RECORD = "record_id string, warc_type string, refers_to string, target_uri string, date string, content_type string, block_digest string, content string, record string"
+RECORD = "record_id string, warc_type string, refers_to string, target_uri string, date string, content_type string, block_digest string, content string, header string"
 
 
 def plain_text(page: str) -> str:
     """Readable text of an HTML page, one line per block; entities are decoded once."""
-    text = TAG.sub("", BREAK.sub("\n", SPACE.sub(" ", HIDDEN.sub(" ", page).replace("\n", " "))))
+    text = TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page.replace("\n", " "))))
     return LINES.sub("\n", SPACE.sub(" ", html.unescape(text))).strip()
 
 
-def digest(content: str) -> str:
-    return "sha1:" + base64.b32encode(hashlib.sha1(content.encode("utf-8", "replace")).digest()).decode()
+def digest(content: bytes) -> str:
+    return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
 def derived_id(source: str, kind: str) -> str:
@@ -49,14 +49,15 @@ def _one_line(value: object) -> str:
 
 
 def build_record(kind: str, source: str, uri: str | None, date: str | None, content_type: str, content: str) -> tuple:
-    """A derived record as a row, with its full serialised form last."""
-    record_id, block = derived_id(source, kind), digest(content)
+    """A derived record as a row, with its serialised header last."""
+    body = content.encode("utf-8", "replace")
+    record_id, block = derived_id(source, kind), digest(body)
     fields = [
         ("WARC-Type", kind), ("WARC-Record-ID", record_id), ("WARC-Refers-To", source), ("WARC-Target-URI", uri), ("WARC-Date", date),
-        ("WARC-Block-Digest", block), ("Content-Type", content_type), ("Content-Length", len(content.encode("utf-8", "replace"))),
+        ("WARC-Block-Digest", block), ("Content-Type", content_type), ("Content-Length", len(body)),
     ]
     head = "".join(f"{name}: {_one_line(value)}\r\n" for name, value in fields if value is not None)
-    return record_id, kind, source, uri, date, content_type, block, content, f"WARC/1.1\r\n{head}\r\n{content}"
+    return record_id, kind, source, uri, date, content_type, block, content, f"WARC/1.1\r\n{head}"
 
 
 def derive_records(responses: DataFrame) -> DataFrame:
@@ -72,9 +73,11 @@ def derive_records(responses: DataFrame) -> DataFrame:
             rows = []
             for source, uri, date, headers, payload in batch.itertuples(index=False):
                 payload = payload or ""
-                source = source or f"<{digest(payload)}>"
+                body = payload.encode("utf-8", "replace")
+                whole = digest(body)
+                source = source or f"<{whole}>"
                 rows.append(text := build_record("conversion", source, uri, date, "text/plain; charset=utf-8", plain_text(payload)))
-                facts = [("conversion", text[0]), ("conversion-digest", text[6]), ("source-payload-digest", digest(payload)), ("source-payload-length", len(payload.encode("utf-8", "replace")))]
+                facts = [("conversion", text[0]), ("conversion-digest", text[6]), ("source-payload-digest", whole), ("source-payload-length", len(body))]
                 facts += [(f"source-{n.strip().lower()}", v) for n, found, v in (line.partition(":") for line in (headers or "").splitlines()) if found]
                 rows.append(build_record("metadata", source, uri, date, "application/warc-fields", "".join(f"{n}: {_one_line(v)}\r\n" for n, v in facts)))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD.split(", ")])
@@ -84,5 +87,5 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
 
 def write_archive(records: DataFrame, path: str) -> None:
-    """Write ``record`` of each row as compressed WARC files under ``path``, one per partition."""
-    records.select("record").write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
+    """Write ``header`` and ``content`` of each row to compressed WARC files under ``path``, one per partition."""
+    records.select(F.concat("header", F.lit("\r\n"), "content")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)

@@ -108,8 +108,8 @@ def test_archive_records_refer_to_their_response(spark, tmp_path):
     responses = [("<urn:r:1>", "http://a.example/", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: s\r\n", page), (None, None, None, None, None)]
     records = warc.derive_records(spark.createDataFrame(responses, "record_id string, target_uri string, date string, headers string, payload string"))
     conversion, metadata = [r for r in records.collect() if r.refers_to == "<urn:r:1>"]
-    assert conversion.content == "A & B\nC" and conversion.block_digest == warc.digest("A & B\nC")
-    assert f"conversion: {conversion.record_id}" in metadata.content and "source-server: s" in metadata.content and warc.digest(page) in metadata.content
+    assert conversion.content == "A & B\nC" and conversion.block_digest == warc.digest(b"A & B\nC")
+    assert f"conversion: {conversion.record_id}" in metadata.content and "source-server: s" in metadata.content and warc.digest(page.encode()) in metadata.content
     warc.write_archive(records, f"{tmp_path}/archive")
     written = b"".join(gzip.decompress(p.read_bytes()) for p in Path(f"{tmp_path}/archive").glob("*.gz"))
     assert written.count(b"WARC/1.1\r\n") == 4 and written.endswith(b"\r\n\r\n")
