@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import keep, read_documents, read_table
+from salesmart.llm.tables import keep, read_documents, read_table, small
 
 WINDOW = 10
 #: Everything of ASCII that is neither a digit nor a lower-case letter separates words.
@@ -52,7 +52,7 @@ def anchors(documents: DataFrame, items: DataFrame, window: int = WINDOW) -> Dat
     placed = listed.select("item_id", "item_words", F.posexplode("item_words").alias("place", "term"))
     terms = placed.select("term").distinct()
     frequency = (
-        documents.select(F.explode(words(F.col("text"))).alias("term")).join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("uses"))
+        documents.select(F.explode(words(F.col("text"))).alias("term")).join(small(terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("uses"))
     )
     last = F.greatest(F.size("item_words") - window, F.lit(0))
     return (
@@ -72,7 +72,7 @@ def postings(documents: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
     return (
         documents.select(_digest(F.col("text")).alias("tid"), words(F.col("text")).alias("text_words"))
         .select("tid", "text_words", F.posexplode("text_words").alias("position", "term"))
-        .join(terms, "term")
+        .join(small(terms), "term")  # else every word would be shuffled with its text
         .select("term", "tid", "position", before.alias("before"), after.alias("after"), *[c for c in terms.columns if c != "term"])
     )
 

@@ -39,3 +39,8 @@ def text_key(text: Column) -> Column:
 def vocabulary(folder: str | None, name: str) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def small(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``rows`` (narrow) rows, otherwise as it is."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
