@@ -97,8 +97,16 @@ class LoadState:
                 out.append((int(m.group(1)), (run or "").strip()))
         return sorted(out)
 
-    def last_step(self) -> tuple[int, str | None]:
-        steps = self._progress()
+    def last_step(self, before: str | None = None) -> tuple[int, str | None]:
+        """The newest step and its last run day; with ``before``, the newest that ends before that day.
+
+        A step that ends on the same day as a later one, or after it, was loaded again since
+        and no longer counts.
+        """
+        steps: list[tuple[int, str]] = []
+        for step, run in self._progress():
+            steps = [s for s in steps if s[1] < run] + [(step, run)]
+        steps = [s for s in steps if before is None or s[1] < before]
         return steps[-1] if steps else (0, None)
 
     def read(self, table: str, step: int) -> DataFrame:
@@ -123,11 +131,12 @@ def _between(df: DataFrame, lo: str, hi: str) -> DataFrame:
 
 
 def load_step(state: LoadState, feeds: Feeds, lo: str, hi: str, now: dt.datetime,
-              rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> int:
-    """Apply the run days ``lo``..``hi`` to the last committed state; return the new step."""
-    spark = state.spark
-    prev, _ = state.last_step()
-    step = prev + 1
+              rows_per_range: int = DEFAULT_ROWS_PER_RANGE, prev: int | None = None) -> int:
+    """Apply the run days ``lo``..``hi`` to the state of step ``prev`` (default: the last one);
+    return the new step."""
+    last, _ = state.last_step()
+    prev = last if prev is None else prev
+    step = last + 1
     rows = Feeds(_between(feeds.sales, lo, hi), _between(feeds.customers, lo, hi), _between(feeds.products, lo, hi))
 
     # Land the raw rows (a rerun replaces its run-day partitions) and log the counts.
@@ -283,9 +292,19 @@ def replay(state: LoadState, feeds: Feeds, now: dt.datetime, chunk: str = "year"
 
 def daily_load(state: LoadState, feeds: Feeds, run_date: str, now: dt.datetime, chunk: str = "year",
                rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
-    """Bring the state up to the day before ``run_date``, then load ``run_date`` alone
-    (again, if it was already loaded). Returns the fact after the run."""
-    before = (dt.datetime.strptime(run_date, "%Y%m%d") - dt.timedelta(days=1)).strftime("%Y%m%d")
-    replay(state, feeds, now, chunk, through=before, rows_per_range=rows_per_range)
-    load_step(state, feeds, run_date, run_date, now, rows_per_range)
-    return state.fact()
+    """Bring the state up to the day before ``run_date``, then load ``run_date`` alone.
+    Returns the fact after that day.
+
+    A day that was loaded before is loaded again from the last state without it, and the days
+    after it follow once more, so late rows of an old day get in and newer corrections stay.
+    A stop in between leaves a state that the next load carries on from.
+    """
+    _, done = state.last_step()
+    prev, reached = state.last_step(before=run_date)
+    earlier = [d for d in run_days(feeds) if (reached is None or d > reached) and d < run_date]
+    for lo, hi in chunk_runs(earlier, chunk):
+        prev = load_step(state, feeds, lo, hi, now, rows_per_range, prev)
+    step = load_step(state, feeds, run_date, run_date, now, rows_per_range, prev)
+    if done is not None and done > run_date:
+        replay(state, feeds, now, chunk, through=done, rows_per_range=rows_per_range)
+    return state.read("fact", step)
