@@ -18,6 +18,8 @@ from salesmart.operators.facts import fact_sales, keyed_dims
 from salesmart.operators.keys import extend_keys
 from salesmart.operators.star import Star, build_star, sales_by_ship_date as _sales_by_ship_date
 from salesmart.plans import periods, ranking, reports, views
+from salesmart.plans.loads import master_staging, refresh_staging
+from salesmart.session import new_work_dir
 from salesmart.sources.feeds import FeedPaths, Feeds, latest_partition, read_grants, read_targets
 
 # Load time stamped on clean and star rows when the caller gives none.
@@ -56,26 +58,33 @@ def latest_run_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw sales row failing validation, with its first failing reason."""
-    return cleanse.sales_quarantine(_feeds(spark, folder).sales)
+def sales_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Set aside every raw sales row failing validation, with its first failing reason, in
+    the table ``sales_quarantine`` under ``root`` (default: a new work folder)."""
+    return refresh_staging(cleanse.sales_quarantine(_feeds(spark, folder).sales),
+                           f"{root or new_work_dir(spark, 'quarantine')}/sales_quarantine")
 
 
-def sales_staging_refresh(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    """Clean lines whose surviving row landed in the 24 hours before ``now`` (default:
-    the latest landing time in the feed)."""
+def sales_staging_refresh(spark: SparkSession, folder: str, now: dt.datetime | None = None,
+                          root: str | None = None) -> DataFrame:
+    """Replace the table ``stg_sales`` under ``root`` (default: a new work folder) with the
+    clean lines whose surviving row landed in the 24 hours before ``now`` (default: the
+    latest landing time in the feed)."""
     feed = _feeds(spark, folder).sales
     if now is None:
         now = feed.agg(F.max("_ingested_at")).first()[0]
-    return cleanse.stage_sales(feed, now)
+    return refresh_staging(cleanse.stage_sales(feed, now), f"{root or new_work_dir(spark, 'staging')}/stg_sales")
 
 
-def master_staging_refresh(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Customer and product staging rows stacked as ``entity, id, name, attrs``."""
-    feeds = _feeds(spark, folder)
-    from salesmart.plans.loads import master_staging
-
-    return master_staging(cleanse.clean_customers(feeds.customers, now), cleanse.clean_products(feeds.products, now))
+def master_staging_refresh(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
+                           root: str | None = None) -> DataFrame:
+    """Replace the tables ``stg_customers`` and ``stg_products`` under ``root`` (default: a new
+    work folder); returns their rows stacked as ``entity, id, name, attrs``."""
+    feeds, root = _feeds(spark, folder), root or new_work_dir(spark, "staging")
+    return master_staging(
+        refresh_staging(cleanse.stage_customers(cleanse.clean_customers(feeds.customers, now)), f"{root}/stg_customers"),
+        refresh_staging(cleanse.stage_products(cleanse.clean_products(feeds.products, now)), f"{root}/stg_products"),
+    )
 
 
 # ------------------------------------------------------------------- dimensions
@@ -322,7 +331,6 @@ def silver_sales_load(spark: SparkSession, folder: str, now: dt.datetime = DEFAU
     """Clean the raw sales history and upsert it into the clean sales table (a fresh one
     under the shared work folder unless ``table_root`` names an existing table)."""
     from salesmart.plans.loads import silver_load
-    from salesmart.session import new_work_dir
 
     root = table_root or new_work_dir(spark, "silver_sales")
     return silver_load(spark, "sales", _feeds(spark, folder).sales, root, now)
@@ -331,7 +339,6 @@ def silver_sales_load(spark: SparkSession, folder: str, now: dt.datetime = DEFAU
 def silver_customers_load(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
                           table_root: str | None = None) -> DataFrame:
     from salesmart.plans.loads import silver_load
-    from salesmart.session import new_work_dir
 
     root = table_root or new_work_dir(spark, "silver_customers")
     return silver_load(spark, "customers", _feeds(spark, folder).customers, root, now)
@@ -340,26 +347,23 @@ def silver_customers_load(spark: SparkSession, folder: str, now: dt.datetime = D
 def silver_products_load(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
                          table_root: str | None = None) -> DataFrame:
     from salesmart.plans.loads import silver_load
-    from salesmart.session import new_work_dir
 
     root = table_root or new_work_dir(spark, "silver_products")
     return silver_load(spark, "products", _feeds(spark, folder).products, root, now)
 
 
 def gold_star_build(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
-                    root: str | None = None) -> DataFrame:
-    """Build, type and write the star; returns the written fact."""
+                    root: str | None = None, database: str = "salesmart") -> DataFrame:
+    """Build, type and write the star, and name its tables in ``database``; returns the written fact."""
     from salesmart.plans.loads import gold_star_build as build
-    from salesmart.session import new_work_dir
 
-    return build(spark, _star(spark, folder, now), root or new_work_dir(spark, "gold"), now).fact
+    return build(spark, _star(spark, folder, now), root or new_work_dir(spark, "gold"), now, database).fact
 
 
 def fact_daily_merge(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE,
                      now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """The whole fact after merging one run day's lines; written as a new fact version."""
     from salesmart.plans.loads import fact_daily_merge as merge
-    from salesmart.session import new_work_dir
     from salesmart.sources.sinks import commit_version
 
     merged = merge(spark, _feeds(spark, folder), run_date, now).merged
@@ -381,7 +385,6 @@ def replay_daily_loads(spark: SparkSession, folder: str, now: dt.datetime = DEFA
     """Run the daily load for every run day in order (resuming any state already in
     ``state_root``) and return the final fact."""
     from salesmart.plans.daily import DAILY_FACT_COLUMNS, LoadState, replay
-    from salesmart.session import new_work_dir
 
     state = LoadState(spark, state_root or new_work_dir(spark, "daily_state"))
     return replay(state, _feeds(spark, folder), now, chunk).fact().select(*DAILY_FACT_COLUMNS)
@@ -392,16 +395,10 @@ def daily_load(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DAT
     """The fact after loading ``run_date`` on top of all earlier run days."""
     from salesmart.plans.daily import DAILY_FACT_COLUMNS, LoadState, daily_load as run
 
-    state = LoadState(spark, state_root or _new_dir(spark, "daily_state"))
+    state = LoadState(spark, state_root or new_work_dir(spark, "daily_state"))
     return run(state, _feeds(spark, folder), run_date, now, chunk).select(*DAILY_FACT_COLUMNS)
 
 
-def _new_dir(spark: SparkSession, label: str) -> str:
-    from salesmart.session import new_work_dir
-
-    return new_work_dir(spark, label)
-
-
 # ----------------------------------------------------------------------- audits
 
 

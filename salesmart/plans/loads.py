@@ -46,7 +46,7 @@ ENTITIES = ("sales", "customers", "products")
 
 
 def bronze_ingest(spark: SparkSession, drop_zone: str, bronze_root: str, run_dates: list[str] | None = None,
-                  now: dt.datetime | None = None) -> DataFrame:
+                  now: dt.datetime | None = None, origin: bool = False) -> DataFrame:
     """Land each entity's drop-zone CSVs in the raw history and append the run log.
 
     Each entity is read once with its declared text schema, stamped with lineage and
@@ -56,7 +56,7 @@ def bronze_ingest(spark: SparkSession, drop_zone: str, bronze_root: str, run_dat
     """
     batches = {}
     for entity in ENTITIES:
-        raw = read_csv_drop(spark, drop_zone, entity, run_dates)
+        raw = read_csv_drop(spark, drop_zone, entity, run_dates, origin)
         append_bronze(stamp_lineage(raw, entity, now), f"{bronze_root}/{entity}")
         landed = read_bronze(spark, f"{bronze_root}/{entity}", entity)
         if run_dates is not None:
@@ -104,10 +104,10 @@ def master_staging(customers: DataFrame, products: DataFrame) -> DataFrame:
     return c.unionByName(p)
 
 
-def refresh_master_staging(customers: DataFrame, products: DataFrame, root: str) -> None:
-    """Replace the customer (8 columns) and product (7 columns) staging tables."""
-    replace_table(cleanse.stage_customers(customers), f"{root}/stg_customers")
-    replace_table(cleanse.stage_products(products), f"{root}/stg_products")
+def refresh_staging(df: DataFrame, path: str) -> DataFrame:
+    """Replace the staging table at ``path`` with ``df``; returns the written table."""
+    replace_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # --------------------------------------------------------------------- gold
@@ -120,14 +120,28 @@ class StarTables:
     missing_required: DataFrame
 
 
-def register_views(spark: SparkSession, tables: dict[str, DataFrame], star: Star | None = None) -> None:
-    """Make the star tables and the three summary views queryable by name."""
+def stored_star(tables: dict[str, DataFrame]) -> Star:
+    """The written star tables as reports read them: fact lines with the ids behind their keys."""
+    lines = tables["fact_sales"]
+    for name, key, natural in (("dim_customer", "customer_key", "customer_id"), ("dim_product", "product_key", "product_id"),
+                               ("dim_region", "region_key", "region")):
+        lines = lines.join(tables[name].select(key, natural), key, "left")
+    lines = lines.withColumns({
+        "order_date": F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"),
+        "ship_date": F.to_date(F.col("ship_date_key").cast("string"), "yyyyMMdd"),
+        "yyyymm": F.floor(F.col("date_key") / 100).cast("int"), "year": F.floor(F.col("date_key") / 10000).cast("int"),
+    })
+    return Star(lines, tables["dim_customer"], tables["dim_product"], tables["dim_date"])
+
+
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Make the star tables and the three summary views over them queryable by name."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    if star is not None:
-        monthly_sales(star).createOrReplaceTempView("vw_monthly_sales")
-        customer_rfm(star).createOrReplaceTempView("vw_customer_rfm")
-        product_performance(star).createOrReplaceTempView("vw_product_performance")
+    star = stored_star(tables)
+    monthly_sales(star).createOrReplaceTempView("vw_monthly_sales")
+    customer_rfm(star).createOrReplaceTempView("vw_customer_rfm")
+    product_performance(star).createOrReplaceTempView("vw_product_performance")
 
 
 def gold_star_build(spark: SparkSession, star: Star, root: str, now: dt.datetime,
@@ -137,7 +151,8 @@ def gold_star_build(spark: SparkSession, star: Star, root: str, now: dt.datetime
     (and written beside the tables), never filled.
 
     The dimensions are written first and read back, so the fact's key lookups and the
-    key numbering read finished tables instead of recomputing the cleaning.
+    key numbering read finished tables instead of recomputing the cleaning. ``database``
+    names a catalog database that gets a table over each written folder.
     """
     dims = keyed_dims(star, now, rows_per_range)
     written = {}
@@ -153,8 +168,8 @@ def gold_star_build(spark: SparkSession, star: Star, root: str, now: dt.datetime
     missing = check_not_null(fact_read, required_columns(FACT_SALES))
     replace_table(missing, f"{root}/_checks_missing_required")
     if database:
-        create_star_tables(spark, database, f"{root}/_catalog", STAR_SCHEMAS)
-    register_views(spark, written, star)
+        create_star_tables(spark, database, root, STAR_SCHEMAS)
+    register_views(written)
     return StarTables(root, fact_read, spark.read.parquet(f"{root}/_checks_missing_required"))
 
 
@@ -190,13 +205,14 @@ def fact_daily_merge(spark: SparkSession, feeds: Feeds, run_date: str, now: dt.d
     day_customers = cleanse.clean_customers(day.customers, now)
     day_products = cleanse.clean_products(day.products, now)
     order_day = (F.to_date(F.lit(run_date), "yyyyMMdd") - F.expr("INTERVAL 1 DAY")).cast("date")
-    day_lines = cleanse.clean_sales(day.sales, now).where(F.col("order_date") == order_day)
+    run_lines = cleanse.clean_sales(day.sales, now)
+    day_lines = run_lines.where(F.col("order_date") == order_day)
     customers_r = _extend(dims.customers.select("customer_id", "customer_key"), day_customers.select("customer_id"),
                           "customer_id", "customer_key", rows_per_range)
     products_r = _extend(dims.products.select("product_id", "product_key"), day_products.select("product_id"),
                          "product_id", "product_key", rows_per_range)
     regions_r = _extend(dims.regions.select("region", "region_key"),
-                        day_lines.select("region").where(F.col("region").isNotNull()).distinct(),
+                        run_lines.select("region").where(F.col("region").isNotNull()).distinct(),
                         "region", "region_key", rows_per_range)
     source = cleanse.impute_cogs(day_lines, cleanse.clean_products(through.products, now))
     merged = merge_fact_sales(target, source, customers_r, products_r, regions_r, now, rows_per_range)

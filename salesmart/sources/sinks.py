@@ -90,16 +90,24 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", option
     writer.save()
 
 
-def create_star_tables(spark: SparkSession, database: str, location: str, schemas: dict[str, StructType]) -> None:
-    """Drop and create the typed star tables in a catalog database, stored under ``location``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+def create_star_tables(spark: SparkSession, database: str, root: str, schemas: dict[str, StructType]) -> None:
+    """Name the typed star tables written under ``root`` in a catalog database.
+
+    A table of an earlier build is replaced and its files stay. A table that keeps its own
+    files was not made here and is never dropped.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}'")
     for name, schema in schemas.items():
-        cols = ", ".join(
-            f"`{f.name}` {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}" for f in schema.fields
+        table = f"`{database}`.`{name}`"
+        if spark.catalog.tableExists(table):
+            if spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} exists and holds other data")
+            spark.sql(f"DROP TABLE {table}")
+        cols = [f"`{f.name}` {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}" for f in schema.fields]
+        by_month = name == "fact_sales"
+        spark.sql(
+            f"CREATE TABLE {table} ({', '.join(cols + ['yyyymm int'] * by_month)}) USING parquet "
+            f"{'PARTITIONED BY (yyyymm) ' * by_month}LOCATION '{root}/{name}'"
         )
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        try:
-            spark.sql(f"CREATE TABLE `{database}`.`{name}` ({cols}) USING parquet LOCATION '{location}/{name}'")
-        except Exception:  # the catalog may reject NOT NULL on file tables
-            loose = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            spark.sql(f"CREATE TABLE `{database}`.`{name}` ({loose}) USING parquet LOCATION '{location}/{name}'")
+        if by_month:
+            spark.sql(f"MSCK REPAIR TABLE {table}")

@@ -7,9 +7,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from salesmart import jobs
 from salesmart.operators.cleanse import clean_sales
 from salesmart.operators.dimensions import customer_history, scd2_apply
-from salesmart.plans.daily import DAILY_FACT_COLUMNS, STATE_SCHEMAS, LoadState, load_step, replay
+from salesmart.plans.daily import DAILY_FACT_COLUMNS, STATE_SCHEMAS, LoadState, daily_load, load_step, replay
 from salesmart.plans.loads import bronze_ingest, fact_daily_merge, silver_load
 from salesmart.sources.feeds import FeedPaths, Feeds
 from tests.conftest import data_dir
@@ -42,6 +43,45 @@ def test_rerun_of_a_day_changes_no_business_value(spark):
     assert business(state.fact()) == before
 
 
+def test_loading_an_older_day_again_keeps_newer_corrections(spark):
+    feeds = Feeds.read(spark, FeedPaths.in_folder(data_dir("sf0.001")))
+    root = fresh("older")
+    state = replay(LoadState(spark, root), feeds, NOW, "month", through="20220204")
+    newest, marker = business(state.fact()), state.last_step()[1]
+    older = daily_load(state, feeds, "20220105", NOW, "month")
+    cut = replay(LoadState(spark, fresh("cut")), feeds, NOW, "all", through="20220105").fact()
+    assert business(older) == business(cut)
+    assert business(state.fact()) == newest
+    assert state.last_step()[1] == marker
+
+
+def test_star_tables_and_views_hold_the_written_rows(spark):
+    folder = data_dir("sf0.001")
+    fact = jobs.gold_star_build(spark, folder, root=fresh("gold"), database="star_test")
+    again = jobs.gold_star_build(spark, folder, root=fresh("gold"), database="star_test")
+    rows = sorted(tuple(r) for r in fact.drop("_loaded_at").collect())
+    assert rows == sorted(tuple(r) for r in again.drop("_loaded_at").collect())
+    assert rows == sorted(tuple(r) for r in spark.table("star_test.fact_sales").drop("_loaded_at", "yyyymm").collect())
+    for name in ("dim_date", "dim_customer", "dim_product", "dim_region"):
+        assert spark.table(f"star_test.{name}").count() == spark.table(name).count() > 0
+    monthly = jobs.monthly_sales_summary(spark, folder)
+    assert sorted(map(str, spark.table("vw_monthly_sales").collect())) == sorted(map(str, monthly.collect()))
+    assert "customer_key" in spark.table("vw_customer_rfm").columns
+    assert "product_key" in spark.table("vw_product_performance").columns
+
+
+def test_staging_and_quarantine_tables_are_written(spark):
+    folder, root = data_dir("sf0.001"), fresh("staging")
+    staged = jobs.sales_staging_refresh(spark, folder, root=root)
+    set_aside = jobs.sales_quarantine(spark, folder, root=root)
+    masters = jobs.master_staging_refresh(spark, folder, root=root)
+    tables = {name: spark.read.parquet(f"{root}/{name}") for name in ("stg_sales", "sales_quarantine", "stg_customers", "stg_products")}
+    assert tables["stg_sales"].count() == staged.count() and len(staged.columns) == 16
+    assert tables["sales_quarantine"].count() == set_aside.count() > 0
+    assert (len(tables["stg_customers"].columns), len(tables["stg_products"].columns)) == (8, 7)
+    assert tables["stg_customers"].count() + tables["stg_products"].count() == masters.count()
+
+
 def test_full_replay_has_one_row_per_clean_line(spark):
     feeds = Feeds.read(spark, FeedPaths.in_folder(data_dir("sf0.001")))
     fact = replay(LoadState(spark, fresh("full")), feeds, NOW, "year").fact()
