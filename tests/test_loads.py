@@ -12,6 +12,7 @@ from salesmart.operators.cleanse import clean_sales
 from salesmart.operators.dimensions import customer_history, scd2_apply
 from salesmart.plans.daily import DAILY_FACT_COLUMNS, STATE_SCHEMAS, LoadState, daily_load, load_step, replay
 from salesmart.plans.loads import bronze_ingest, fact_daily_merge, silver_load
+from salesmart.schemas import FEED_COLUMNS
 from salesmart.sources.feeds import FeedPaths, Feeds
 from tests.conftest import data_dir
 
@@ -127,7 +128,7 @@ def test_bronze_rerun_replaces_its_day(spark):
     rows = [("O1", "1", "2024-01-01", "", "", "C", "P", "X", "1", "1.00", "0", "1.00")]
     cols = ["order_id", "order_line", "order_date", "ship_date", "ship_mode", "customer_id", "product_id", "region",
             "quantity", "unit_price", "discount", "cogs"]
-    for entity, header in (("sales", cols), ("customers", ["customer_id"]), ("products", ["product_id"])):
+    for entity, header in (("sales", cols), ("customers", FEED_COLUMNS["customers"]), ("products", FEED_COLUMNS["products"])):
         folder = os.path.join(root, "landing", entity, "_run_date=20240102")
         os.makedirs(folder)
         with open(os.path.join(folder, "a.csv"), "w") as fh:
