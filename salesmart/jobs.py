@@ -17,7 +17,7 @@ from salesmart.operators.dimensions import customer_history, dim_customer, dim_d
 from salesmart.operators.facts import fact_sales, keyed_dims
 from salesmart.operators.keys import extend_keys
 from salesmart.operators.star import Star, build_star, sales_by_ship_date as _sales_by_ship_date
-from salesmart.plans import periods, ranking, reports, views
+from salesmart.plans import attributes, buying, periods, ranking, reports, views
 from salesmart.plans.loads import master_staging, refresh_staging
 from salesmart.session import new_work_dir
 from salesmart.sources.feeds import FeedPaths, Feeds, latest_partition, read_grants, read_targets
@@ -323,9 +323,44 @@ def segment_migrations(spark: SparkSession, folder: str) -> DataFrame:
     return reports.segment_migrations(customer_history(_feeds(spark, folder).customers))
 
 
+def period_measures_by_attribute(spark: SparkSession, folder: str) -> DataFrame:
+    """To-date, prior-period, growth, rolling and buyer measures by region, category and segment."""
+    feeds = _feeds(spark, folder)
+    days = attributes.buyer_days(cleanse.clean_sales(feeds.sales), cleanse.clean_products(feeds.products),
+                                 cleanse.clean_customers(feeds.customers))
+    return attributes.period_measures_by_attribute(refresh_staging(days, new_work_dir(spark, "buyer_days")))
+
+
+def sales_rank_within_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Product and customer names ranked by net sales within each year and region."""
+    totals = ranking.region_totals(_star(spark, folder))
+    return ranking.sales_rank_within_region(refresh_staging(totals, new_work_dir(spark, "region_totals")))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many buyers of each first-purchase month buy again in later months."""
+    return buying.customer_cohorts(cleanse.clean_sales(_feeds(spark, folder).sales))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Support, confidence and lift of every two products that share an order."""
+    counts = buying.order_pair_counts(cleanse.clean_sales(_feeds(spark, folder).sales))
+    return buying.products_bought_together(refresh_staging(counts, new_work_dir(spark, "order_pairs")))
+
+
 # ------------------------------------------------------------------------ loads
 
 
+def late_sales_backfill(spark: SparkSession, folder: str, first: dt.date = dt.date(DEFAULT_YEAR, 1, 1),
+                        last: dt.date = dt.date(DEFAULT_YEAR, 12, 31), now: dt.datetime = DEFAULT_NOW,
+                        root: str | None = None) -> DataFrame:
+    """The whole fact after merging late and corrected lines of a range of order dates; the rows
+    affected per order date are written beside it under ``root``."""
+    from salesmart.plans.loads import backfill_fact
+
+    return backfill_fact(spark, _feeds(spark, folder), first, last, root or new_work_dir(spark, "backfill"), now).fact
+
+
 def silver_sales_load(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
                       table_root: str | None = None) -> DataFrame:
     """Clean the raw sales history and upsert it into the clean sales table (a fresh one
@@ -468,3 +503,15 @@ def dq_domain_violations(spark: SparkSession, folder: str, now: dt.datetime = DE
 
     star = _star(spark, folder, now)
     return violations(star.lines, star.customers, star.products)
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.audits import load_reconciliation as reconcile
+
+    return reconcile(_feeds(spark, folder))
+
+
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.audits import month_close_restatement as restate
+
+    return restate(_feeds(spark, folder).sales)

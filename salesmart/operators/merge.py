@@ -33,12 +33,13 @@ def merge_fact_sales(
     dims_regions: DataFrame,
     now: dt.datetime,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    order_by: tuple = ("order_id", "order_line"),
 ) -> DataFrame:
     """Merge staged lines into the fact on ``(order_id, order_line)``.
 
     A matched line takes the source's numbers and ``_loaded_at = now``; its keys, dates and
     ship mode stay. A new line gets keys looked up in the dimensions and ``sales_key``
-    from the fact's maximum plus 1 in ``(order_id, order_line)`` order. Nothing is
+    from the fact's maximum plus 1 in ``order_by`` order. Nothing is
     deleted. The result carries ``_action`` (``updated``, ``inserted`` or NULL).
     """
     keys = ["order_id", "order_line"]
@@ -66,7 +67,7 @@ def merge_fact_sales(
         "_loaded_at": F.lit(now).cast("timestamp"),
     })
     start = max_key(fact, "sales_key") + 1
-    new = assign_surrogate_keys(new, keys, "sales_key", start=start, rows_per_range=rows_per_range, key_type="long")
+    new = assign_surrogate_keys(new, list(order_by), "sales_key", start=start, rows_per_range=rows_per_range, key_type="long")
     inserted = new.select(
         *[F.col(c).cast(fact.schema[c].dataType).alias(c) for c in fact.columns], F.lit("inserted").alias("_action")
     )

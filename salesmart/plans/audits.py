@@ -7,10 +7,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from salesmart.functions.calendar import run_date_as_date
+from salesmart.functions.calendar import run_date_as_date, yyyymm
 from salesmart.functions.cleaning import clean_text
 from salesmart.functions.money import money_sum
-from salesmart.operators.cleanse import SALES_KEY, clean_sales_with_lineage, newest_first, valid_sales_rows
+from salesmart.operators.cleanse import (
+    SALES_KEY,
+    clean_sales_with_lineage,
+    newest_first,
+    parse_customers,
+    parse_products,
+    parse_sales,
+    valid_sales_rows,
+)
 from salesmart.operators.dimensions import CALENDAR_END, CALENDAR_START
 from salesmart.operators.quality import check_not_null, count_rules, outside, too_long
 from salesmart.schemas import FACT_SALES, SALES_COLUMNS, required_columns
@@ -147,3 +155,66 @@ def stage_row_counts(stages: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def load_reconciliation(feeds: Feeds) -> DataFrame:
+    """Where every landed row went, per entity and run day.
+
+    A valid row of a key's latest run is kept once and otherwise repeated; valid rows of earlier
+    runs are superseded. Rows are counted per key and run before keys are compared, so a key
+    that is sent very often moves few rows.
+    """
+    sales, customers, products = (parse(f) for parse, f in (
+        (parse_sales, feeds.sales), (parse_customers, feeds.customers), (parse_products, feeds.products)))
+    entities = (
+        ("sales", sales, SALES_KEY, F.col("reason").isNull()),
+        ("customers", customers, ["customer_id"], F.col("customer_id").isNotNull() & F.col("customer_name").isNotNull()),
+        ("products", products, ["product_id"], F.col("product_id").isNotNull() & F.col("product_name").isNotNull()),
+    )
+    keyed = None
+    for entity, rows, key, valid in entities:
+        text = F.when(valid, F.to_json(F.struct(*key)))
+        part = rows.select(F.lit(entity).alias("entity"), F.col("_run_date").alias("run_date"), text.alias("_key"))
+        keyed = part if keyed is None else keyed.unionByName(part)
+    counts = keyed.groupBy("entity", "_key", "run_date").agg(F.count(F.lit(1)).alias("_rows"))
+    latest = F.col("run_date") == F.max("run_date").over(Window.partitionBy("entity", "_key"))
+    valid = F.col("_key").isNotNull()
+    counts = counts.withColumns({
+        "rejected_rows": F.when(~valid, F.col("_rows")),
+        "repeated_rows": F.when(valid & latest, F.col("_rows") - 1),
+        "superseded_rows": F.when(valid & ~latest, F.col("_rows")),
+        "kept_rows": F.when(valid & latest, F.lit(1)),
+    })
+    return counts.groupBy("entity", "run_date").agg(F.sum("_rows").alias("landed_rows"), *[
+        F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+        for c in ("rejected_rows", "repeated_rows", "superseded_rows", "kept_rows")])
+
+
+def month_close_restatement(sales_feed: DataFrame) -> DataFrame:
+    """Each month's net as known when it closed, and what late and corrected lines changed since.
+
+    A month closes with the run of the next month's first day. A row is its line's version at
+    that close if it had landed by then and the next newer version had not, so one pass over
+    each line's versions finds both sides.
+    """
+    versions = Window.partitionBy(*SALES_KEY).orderBy(*newest_first([f"raw_{c}" for c in SALES_COLUMNS]))
+    close = F.date_format(F.add_months(F.trunc("order_date", "month"), 1), "yyyyMMdd")
+    rows = valid_sales_rows(sales_feed).withColumns({
+        "yyyymm": yyyymm("order_date"), "_close": close,
+        "_next_run": F.lag("_run_date").over(versions), "_newest": F.row_number().over(versions) == 1,
+    })
+    known = (F.col("_run_date") <= F.col("_close")) & (F.col("_next_run").isNull() | (F.col("_next_run") > F.col("_close")))
+    lines = rows.groupBy(*SALES_KEY, "yyyymm").agg(
+        F.max(F.when(known, F.col("net_sales"))).alias("_then"), F.max(F.when(F.col("_newest"), F.col("net_sales"))).alias("_now"))
+    lines = lines.where(F.col("_then").isNotNull() | F.col("_now").isNotNull())
+    late = F.col("_then").isNull()
+    changed = ~late & ~F.col("_then").eqNullSafe(F.col("_now"))
+
+    def total(c: F.Column) -> F.Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)")
+
+    return lines.groupBy("yyyymm").agg(
+        total(F.col("_then")).alias("net_at_close"), F.count_if(late).alias("late_lines"),
+        total(F.when(late, F.col("_now"))).alias("late_net"), F.count_if(changed).alias("corrected_lines"),
+        total(F.when(changed, F.coalesce("_now", F.lit(0)) - F.col("_then"))).alias("corrected_net"),
+        total(F.col("_now")).alias("net_final"))

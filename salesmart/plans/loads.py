@@ -9,7 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from salesmart.functions.calendar import date_key
+from salesmart.functions.calendar import run_date_as_date
+from salesmart.functions.cleaning import strict_date
 from salesmart.operators import cleanse
 from salesmart.operators.cleanse import SALES_KEY, dedup_by_key, newest_first
 from salesmart.operators.dimensions import customer_history, dim_customer, dim_date, dim_product, dim_region, scd2_apply
@@ -219,6 +220,38 @@ def fact_daily_merge(spark: SparkSession, feeds: Feeds, run_date: str, now: dt.d
     return DayMerge(merged, merge_counts(merged))
 
 
+@dataclass
+class Backfill:
+    fact: DataFrame
+    affected: DataFrame
+
+
+def backfill_fact(spark: SparkSession, feeds: Feeds, first: dt.date, last: dt.date, root: str, now: dt.datetime,
+                  rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> Backfill:
+    """Merge the clean lines ordered from ``first`` to ``last`` into the fact that punctual loads left.
+
+    Target: the fact over the rows that landed the day after their order. Late lines are
+    inserted and corrected ones updated. The merged fact is written to ``root``, and beside it
+    the rows updated and inserted per order date.
+    """
+    lines = refresh_staging(cleanse.clean_sales(feeds.sales, now), f"{root}/clean_sales")
+    customers, products = cleanse.clean_customers(feeds.customers, now), cleanse.clean_products(feeds.products, now)
+    star = Star(fact_lines(lines, products), customers, products, dim_date(spark))
+    keyed = keyed_dims(star, now, rows_per_range)
+    dims = KeyedDims(refresh_staging(keyed.customers, f"{root}/dim_customer"), refresh_staging(keyed.products, f"{root}/dim_product"),
+                     refresh_staging(keyed.regions, f"{root}/dim_region"))
+    on_time = run_date_as_date("_run_date") == F.date_add(strict_date("order_date"), 1)
+    punctual = Star(fact_lines(cleanse.clean_sales(feeds.sales.where(on_time), now), products), customers, products, star.calendar)
+    target = refresh_staging(fact_sales(punctual, dims, now, rows_per_range), f"{root}/fact_before")
+    source = star.lines.where(F.col("order_date").between(F.lit(first), F.lit(last)))
+    merged = refresh_staging(
+        merge_fact_sales(target, source, dims.customers, dims.products, dims.regions, now, rows_per_range,
+                         ("order_date", *SALES_KEY)), f"{root}/fact_sales")
+    affected = merged.where(F.col("_action").isNotNull()).groupBy("date_key").agg(
+        F.count_if(F.col("_action") == "updated").alias("updated"), F.count_if(F.col("_action") == "inserted").alias("inserted"))
+    return Backfill(merged.select(*FACT_SALES.fieldNames()), refresh_staging(affected, f"{root}/affected_by_order_date"))
+
+
 def _extend(existing: DataFrame, incoming: DataFrame, natural: str, key: str, rows_per_range: int) -> DataFrame:
     new = incoming.distinct().join(existing.select(natural), natural, "left_anti")
     start = max_key(existing, key) + 1

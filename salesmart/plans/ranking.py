@@ -49,6 +49,36 @@ def customer_sales_rank(star: Star, rows_per_range: int = DEFAULT_ROWS_PER_RANGE
     return name_sales_rank(star.lines, star.customers, "customer_id", "customer_name", rows_per_range)
 
 
+def region_totals(star: Star) -> DataFrame:
+    """Net sales per year, region and product or customer name. A missing region is empty text
+    here. Lines are summed per id before names are looked up, so a busy id moves few rows."""
+
+    def totals(entity: str, members: DataFrame, id_col: str, name_col: str) -> DataFrame:
+        region = F.coalesce("region", F.lit("")).alias("region")
+        per_id = star.lines.groupBy(id_col, "year", region).agg(F.sum("net_sales").alias("_net"))
+        named = per_id.join(members.select(id_col, F.col(name_col).alias("name")), id_col)
+        return named.groupBy(F.lit(entity).alias("entity"), "year", "region", "name").agg(money_sum("_net").alias("net_sales"))
+
+    return totals("product", star.products, "product_id", "product_name").unionByName(
+        totals("customer", star.customers, "customer_id", "customer_name"))
+
+
+def sales_rank_within_region(totals: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+    """Dense rank by net sales within entity, year and region, from :func:`region_totals`.
+
+    The distinct totals are numbered over all groups at once and each group's first number is
+    taken off, so a large group is ranked by many tasks. Pass a stored table: it is read repeatedly.
+    """
+    group = ["entity", "year", "region"]
+    values = totals.select(*group, "net_sales").distinct().withColumn("_neg", -F.col("net_sales"))
+    numbered = assign_surrogate_keys(values, [*group, "_neg"], "_n", rows_per_range=rows_per_range, key_type="long").drop("_neg")
+    first = numbered.groupBy(*group).agg(F.min("_n").alias("_first"))
+    ranked = totals.join(numbered, [*group, "net_sales"]).join(first, group)
+    ranked = ranked.withColumn("rank", (F.col("_n") - F.col("_first") + 1).cast("int"))
+    return ranked.select("entity", "year", F.nullif("region", F.lit("")).alias("region"), "name", "net_sales", "rank",
+                         _top10_flag().alias("top10_flag"))
+
+
 def _numbered(df: DataFrame, n: int, *order: F.Column) -> DataFrame:
     """The first ``n`` rows, numbered from 1 in ``position``; only those rows meet in one task."""
     best = df.orderBy(*order).limit(n)
