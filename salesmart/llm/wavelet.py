@@ -9,13 +9,14 @@ range, and where.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -116,33 +117,46 @@ class WaveletMatrix:
 class WordEncoder:
     """Encodes texts word by word, and remembers words.
 
-    For vocabularies whose tokens never cross white space and that drop it, such as those with
-    word ends; the ids are the same as for the whole text.
+    For vocabularies that drop white space, read capitals as small letters and never join
+    letters with signs; the ids are the same as for the whole text.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000) -> None:
+    #: A letter and a sign after it. An apostrophe may belong to the word, and the small form of
+    #: a capital beyond A to Z may end in a mark that belongs to the sign.
+    PARTED = r"([A-Za-z\p{Ll}])([!-&(-/:-@\[-`{-~])"
+
+    def __init__(self, path: str, remembered: int = 500_000) -> None:
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
 
-    @staticmethod
-    def words(text: str) -> list[str]:
-        # Python also splits at four control characters that tokenizers read as signs.
-        return text.split() if not any(c in text for c in "\x1c\x1d\x1e\x1f") else re.findall("[^ \n\t]+", text)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has. NULL is read as empty."""
+        # Small letters come second: pc.ascii_lower misreads a slice that was cast.
+        parted = pc.replace_substring_regex(pc.fill_null(texts, "").cast(pa.large_string()), self.PARTED, r"\1 \2")
+        split = pc.ascii_split_whitespace(pc.ascii_lower(parted))
+        words = split.flatten().dictionary_encode()
+        tokens = self._look_up(words.dictionary.to_pylist())
+        kinds = words.indices.to_numpy()
+        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
+        ends = np.concatenate([[0], sizes[kinds].cumsum()])
+        # Each word's ids are copied from where its kind has them.
+        shift = (sizes.cumsum() - sizes)[kinds] - ends[:-1]
+        ids = np.frombuffer(b"".join(tokens), "<u4")[np.repeat(shift, sizes[kinds]) + np.arange(ends[-1])]
+        last = np.concatenate([[0], pc.list_value_length(split).to_numpy().cumsum()])
+        return ids, np.diff(ends[last])
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
         if len(self.known) > self.remembered:  # words in use come back from the older half
-            self.known, self.older = {}, self.known
-        split = [self.words(text) for text in texts]
-        missing = set().union(*split).difference(self.known)
+            self.known, self.older = {"": b""}, self.known
+        missing = set(words).difference(self.known)
         again = missing.intersection(self.older)
         self.known.update((word, self.older[word]) for word in again)
         new = sorted(missing - again, key=str.isalpha)
         for i in range(0, len(new), 256):  # the library is fastest on texts of moderate length
             self._learn(new[i : i + 256])
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        return [self.known[word] for word in words]
 
     def _learn(self, words: list[str]) -> None:
         encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
@@ -167,35 +181,37 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, path: str, shard: in
     Shards follow ascending ``doc_id`` (NULL first). Every document ends with token 1; NULL text
     is read as empty. Repeated ids are written as often as they occur.
     """
-    end = np.array([END], "<u4").tobytes()
 
-    def pack(part: int, number: int, docs: list, texts: list[bytes]) -> dict:
-        ids = np.frombuffer(b"".join(texts), "<u4")
-        return {
-            "part": part, "shard": number, "n_tokens": len(ids), "docs": docs, "lengths": [len(t) // 4 for t in texts],
-            "planes": WaveletMatrix.build(ids).planes.tobytes(),
-        }
+    longs = pa.list_(pa.int64())
+    schema = pa.schema({"part": pa.int32(), "shard": pa.int32(), "n_tokens": pa.int64(), "docs": longs, "lengths": longs, "planes": pa.binary()})
+
+    def pack(part: int, number: int, docs: list, lengths: list, ids: list) -> pa.RecordBatch:
+        planes = WaveletMatrix.build(np.concatenate(ids)).planes
+        return pa.RecordBatch.from_pylist([{
+            "part": part, "shard": number, "n_tokens": sum(map(len, ids)), "docs": docs, "lengths": lengths, "planes": planes.tobytes(),
+        }], schema)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, docs, texts, held, number, part = word_encoder(tokenizer_path), [], [], 0, 0, 0
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, docs, lengths, ids, held, number, part = word_encoder(tokenizer_path), [], [], [], 0, 0, 0
         for batch in batches:
-            part = int(batch["part"].iloc[0]) if len(batch) else part
-            for i in range(0, len(batch), 256):
-                some = batch.iloc[i : i + 256]
-                docs += [None if pd.isna(d) else int(d) for d in some["doc_id"]]
-                added = [ids + end for ids in encoder.encode([t or "" for t in some["text"]])]
-                texts += added
-                held += sum(map(len, added)) // 4
+            for i in range(0, len(batch), 1000):
+                some = batch.slice(i, 1000)
+                part = some["part"][0].as_py()
+                found, sizes = encoder.encode(some["text"])
+                docs += some["doc_id"].to_pylist()
+                lengths += (sizes + 1).tolist()
+                ids.append(np.insert(found.astype("<u4"), sizes.cumsum(), END))
+                held += len(ids[-1])
                 if held >= shard:
-                    yield pd.DataFrame([pack(part, number, docs, texts)])
-                    docs, texts, held, number = [], [], 0, number + 1
+                    yield pack(part, number, docs, lengths, ids)
+                    docs, lengths, ids, held, number = [], [], [], 0, number + 1
         if docs:
-            yield pd.DataFrame([pack(part, number, docs, texts)])
+            yield pack(part, number, docs, lengths, ids)
 
     (
         documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
         .select("doc_id", "text", F.spark_partition_id().alias("part"))
-        .mapInPandas(encode, "part int, shard int, n_tokens long, docs array<long>, lengths array<long>, planes binary")
+        .mapInArrow(encode, "part int, shard int, n_tokens long, docs array<long>, lengths array<long>, planes binary")
         .write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(path)
     )
 

@@ -6,6 +6,7 @@ from itertools import product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -103,6 +104,20 @@ def test_token_files_round_trip(spark, tmp_path):
     assert [r.start for r in got] == np.cumsum([0, *(r.n_tokens for r in got)])[:-1].tolist()
 
 
+def test_words_are_encoded_like_whole_texts():
+    path = vocabulary(None, "word_bpe_49k.json")
+    exact, encoder = Tokenizer.from_file(path), wavelet.WordEncoder(path, remembered=50)
+    exact.encode_special_tokens = True
+    parts = ["a", "B", "é", "É", "\u0301", "'s", "'", " ", "\n", "\x1c", "\x85", "\xa0", ".", ",", "(", "1", "İ", "Σ", "中", "ª", "😀", "<|endoftext|>", "\r\n"]
+    texts = [None, "", *("".join(t) for t in product(parts, repeat=3))]
+    for start in range(0, len(texts), 3000):
+        some = pa.array(texts).slice(start, 3000)
+        ids, sizes = encoder.encode(some)
+        want = [exact.encode(t or "", add_special_tokens=False).ids for t in some.to_pylist()]
+        assert sizes.tolist() == [len(w) for w in want]
+        assert ids.tolist() == [i for w in want for i in w]
+
+
 def test_archive_records_refer_to_their_response(spark, tmp_path):
     page = "<html><head><title>T</title></head><body><p>A &amp; B<br>C<script>x<y</script></p><!-- no --></body>"
     responses = [("<urn:r:1>", "http://a.example/", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: s\r\n", page), (None, None, None, None, None)]
