@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from salesmart.llm.tables import read_documents, vocabulary
 from salesmart.session import new_work_dir
@@ -48,7 +48,7 @@ class WaveletMatrix:
         planes, ids = np.zeros((bits, -(-len(ids) // 8)), np.uint8), ids.astype(np.uint16 if bits <= 16 else np.uint32)
         size = len(ids)
         for level in range(bits):
-            ones = (ids >> (bits - 1 - level)) & 1 == 1
+            ones = (ids & ids.dtype.type(1 << (bits - 1 - level))).astype(bool)
             planes[level] = np.packbits(ones)
             ids = np.concatenate([ids[~ones], ids[ones]])
         return cls(planes, size)
@@ -125,9 +125,11 @@ class WordEncoder:
     #: a capital beyond A to Z may end in a mark that belongs to the sign.
     PARTED = r"([A-Za-z\p{Ll}])([!-&(-/:-@\[-`{-~])"
 
-    def __init__(self, path: str, remembered: int = 500_000) -> None:
+    def __init__(self, path: str, remembered: int = 400_000) -> None:
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
-        self.tokenizer.encode_special_tokens = True
+        self.plain = Tokenizer.from_file(path)  # small ASCII letters and signs need no normalising
+        self.plain.normalizer = normalizers.Sequence([])
+        self.tokenizer.encode_special_tokens = self.plain.encode_special_tokens = True
         self.known: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
 
@@ -153,13 +155,14 @@ class WordEncoder:
         missing = set(words).difference(self.known)
         again = missing.intersection(self.older)
         self.known.update((word, self.older[word]) for word in again)
-        new = sorted(missing - again, key=str.isalpha)
+        new = sorted(missing - again, key=lambda word: (word.isalpha(), word.isascii()))
         for i in range(0, len(new), 256):  # the library is fastest on texts of moderate length
             self._learn(new[i : i + 256])
         return [self.known[word] for word in words]
 
     def _learn(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        text = " ".join(words)
+        encoded = (self.plain if text.isascii() else self.tokenizer).encode(text, add_special_tokens=False)
         ids, pieces = np.array(encoded.ids, "<u4").tobytes(), encoded.word_ids
         if words[0].isalpha() and pieces and pieces[-1] + 1 == len(words):  # one piece each
             cuts = np.searchsorted(pieces, np.arange(len(words) + 1))
@@ -194,8 +197,8 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, path: str, shard: in
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, docs, lengths, ids, held, number, part = word_encoder(tokenizer_path), [], [], [], 0, 0, 0
         for batch in batches:
-            for i in range(0, len(batch), 1000):
-                some = batch.slice(i, 1000)
+            for i in range(0, len(batch), 2000):
+                some = batch.slice(i, 2000)
                 part = some["part"][0].as_py()
                 found, sizes = encoder.encode(some["text"])
                 docs += some["doc_id"].to_pylist()
