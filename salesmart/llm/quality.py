@@ -140,10 +140,15 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def learn_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
-    """Learn ``labels.quality`` from the ``documents`` that are not held out."""
-    known = labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
-    return train(documents.select("doc_id", "text").join(known, "doc_id").select("text", "label"))
+def learn_quality(documents: DataFrame, labels: DataFrame, max_documents: int = 12_000) -> QualityModel:
+    """Learn ``labels.quality`` from the ``documents`` that are not held out.
+
+    At most ``max_documents`` labelled ids are chosen first, by their hash, so that only the texts
+    to learn from are moved.
+    """
+    known = labels.where(~is_held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
+    chosen = known.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_documents)
+    return train(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"), max_documents)
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
