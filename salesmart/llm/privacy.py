@@ -1,23 +1,28 @@
 r"""Find and remove personal data, and the words that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern. Removing them
-is not always enough: a name or place that only ever stands beside one address still reveals
-it. So the corpus is asked how much a nearby term tells about each protected value:
+is not always enough: a name or place that is only ever used in texts with one address still
+reveals it. Most values occur once, so the corpus is asked how much a term tells about each
+value and also about its group (mail domain, network, card issuer, block of phone numbers)
+and its kind, where the texts of many values count together:
 
-    disclosure = PMI(term, value) / IC(value)
-               = log(n * together / (uses of term * uses of value)) / log(n / uses of value)
+    disclosure = log(P(class | term) / P(class)) / log(1 / P(class))
+    P(class | term) = (texts with both + P(class)) / (texts with the term + 1)
 
-which is 1 when the term never occurs without the value and 0 when the two are unrelated.
-Terms above a threshold are generalised, those that give the value away fully are removed.
+which nears 1 when the term never occurs without the class and is 0 when the two are unrelated.
+Terms above a threshold are generalised, those that give the class away fully are removed,
+wherever they stand in a text with a value of that class.
 Only built-in column functions run, on whole texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import keep, read_documents
+from salesmart.llm.tables import keep, read_documents, small
 
 # Possessive quantifiers keep each search linear in the text. An address may start anywhere
 # but inside a run of its own characters, except right after the match before it (\G).
@@ -29,17 +34,15 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TERM = r"[\p{L}\p{N}]+"
 KINDS = ("email", "ip", "card", "phone")
 
-#: How far from a protected value a term may stand, in characters.
-REACH = 40
-#: Different texts in which a term must stand beside the value before it can count as revealing.
+#: Different texts that must hold both a term and a class before the term can count as revealing.
 SUPPORT = 3
 GENERALISE, REMOVE = 0.8, 0.98
 
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All matches with their places, in code points: ``start``, ``end`` (exclusive), ``value``."""
+def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] = Column.isNotNull) -> Column:
+    """All ``wanted`` matches with their places, in code points: ``start``, ``end`` (exclusive), ``value``."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
@@ -48,7 +51,7 @@ def matches(text: Column, pattern: str) -> Column:
         first = seen["at"] + F.char_length(pair["gap"])
         last = first + F.char_length(pair["value"])
         span = F.struct(first.alias("start"), last.alias("end"), pair["value"].alias("value"))
-        return F.struct(F.coalesce(last, first).alias("at"), F.when(pair["value"].isNull(), seen["spans"]).otherwise(F.concat(seen["spans"], F.array(span))).alias("spans"))
+        return F.struct(F.coalesce(last, first).alias("at"), F.when(wanted(pair["value"]), F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
 
     return F.when(F.size(found) > 0, F.aggregate(pairs, start, step, lambda seen: seen["spans"])).otherwise(F.array().cast(SPAN))
 
@@ -87,69 +90,102 @@ def personal_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[ordered(spans, order) for order, spans in enumerate(found)]))
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of ``spans``, so that all other words keep their places."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def step(seen: Column, span: Column) -> Column:
+        kept = F.substring(text, seen["at"] + 1, F.greatest(span["start"] - seen["at"], F.lit(0)))
+        blank = F.repeat(F.lit(" "), F.greatest(span["end"] - F.greatest(span["start"], seen["at"]), F.lit(0)))
+        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), F.concat(seen["parts"], F.array(kept, blank)).alias("parts"))
+
+    return F.aggregate(spans, start, step, lambda seen: F.concat(F.array_join(seen["parts"], ""), F.substring(text, seen["at"] + 1, F.char_length(text))))
+
+
+def _classes(spans: Column) -> Column:
+    """The distinct values of ``spans``, their groups and their kinds."""
+
+    def of(span: Column) -> Column:
+        value, digits = span["value"], F.regexp_replace(span["value"], "[^0-9]", "")
+        group = (
+            F.when(span["order"] == 0, F.lower(F.substring_index(value, "@", -1))).when(span["order"] == 1, F.substring_index(value, ".", 3))
+            .when(span["order"] == 2, F.substring(digits, 1, 6)).otherwise(F.substring(digits, F.lit(1), F.char_length(digits) - 4))
+        )
+        kind = span["order"].cast("string")
+        return F.array(kind, F.concat_ws(" in ", kind, group), F.concat_ws(" is ", kind, value))
+
+    return F.array_distinct(F.flatten(F.transform(spans, of)))
+
+
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+
+
 def find_personal(documents: DataFrame) -> DataFrame:
-    """``documents`` reduced to ``doc_id``, ``tid`` (digest of the text), ``spans`` and, for each span,
-    the terms ``near`` it: whole words within ``REACH`` characters, outside all spans.
+    """``documents`` reduced to ``doc_id``, ``tid`` (digest of the text), ``spans`` and, where there are
+    any, the text ``around`` them, with spaces in their place.
     """
     text = F.coalesce("text", F.lit(""))
     found = documents.select("doc_id", text.alias("text")).withColumn("tid", F.unhex(F.md5("text"))).withColumn("spans", personal_spans(F.col("text")))
-
-    def near(span: Column) -> Column:
-        begin = F.greatest(span["start"] - REACH, F.lit(0))
-        around = F.substring(F.col("text"), begin + 1, span["end"] + REACH - begin)
-        whole = F.filter(matches(around, TERM), lambda t: ((t["start"] > 0) | (begin == 0)) & (t["end"] < F.char_length(around)))
-        placed = F.transform(whole, lambda t: F.struct((t["start"] + begin).alias("start"), (t["end"] + begin).alias("end"), F.lower(t["value"]).alias("value")))
-        return F.filter(placed, lambda t: ~F.exists("spans", lambda s: (t["start"] < s["end"]) & (s["start"] < t["end"])))
-
-    return found.select("doc_id", "tid", "spans", F.when(F.size("spans") > 0, F.transform("spans", lambda s: F.struct(s["value"].alias("entity"), near(s).alias("terms")))).alias("near"))
+    return found.select("doc_id", "tid", "spans", F.when(F.size("spans") > 0, _blanked(F.col("text"), F.col("spans"))).alias("around"))
 
 
-def disclosures(documents: DataFrame, found: DataFrame, threshold: float = GENERALISE, support: int = SUPPORT) -> DataFrame:
-    """Terms that reveal a protected value: ``entity``, ``term``, ``disclosure``.
+def disclosures(documents: DataFrame, texts: DataFrame, threshold: float = GENERALISE, support: int = SUPPORT) -> DataFrame:
+    """Terms of ``texts`` that reveal a class of protected values in them: ``tid``, ``term``, ``disclosure``.
 
-    Uses of terms and values are counted over all rows of ``documents``; a pair needs at least
-    ``support`` different texts, so that copies of one text prove nothing.
+    ``texts`` has each text with personal data once: ``tid``, ``rows`` (how many rows of
+    ``documents`` have it), ``spans`` and ``around``. A pair needs at least ``support`` different
+    texts, so that copies of one text prove nothing, and more than chance would give one term in
+    as many as there are documents.
     """
-    entities = found.where("near is not null").select("tid", F.explode("near").alias("near")).select("tid", "near.entity", "near.terms")
-    pairs = entities.select("tid", "entity", F.explode("terms.value").alias("term")).groupBy("tid", "entity", "term").agg(F.lit(1).alias("one"))
-    copies = found.where("near is not null").groupBy("tid").agg(F.count("*").alias("rows"))
-    joint = (
-        pairs.join(copies, "tid").groupBy("entity", "term").agg(F.count("*").alias("texts"), F.sum("rows").alias("together")).where(F.col("texts") >= support)
+    n = documents.count() + 1
+    spoken = texts.select("tid", "rows", F.explode(_terms(F.col("around"))).alias("term"))
+    repeated = spoken.groupBy("term").agg(F.count("*").alias("texts"), F.sum("rows").alias("near_uses")).where(F.col("texts") >= support)
+    uses = documents.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("term_uses"))
+    # No class is rarer than ``support`` texts. A term that is used too often without any personal
+    # data to reveal even such a class, as all common words are, needs no further look.
+    least = (support / n) ** (1 - threshold)
+    telling = keep(
+        repeated.join(uses, "term").where((F.col("near_uses") + 1) / (F.col("term_uses") + 1) >= least).select("term", "term_uses"), "terms"
     )
-    value_uses = entities.select("tid", "entity").distinct().join(copies, "tid").groupBy("entity").agg(F.sum("rows").alias("entity_uses"))
-    total = documents.agg(F.count("*").alias("n"))
 
-    def told(term_uses: str) -> Column:
-        return F.log(F.col("n") * F.col("together") / (F.col(term_uses) * F.col("entity_uses"))) / F.log((F.col("n") + 1) / F.col("entity_uses"))
-
-    # A term is used at least as often as it stands near any value. Where that alone keeps the
-    # disclosure below the threshold, as for all common words, the corpus need not be asked.
-    near_uses = pairs.select("tid", "term").distinct().join(copies, "tid").groupBy("term").agg(F.sum("rows").alias("near_uses"))
-    joint = keep(
-        joint.join(value_uses, "entity").join(near_uses, "term").crossJoin(F.broadcast(total)).where(told("near_uses") >= threshold).drop("near_uses"), "joint"
+    # Classes that occur in the same texts tell the same, so one of them stands for all.
+    held = texts.select("tid", "rows", F.explode(_classes(F.col("spans"))).alias("class"))
+    classes = (
+        held.groupBy("class").agg(F.count("*").alias("texts"), F.sum("rows").alias("class_uses"), F.bit_xor(F.xxhash64("tid")).alias("which"))
+        .where(F.col("texts") >= support).groupBy("texts", "class_uses", "which").agg(F.min("class").alias("class")).select("class", "class_uses")
+    )
+    classes = keep(classes, "classes")
+    pairs = keep(
+        spoken.join(small(telling.select("term")), "term").join(held.join(small(classes.select("class")), "class").select("tid", "class"), "tid"), "pairs"
     )
-    spoken = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    term_uses = spoken.join(joint.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_uses"))
-    return joint.join(term_uses, "term").select("entity", "term", told("term_uses").alias("disclosure")).where(F.col("disclosure") >= threshold)
+    share = F.col("class_uses") / n
+    told = F.log((F.col("together") + share) / (F.col("term_uses") + 1) / share) / -F.log(share)
+    revealing = (
+        pairs.groupBy("class", "term").agg(F.count("*").alias("texts"), F.sum("rows").alias("together")).where(F.col("texts") >= support)
+        .join(classes, "class").join(telling, "term").where(-F.log(share) * F.col("texts") >= F.log(F.lit(n)))
+        .select("class", "term", told.alias("disclosure")).where(F.col("disclosure") >= threshold)
+    )
+    return pairs.join(revealing, ["class", "term"]).groupBy("tid", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def sensitive_spans(documents: DataFrame) -> DataFrame:
     """Per row of ``documents`` (``doc_id``, ``text``): ``tid``, ``spans`` by pattern and ``revealing`` spans.
 
-    ``revealing`` holds ``start``, ``end``, ``value`` and ``disclosure`` of nearby terms that give
-    a protected value away. NULL text is read as empty; every row gives one row.
+    ``revealing`` holds ``start``, ``end``, ``value`` and ``disclosure`` of every occurrence of a
+    term that gives a protected value of the text away. NULL text is read as empty; every row
+    gives one row.
     """
     found = keep(find_personal(documents), "personal")
-    revealing = disclosures(documents, found)
-    terms = found.where("near is not null").dropDuplicates(["tid"]).select("tid", F.explode("near").alias("near")).select("tid", "near.entity", F.explode("near.terms").alias("t"))
-    placed = (
-        terms.withColumn("term", F.col("t.value")).join(revealing, ["entity", "term"])
-        .groupBy("tid", "t").agg(F.max("disclosure").alias("disclosure"))
-        .groupBy("tid").agg(F.array_sort(F.collect_list(F.struct("t.start", "t.end", "t.value", "disclosure"))).alias("revealing"))
-    )
-    dirty = found.where("near is not null").select("doc_id", "tid", "spans").join(placed, "tid", "left").select("doc_id", "tid", "spans", "revealing")
-    clean = found.where("near is null").select("doc_id", "tid", "spans", F.lit(None).cast(placed.schema["revealing"].dataType).alias("revealing"))
-    return clean.unionByName(dirty)
+    dirty = found.where("around is not null")
+    copies = dirty.groupBy("tid").agg(F.count("*").alias("rows"))
+    texts = keep(dirty.select("tid", "spans", "around").dropDuplicates(["tid"]).join(copies, "tid"), "texts")
+    told = disclosures(documents, texts).groupBy("tid").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("told"))
+    places = matches(F.col("around"), TERM, lambda value: F.map_contains_key("told", F.lower(value)))
+    revealing = F.transform(places, lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), F.lower(t["value"]).alias("value"), F.element_at("told", F.lower(t["value"])).alias("disclosure")))
+    placed = texts.join(told, "tid").select("tid", revealing.alias("revealing"))
+    clean = found.where("around is null").select("doc_id", "tid", "spans", F.lit(None).cast(placed.schema["revealing"].dataType).alias("revealing"))
+    return clean.unionByName(dirty.select("doc_id", "tid", "spans").join(placed, "tid", "left"))
 
 
 def redact(text: Column, spans: Column, revealing: Column) -> Column:

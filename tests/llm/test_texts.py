@@ -49,6 +49,16 @@ def test_terms_that_only_stand_beside_a_value_are_disclosing(spark):
     assert all("now" not in {s.value for s in found[i].revealing} for i in range(5)) and not found[10].revealing
 
 
+def test_a_name_reveals_values_that_occur_once(spark):
+    # Made-up addresses, each in one text; the name stands far from them, twice, and at the end.
+    rows = [(i, f"Quillon {prose(i, 40)} barista.{i}@mail.example.com {prose(50 + i, 40)} quillon") for i in range(6)]
+    rows += [(i, prose(i, 40)) for i in range(10, 100)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in privacy.sensitive_spans(documents).collect()}
+    assert all([rows[i][1][s.start : s.end] for s in found[i].revealing] == ["Quillon", "quillon"] for i in range(6))
+    assert not any("quillon" in r.text.lower() for r in privacy.sanitise(documents).collect())
+
+
 def test_credentials_by_pattern_and_by_surroundings(spark):
     rows = [(i, f"{prose(i, 30)} password={i:02d}ab34cd56ef78ab90cd12ef {prose(i + 1, 30)} on page {i}") for i in range(60)]
     documents = spark.createDataFrame([*rows, (100, 'so credential = "77aa88bb99cc00dd11ee22ff" it was', ), (101, None)], "doc_id long, text string")
