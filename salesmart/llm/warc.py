@@ -21,8 +21,13 @@ from pyspark.sql import functions as F
 
 NAMESPACE = uuid.uuid5(uuid.NAMESPACE_URL, "warc-derivative")
 
+#: A page's head. Its closing tag may be missing, so it also ends before the first element that cannot stand in it.
+HEAD = (
+    r"<head\b[^>]*>(?:[^<]++|<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|noframes)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<title\b[^>]*>.*?(?=</title\b|<body\b|\Z)|<(?:meta|link|base|basefont|bgsound)\b[^>]*>|</(?!(?:head|body|html)\b)|<(?![a-z/]|!--))*+(?:</head\s*>)?"
+)
 #: Content that is never shown as text.
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+HIDDEN = re.compile(HEAD + r"|<!--.*?(?:-->|\Z)|<(?P<tag>script|style|template|noscript)\b[^>]*>.*?(?:</(?P=tag)\s*>|\Z)", re.S | re.I)
 BREAK = re.compile(r"<(?:/?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|blockquote|pre|title|hr)\b[^>]*)>", re.I)
 TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 SPACE, LINES = re.compile(r"[^\S\n]+"), re.compile(r"\s*\n\s*")

@@ -140,6 +140,14 @@ def test_archive_records_refer_to_their_response(spark, tmp_path):
     assert written.count(b"WARC/1.1\r\n") == 4 and written.endswith(b"\r\n\r\n")
 
 
+@pytest.mark.parametrize("head", [
+    "<head><title>T</title><body>", "<head><title>T</title>", "<head><meta charset=x><script>'<p>no'</script><!-- <p>no -->", "<head><title>T<body>", "<head>",
+    "<head><title>a <b> c</title><style>p {}</style></head><body>", "<HEAD>\n<link rel=x></HEAD >",
+])
+def test_a_head_ends_where_the_body_begins(head):
+    assert warc.plain_text(f"<html>{head}<p>text</p><header>more</header></body></html>") == "text\nmore"
+
+
 def cheapest(roles: tuple) -> float:
     """Least cost over all ways through the automaton."""
     costs = {chat.START: 0.0}
