@@ -3,8 +3,9 @@ r"""Find benchmark passages in a training corpus with a distributed positional i
 A window is ``WINDOW`` consecutive words of a benchmark item (a shorter item is one window).
 For every window the term that is rarest in the corpus is its anchor: the corpus postings of
 the anchors, each with the words around it, are stored, and the lists of a window's other
-terms are intersected there at their offsets from the anchor. The result is every exact
-occurrence of every window. Only built-in column functions run on the corpus.
+terms are intersected there: at their offsets from the anchor for exact occurrences, and
+anywhere within reach for proximity matches, which also find reordered or extended passages.
+The result is every match of every window. Only built-in column functions run on the corpus.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from salesmart.llm.tables import keep, read_documents, read_table, small
 
 WINDOW = 10
+#: How many words from the anchor the other words of a proximity match may stand.
+REACH = 2 * WINDOW
 #: Everything of ASCII that is neither a digit nor a lower-case letter separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -45,7 +48,9 @@ def _common(left: Column, right: Column) -> Column:
 
 
 def anchors(documents: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The rarest term of every item window that can occur: ``item_id``, ``size``, ``place``, ``term``, ``item_words``."""
+    """Every item window that can occur, with its rarest term: ``item_id``, ``item_words``, ``start``, ``term``,
+    ``place`` of the term in the item, and ``partner``, the next rarest term (NULL if there is no other).
+    """
     listed = keep(
         items.select("item_id", words(F.col("text")).alias("item_words")).distinct().where(F.size("item_words") > 0), "items"
     )
@@ -58,9 +63,11 @@ def anchors(documents: DataFrame, items: DataFrame, window: int = WINDOW) -> Dat
     return (
         placed.join(frequency, "term", "left").withColumn("uses", F.coalesce("uses", F.lit(0)))
         .withColumn("start", F.explode(F.sequence(F.least(F.greatest(F.col("place") - window + 1, F.lit(0)), last), F.least(F.col("place"), last))))
-        .groupBy("item_id", "item_words", "start").agg(F.min(F.struct("uses", "term", "place")).alias("rarest"))
+        .groupBy("item_id", "item_words", "start").agg(
+            F.min(F.struct("uses", "term", "place")).alias("rarest"), F.get(F.array_sort(F.collect_set(F.struct("uses", "term"))), F.lit(1))["term"].alias("partner")
+        )
         .where("rarest.uses > 0")
-        .select("item_id", "item_words", "rarest.term", "rarest.place").distinct()
+        .select("item_id", "item_words", "start", "rarest.term", "rarest.place", "partner")
     )
 
 
@@ -77,13 +84,14 @@ def postings(documents: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def phrase_matches(documents: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def phrase_matches(documents: DataFrame, items: DataFrame, window: int = WINDOW, wanted: DataFrame | None = None) -> DataFrame:
     """Exact occurrences: ``tid``, ``item_id``, and the matched words ``first`` to ``last`` of the text.
 
     Together the rows of a text cover every word inside an occurrence of any window. NULL or
-    empty texts and items match nothing; repeated rows change nothing.
+    empty texts and items match nothing; repeated rows change nothing. ``wanted`` are the
+    ``anchors`` if they are already known.
     """
-    wanted = keep(anchors(documents, items, window), "anchors")
+    wanted = wanted or keep(anchors(documents, items, window), "anchors")
     place = F.col("place")
     # A match has the item's word on at least one side of the anchor; other postings are not stored.
     beside = wanted.groupBy("term").agg(
@@ -93,7 +101,7 @@ def phrase_matches(documents: DataFrame, items: DataFrame, window: int = WINDOW)
     agrees = F.col("alone") | F.array_contains("previous", F.get("before", F.lit(0))) | F.array_contains("next", F.get("after", F.lit(0)))
     index = keep(postings(documents, beside, window - 1).where(agrees).drop("previous", "next", "alone"), "postings")
     before, after = _around(F.col("item_words"), F.col("place"), window - 1)
-    places = wanted.select("item_id", "term", F.size("item_words").alias("size"), before.alias("item_before"), after.alias("item_after"))
+    places = wanted.select("item_id", "term", F.size("item_words").alias("size"), before.alias("item_before"), after.alias("item_after")).distinct()
     return (
         index.join(places, "term")
         .withColumn("left", _common(F.col("before"), F.col("item_before"))).withColumn("right", _common(F.col("after"), F.col("item_after")))
@@ -103,16 +111,24 @@ def phrase_matches(documents: DataFrame, items: DataFrame, window: int = WINDOW)
     )
 
 
-def proximity_matches(documents: DataFrame, items: DataFrame, reach: int = 2 * WINDOW, window: int = WINDOW) -> DataFrame:
-    """Looser matches: all words within ``window - 1`` of an item's anchor occur within ``reach`` words
-    of the same term in the text, in any order. Returns ``tid``, ``item_id``, ``position`` of the anchor.
+def proximity_matches(documents: DataFrame, items: DataFrame, reach: int = REACH, window: int = WINDOW, wanted: DataFrame | None = None) -> DataFrame:
+    """Looser matches: all words of an item window occur within ``reach`` words of its anchor in the
+    text, in any order. Returns ``tid``, ``item_id``, ``position`` of the anchor. Every exact
+    occurrence is also a proximity match if ``reach`` is at least ``window - 1``. ``wanted`` are
+    the ``anchors`` if they are already known.
     """
-    wanted = keep(anchors(documents, items, window), "anchors")
-    before, after = _around(F.col("item_words"), F.col("place"), window - 1)
-    places = wanted.select("item_id", "term", F.concat(before, after).alias("needed"))
-    index = postings(documents, wanted.select("term").distinct(), reach)
-    near = F.concat("before", "after", F.array("term"))
-    return index.join(places, "term").where(F.size(F.array_except("needed", near)) == 0).select("tid", "item_id", "position").distinct()
+    wanted = wanted or keep(anchors(documents, items, window), "anchors")
+    # A match has the window's next rarest word within reach; other postings are not stored.
+    beside = wanted.groupBy("term").agg(F.collect_set("partner").alias("partners"), F.max(F.col("partner").isNull()).alias("alone"))
+    near = F.concat("before", "after")
+    index = keep(
+        postings(documents, beside, reach).where(F.col("alone") | F.arrays_overlap("partners", near)).select("term", "tid", "position", F.array_distinct(near).alias("near")),
+        "near-postings",
+    )
+    needed = F.array_remove(F.array_distinct(F.slice("item_words", F.col("start") + 1, F.lit(window))), F.col("term"))
+    places = wanted.select("item_id", "term", "partner", needed.alias("needed")).distinct()
+    holds = F.col("partner").isNull() | F.array_contains("near", F.col("partner"))
+    return index.join(places, "term").where(holds & (F.size(F.array_except("needed", "near")) == 0)).select("tid", "item_id", "position").distinct()
 
 
 def _covered(spans: Column) -> Column:
@@ -130,16 +146,20 @@ def _covered(spans: Column) -> Column:
 
 def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per row of ``documents`` (``doc_id``, ``text``): ``n_words``, ``n_hit`` (words inside an occurrence
-    of an item window) and ``items`` (sorted ids of those items, as text; a NULL id is left out).
+    of an item window), ``items`` (sorted ids of those items, as text; a NULL id is left out) and
+    ``near_items`` (the same for items with a proximity match).
     """
-    matches = phrase_matches(documents, items, window)
+    wanted = keep(anchors(documents, items, window), "anchors")
+    matches = phrase_matches(documents, items, window, wanted)
     hits = matches.groupBy("tid").agg(
         _covered(F.array_sort(F.collect_set(F.struct("first", "last")))).alias("n_hit"),
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
     )
+    near = proximity_matches(documents, items, window=window, wanted=wanted).groupBy("tid").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("near_items"))
     counted = documents.select("doc_id", _digest(F.col("text")).alias("tid"), F.size(words(F.col("text"))).cast("long").alias("n_words"))
-    return counted.join(hits, "tid", "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
+    none = F.array().cast("array<string>")
+    return counted.join(near.join(hits, "tid", "left"), "tid", "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items")
     )
 
 
@@ -155,4 +175,5 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "items",
+        F.size("near_items").cast("long").alias("n_near_items"), "near_items",
     )

@@ -97,6 +97,18 @@ def test_contamination_equals_brute_force(spark):
     assert [r.item_id for r in near.collect()] == [2]
 
 
+def test_proximity_matches_need_the_words_of_one_window(spark):
+    passage = [f"w{i}" for i in range(30)]
+    part = passage[8:18]
+    texts = {
+        1: part, 2: [*part[:5], "inserted", *part[5:]], 3: part[::-1], 4: part[:9], 5: [*part[:5], *["far"] * 40, *part[5:]],
+        6: [*passage[:5], *passage[20:25]], 7: passage,
+    }
+    documents = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    found = decontaminate.contamination(documents, spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.near_items == ["1"]} == {1, 2, 3, 7} and {r.doc_id for r in found if r["items"] == ["1"]} == {1, 7}
+
+
 @pytest.mark.parametrize("text", ["a b c d e f g h i j k", "x x x x x x x x x x", "one two", "", "  "])
 def test_marks_follow_the_winnowing_rule(spark, text):
     row = spark.createDataFrame([(text,)], "text string").select(fingerprint.marks(F.col("text")).alias("m")).select("m", fingerprint.positions(F.col("m")).alias("p")).first()
