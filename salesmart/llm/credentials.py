@@ -20,13 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.llm.tables import read_documents
+from salesmart.llm.tables import keep, read_documents
 
 KINDS = ("assign", "access", "hex")
 KEYWORDS = ("password", "passwd", "secret", "token", "api_key", "apikey")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+#: Whether a text has any of the three, for Spark's own search.
+ANY = r"""AKIA[A-Z0-9]{16}|[0-9a-f]{24}|(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}"""
 
 TOKEN = re.compile(r"\w+(?:[-+/.]\w+)*|[^\w\s]+")
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -181,12 +183,13 @@ def fit(sequences: list[tuple[list[str], list[int], int]], rounds: int = 60, rat
 
 def learn_secrets(documents: DataFrame, sample: int = SAMPLE) -> SecretModel | None:
     """Train on at most ``sample`` texts with pattern matches and as many without, chosen by a hash
-    of the text. Without any match there is nothing to learn and no model.
+    of the text; copies count once. Without any match there is nothing to learn and no model.
     """
     text = F.coalesce("text", F.lit(""))
-    likely = text.rlike("AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
-    rows = documents.select(text.alias("text"), likely.alias("likely"), F.xxhash64(text).alias("rank")).where("rank % 8 = 0 or likely")
-    chosen = rows.where("likely").orderBy("rank").limit(sample).union(rows.where("not likely").orderBy("rank").limit(sample)).coalesce(1)
+    rows = keep(documents.select(F.xxhash64(text).alias("rank"), text.rlike(ANY).alias("likely")).distinct(), "ranks")
+    ranks = rows.where("likely").orderBy("rank").limit(sample).union(rows.where("not likely").orderBy("rank").limit(sample)).select("rank")
+    texts = documents.select(text.alias("text"), F.xxhash64(text).alias("rank"))
+    chosen = texts.join(F.broadcast(ranks), "rank", "left_semi").select("text").distinct().coalesce(1)
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = sorted({t for batch in batches for t in batch["text"]})

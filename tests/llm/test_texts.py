@@ -69,6 +69,12 @@ def test_credentials_by_pattern_and_by_surroundings(spark):
     assert credentials.learn_secrets(documents.limit(0)) is None
 
 
+def test_rare_plain_passwords_are_learned(spark):
+    # Made-up passwords in 3 of 400 texts, of which only 4 are sampled.
+    rows = [(i, f"{prose(i, 30)} {'Password: correct-horse' if i % 150 == 11 else 'on page'} {prose(i + 1, 30)}") for i in range(400)]
+    assert credentials.learn_secrets(spark.createDataFrame(rows, "doc_id long, text string"), sample=2) is not None
+
+
 def test_decoding_equals_all_tag_sequences():
     draw = np.random.default_rng(3)
     change = np.array([[0.5, -0.4, -1e9], [-0.5, -0.2, 0.3], [0.1, 0.2, 0.4]])
