@@ -13,7 +13,7 @@ import json
 import zlib
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -21,6 +21,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from salesmart.llm.tables import keep, read_documents, vocabulary
 
@@ -38,7 +39,7 @@ def byte_tokenizer(path: str) -> tiktoken.Encoding:
     """A byte-level BPE vocabulary in the JSON format of the tokenizers library.
 
     Token ids follow the order of merges, so they serve as merge ranks; the encoder used here
-    gives the same ids several times faster.
+    gives the same ids several times faster. Special tokens are left out.
     """
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(printable))}
@@ -49,6 +50,18 @@ def byte_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+@cache
+def byte_encoder(path: str) -> Callable[[str], list[int]]:
+    """Encodes texts like the tokenizers library, which has to read those that hold a special token literally."""
+    fast, whole = byte_tokenizer(path).encode_ordinary, Tokenizer.from_file(path)
+    special = [token.content for token in whole.get_added_tokens_decoder().values()]
+
+    def encode(text: str) -> list[int]:
+        return whole.encode(text, add_special_tokens=False).ids if any(token in text for token in special) else fast(text)
+
+    return encode
+
+
 def piece_starts(size: int, length: int = LENGTH) -> list[int]:
     """Where a document of ``size`` tokens is cut: only the first piece may be shorter than ``length``."""
     return [0, *range(size % length or length, size, length)]
@@ -147,7 +160,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, length: int = LENGTH
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = byte_tokenizer(tokenizer_path).encode_ordinary
+        encode = byte_encoder(tokenizer_path)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):

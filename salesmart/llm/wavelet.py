@@ -9,6 +9,7 @@ range, and where.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -118,7 +119,8 @@ class WordEncoder:
     """Encodes texts word by word, and remembers words.
 
     For vocabularies that drop white space, read capitals as small letters and never join
-    letters with signs; the ids are the same as for the whole text.
+    letters with signs; the ids are the same as for the whole text. Texts that hold a special
+    token literally are left to the library, which gives it one id.
     """
 
     #: A letter and a sign after it. An apostrophe may belong to the word, and the small form of
@@ -130,13 +132,28 @@ class WordEncoder:
         self.plain = Tokenizer.from_file(path)  # small ASCII letters and signs need no normalising
         self.plain.normalizer = normalizers.Sequence([])
         self.tokenizer.encode_special_tokens = self.plain.encode_special_tokens = True
+        self.whole = Tokenizer.from_file(path)
+        self.special = "|".join(re.escape(token.content) for token in self.whole.get_added_tokens_decoder().values())
         self.known: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has. NULL is read as empty."""
+        texts = pc.fill_null(texts, "").cast(pa.large_string())
+        special = pc.match_substring_regex(texts, self.special) if self.special else pa.array([False] * len(texts))
+        places = np.flatnonzero(special.to_numpy(zero_copy_only=False))
+        if not len(places):
+            return self._encode_words(texts)
+        ids, sizes = self._encode_words(pc.if_else(special, pa.scalar("", pa.large_string()), texts))
+        own = [self.whole.encode(text, add_special_tokens=False).ids for text in texts.filter(special).to_pylist()]
+        lengths = np.fromiter(map(len, own), np.int64, len(own))
+        ids = np.insert(ids, np.repeat(sizes.cumsum()[places], lengths), np.concatenate(own))
+        sizes[places] = lengths
+        return ids, sizes
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # Small letters come second: pc.ascii_lower misreads a slice that was cast.
-        parted = pc.replace_substring_regex(pc.fill_null(texts, "").cast(pa.large_string()), self.PARTED, r"\1 \2")
+        parted = pc.replace_substring_regex(texts, self.PARTED, r"\1 \2")
         split = pc.ascii_split_whitespace(pc.ascii_lower(parted))
         words = split.flatten().dictionary_encode()
         tokens = self._look_up(words.dictionary.to_pylist())

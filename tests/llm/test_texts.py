@@ -123,7 +123,6 @@ def test_token_files_round_trip(spark, tmp_path):
 def test_words_are_encoded_like_whole_texts():
     path = vocabulary(None, "word_bpe_49k.json")
     exact, encoder = Tokenizer.from_file(path), wavelet.WordEncoder(path, remembered=50)
-    exact.encode_special_tokens = True
     parts = ["a", "B", "é", "É", "\u0301", "'s", "'", " ", "\n", "\x1c", "\x85", "\xa0", ".", ",", "(", "1", "İ", "Σ", "中", "ª", "😀", "<|endoftext|>", "\r\n"]
     texts = [None, "", *("".join(t) for t in product(parts, repeat=3))]
     for start in range(0, len(texts), 3000):
@@ -134,6 +133,12 @@ def test_words_are_encoded_like_whole_texts():
         assert ids.tolist() == [i for w in want for i in w]
 
 
+@pytest.mark.parametrize("text", ["a<|endoftext|>b", "<|endoftext|>", " x <|endoftext|>\n<|endoftext|> y", "<|ENDOFTEXT|>", "<|endoftext"])
+def test_special_tokens_in_a_text_have_one_id(text):
+    path = vocabulary(None, "byte_bpe_50k.json")
+    assert packing.byte_encoder(path)(text) == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_archive_records_refer_to_their_response(spark, tmp_path):
     page = "<html><head><title>T</title></head><body><p>A &amp; B<br>C<script>x<y</script></p><!-- no --></body>"
     responses = [("<urn:r:1>", "http://a.example/", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: s\r\n", page), (None, None, None, None, None)]
