@@ -18,6 +18,8 @@ from salesmart.llm.tables import keep, read_documents, read_table, small
 WINDOW = 10
 #: How many words from the anchor the other words of a proximity match may stand.
 REACH = 2 * WINDOW
+#: Share of a text that items shorter than a window must make up before the text is dropped for them.
+SHARE = 0.5
 #: Everything of ASCII that is neither a digit nor a lower-case letter separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -163,10 +165,18 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW)
     )
 
 
-def without_benchmark(documents: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``documents`` without the rows whose text holds any window of ``items``; all columns stay."""
-    hit = phrase_matches(documents.select("text"), items, window).select(F.struct("tid").alias("_hit")).distinct()
-    return documents.join(hit, _digest(documents["text"]) == F.col("_hit.tid"), "left_anti")
+def without_benchmark(documents: DataFrame, items: DataFrame, window: int = WINDOW, share: float = SHARE) -> DataFrame:
+    """``documents`` without the rows whose text holds a full window of ``items``; all columns stay.
+
+    Items shorter than a window may be common words, so a row is only dropped for them if
+    matches make up at least ``share`` of its words.
+    """
+    hit = phrase_matches(documents.select("text"), items, window).groupBy("tid").agg(
+        F.max(F.col("last") - F.col("first") + 1 >= window).alias("full"), _covered(F.array_sort(F.collect_set(F.struct("first", "last")))).alias("n_hit")
+    ).select(F.struct("tid", "full", "n_hit").alias("_hit"))
+    text = documents["text"]
+    mostly = F.col("_hit.full") | (F.col("_hit.n_hit") >= share * F.size(words(text)))
+    return documents.join(hit, (_digest(text) == F.col("_hit.tid")) & mostly, "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

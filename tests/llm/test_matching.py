@@ -91,7 +91,7 @@ def test_contamination_equals_brute_force(spark):
     got = decontaminate.contamination(spark.createDataFrame(rows, SCHEMA), table).collect()
     assert sorted((r.doc_id or 0, r.n_hit, tuple(r["items"])) for r in got) == sorted((d or 0, *map(lambda x: tuple(x) if isinstance(x, list) else x, brute_hits(t, items))) for d, t, *_ in rows)
     clean = decontaminate.without_benchmark(spark.createDataFrame(rows, SCHEMA), table)
-    assert clean.columns == ["doc_id", "text", "tid", "start"] and not {20, 21, 22, 23} & {r.doc_id for r in clean.collect()}
+    assert clean.columns == ["doc_id", "text", "tid", "start"] and {20, 21, 22, 23} & {r.doc_id for r in clean.collect()} == {23}  # one common word is no leak
     assert decontaminate.contamination(spark.createDataFrame([], SCHEMA), table).count() == 0
     near = decontaminate.proximity_matches(spark.createDataFrame([(1, "words so three only")], "doc_id long, text string"), table)
     assert [r.item_id for r in near.collect()] == [2]
