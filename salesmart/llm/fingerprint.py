@@ -84,17 +84,31 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
 
     The edited text has its last third replaced by the start of the next document in
     descending id order. Gives the fingerprints of both, and how alike the fingerprint stays.
+
+    Every row gives one row. Where rows share an id, each is edited on its own, and the one whose
+    text has the least hash is the next document for others. Rows without an id have no next
+    document: their edited text just ends early, and ``near_next`` is NULL. NULL text is read as
+    empty.
     """
+    documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     order = keep(successors(documents.select("doc_id")), "order")
-    lengths = documents.select("doc_id", F.char_length("text").alias("n_chars"))
-    wanted = order.join(lengths, "doc_id").select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("taker"), F.floor(F.col("n_chars") / 3).cast("int").alias("n"))
+    named = documents.where("doc_id is not null")
+    rows = named.select("doc_id", F.floor(F.char_length("text") / 3).cast("int").alias("n"), F.xxhash64("text").alias("which"))
+    ids = keep(rows.groupBy("doc_id").agg(F.max("n").alias("n"), F.min("which").alias("which"), F.count("*").alias("rows")), "ids")
+    wanted = order.join(ids.select("doc_id", "n"), "doc_id").select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("taker"), "n")
+    wanted = wanted.join(ids.select("doc_id", "which"), "doc_id")
     # The next document hands over what the edit needs and its own fingerprint in one shuffle.
-    given = documents.join(wanted, "doc_id").select(
+    # An equality of hashes would be a join key, and the texts would be shuffled once more.
+    given = named.join(wanted, "doc_id").where(F.xxhash64("text").bitwiseXOR(F.col("which")) == 0).select(
         F.col("taker").alias("doc_id"), F.substring("text", F.lit(1), F.col("n")).alias("tail"), hashes(marks(F.col("text"))).alias("next")
     )
-    kept = F.char_length("text") - F.floor(F.char_length("text") / 3)
-    texts = documents.join(given, "doc_id").select(
-        "doc_id", "text", F.concat(F.substring("text", F.lit(1), kept.cast("int")), "tail").alias("edited"), "next"
+    if not ids.where("rows > 1").isEmpty():  # copies of a row have the same hash
+        given = given.dropDuplicates(["doc_id"])
+    cut = F.floor(F.char_length("text") / 3).cast("int")
+    tail = F.coalesce(F.substring("tail", F.lit(1), cut), F.lit(""))
+    unnamed = documents.where("doc_id is null")
+    texts = named.join(given, "doc_id").unionByName(unnamed, allowMissingColumns=True).select(
+        "doc_id", "text", F.concat(F.substring("text", F.lit(1), F.char_length("text") - cut), tail).alias("edited"), "next"
     )
     marked = texts.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), marks(F.col("text")).alias("own"), marks(F.col("edited")).alias("other"), "next")
     hashed = marked.select("*", hashes(F.col("own")).alias("own_hashes"))

@@ -132,3 +132,19 @@ def test_edit_takes_the_start_of_the_next_lower_id(spark):
     want = {10: "abcdef12", 7: "12", 3: ""}
     assert {d: r.edited_sha256 for d, r in got.items()} == {d: hashlib.sha256(t.encode()).hexdigest() for d, t in want.items()}
     assert got[7].near_edited == 1 and got[10].near_next == 0
+
+
+def test_every_row_is_fingerprinted_once(spark):
+    rows = [*odd_rows(), (4, "another text of the same id", "x", 1)]
+    got = fingerprint.edited_fingerprints(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.n_chars) for r in got) == sorted((d or 0, len(t or "")) for d, t, *_ in rows)
+    alone = next(r for r in got if r.doc_id is None)
+    kept = len(prose(5, 40)) - len(prose(5, 40)) // 3
+    assert alone.near_next is None and alone.edited_sha256 == hashlib.sha256(prose(5, 40)[:kept].encode()).hexdigest()
+    lower = min(r.edited_sha256 for r in got if r.doc_id == 6)
+    assert lower == hashlib.sha256((prose(6, 30_000)[: -(len(prose(6, 30_000)) // 3)] + given_text(spark, rows, 4)).encode()).hexdigest()
+
+
+def given_text(spark, rows: list[tuple], doc_id: int) -> str:
+    """The text that stands for an id: the one with the least hash."""
+    return spark.createDataFrame(rows, SCHEMA).where(F.col("doc_id") == doc_id).orderBy(F.xxhash64("text")).first().text
