@@ -32,8 +32,9 @@ TOP = 2000
 SLICE = 16_000_000
 #: Bits of the map of frequent phrases; more of them make useless extensions rarer.
 BITS = 2**27
-#: Parts that the stripes of prefixes of 0, 1, 2, ... words are cut into, by next word.
-PARTS = (1024, 64, 8)
+#: Parts that the stripe of the empty prefix is cut into, by next word, and those of heavy prefixes:
+#: ones that stand at more than one in ``HEAVY`` words, of which there are at most ``HEAVY``.
+WHOLE_PARTS, HEAVY_PARTS, HEAVY = 1024, 64, 1000
 #: Entries of one prefix that are held before they are added up.
 HELD = 2_000_000
 
@@ -44,7 +45,8 @@ KIND[[*b".,;:!?", *range(0x0A, 0x0E)]] = 2
 SMALL = np.arange(256, dtype=np.uint8)
 SMALL[ord("A") : ord("Z") + 1] += 32
 
-STRIPES = "lang string, prefix string, part int, next array<string>, counts array<long>"
+#: ``next`` holds words with a space between them.
+STRIPES = "lang string, prefix string, part int, next string, counts array<long>"
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
@@ -78,27 +80,29 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.n
     return words.dictionary.cast(pa.string()), words.indices.to_numpy().astype(np.int64), piece, text
 
 
-def _stripes(langs: pa.Array, texts: pa.Array, size: int, frequent: np.ndarray | None) -> pa.RecordBatch | None:
-    """Stripes of all prefixes of ``size`` words in ``texts``."""
+def _stripes(langs: pa.Array, texts: pa.Array, size: int, known: tuple[np.ndarray, np.ndarray] | None) -> pa.RecordBatch | None:
+    """Stripes of all prefixes of ``size`` words in ``texts``; ``known`` is what ``frequent_bits`` gives."""
     words, word, piece, text = split_words(texts)
     langs = langs.dictionary_encode()
     lang = langs.indices.to_numpy().astype(np.int64)[text]
     at = np.arange(max(0, len(word) - size))
     at = at[piece[at] == piece[at + size]]
     hashes = _hashes(words)
-    if frequent is not None and len(at):
+    parts = (hashes % np.uint64(HEAVY_PARTS if size else WHOLE_PARTS)).astype(np.int64)[word[size:]]
+    if known is not None and len(at):
         kinds = _hashes(langs.dictionary)
         # Places whose next ``size`` words are frequent, and which are followed by such a place.
         inner = np.arange(len(word) - size + 1)
-        place = _join_hashes([kinds[lang[inner]], *(hashes[word[inner + i]] for i in range(size))]) % np.uint64(BITS)
-        known = (frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-        at = at[known[at] & known[at + 1]]
+        phrase = _join_hashes([kinds[lang[inner]], *(hashes[word[inner + i]] for i in range(size))])
+        place = phrase % np.uint64(BITS)
+        frequent = (known[0][place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        at = at[frequent[at] & frequent[at + 1]]
+        parts *= np.isin(phrase[: len(parts)], known[1])
     if not len(at):
         return None
-    parts = PARTS[size] if size < len(PARTS) else 1
     following = word[at + size]
     code, width = lang[at], len(langs.dictionary)
-    for step, count in [*((word[at + i], len(words)) for i in range(size)), ((hashes % np.uint64(parts)).astype(np.int64)[following], parts), (following, len(words))]:
+    for step, count in [*((word[at + i], len(words)) for i in range(size)), (parts[at], WHOLE_PARTS), (following, len(words))]:
         if width * count >= 2**62:
             code = np.unique(code, return_inverse=True)[1]
             width = len(code)
@@ -112,8 +116,8 @@ def _stripes(langs: pa.Array, texts: pa.Array, size: int, frequent: np.ndarray |
     return pa.RecordBatch.from_arrays([
         langs.dictionary.take(pa.array(lang[first])).cast(pa.string()),
         pc.binary_join_element_wise(*prefix, " ") if prefix else pa.array([""] * len(first)),
-        pa.array(stripe[heads] % parts, pa.int32()),
-        pa.ListArray.from_arrays(offsets, words.take(pa.array(following[sample]))),
+        pa.array(parts[first], pa.int32()),
+        pc.binary_join(pa.ListArray.from_arrays(offsets, words.take(pa.array(following[sample]))), " "),
         pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64())),
     ], ["lang", "prefix", "part", "next", "counts"])
 
@@ -125,7 +129,7 @@ def _merge(rows: pa.Table, least: int) -> pa.Table:
     change[0] = True
     for key in keys:
         change[1:] |= pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False)
-    lists, values = rows["next"].combine_chunks(), rows["counts"].combine_chunks().flatten().to_numpy()
+    lists, values = pc.split_pattern(rows["next"].combine_chunks(), " "), rows["counts"].combine_chunks().flatten().to_numpy()
     stripe = np.repeat(change.cumsum() - 1, pc.list_value_length(lists).to_numpy())
     following = lists.flatten().dictionary_encode()
     code = stripe * len(following.dictionary) + following.indices.to_numpy()
@@ -139,17 +143,17 @@ def _merge(rows: pa.Table, least: int) -> pa.Table:
     chosen = pa.array(np.flatnonzero(change))
     return pa.table({
         **{name: key.take(chosen) for name, key in zip(("lang", "prefix", "part"), keys)},
-        "next": pa.ListArray.from_arrays(offsets, following.dictionary.take(pa.array(code % len(following.dictionary)))),
+        "next": pc.binary_join(pa.ListArray.from_arrays(offsets, following.dictionary.take(pa.array(code % len(following.dictionary)))), " "),
         "counts": pa.ListArray.from_arrays(offsets, pa.array(counts)), "total": pa.array(totals),
     })
 
 
-def merged_stripes(documents: DataFrame, size: int, least: int, frequent: np.ndarray | None) -> DataFrame:
+def merged_stripes(documents: DataFrame, size: int, least: int, known: tuple[np.ndarray, np.ndarray] | None) -> DataFrame:
     """Stripes of all prefixes of ``size`` words over the whole corpus, cut into parts by next word.
 
     ``next`` and ``counts`` hold the entries of at least ``least``, ``total`` the sum of all.
     """
-    bits = documents.sparkSession.sparkContext.broadcast(frequent)
+    known = documents.sparkSession.sparkContext.broadcast(known)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,7 +161,7 @@ def merged_stripes(documents: DataFrame, size: int, least: int, frequent: np.nda
             cuts = np.flatnonzero(np.diff(np.concatenate([[-1], sizes.cumsum() // SLICE])))
             for start, stop in zip(cuts, [*cuts[1:], len(batch)]):
                 part = batch.slice(start, stop - start)
-                found = _stripes(part["lang"], part["text"], size, bits.value)
+                found = _stripes(part["lang"], part["text"], size, known.value)
                 if found is not None:
                     yield from (found.slice(i, 10_000) for i in range(0, len(found), 10_000))
 
@@ -171,7 +175,7 @@ def merged_stripes(documents: DataFrame, size: int, least: int, frequent: np.nda
             if cut:
                 yield from _merge(rows.slice(0, cut), least).to_batches()
             held = rows.slice(cut)
-            if pc.sum(pc.list_value_length(held["next"])).as_py() > HELD:
+            if pc.sum(pc.list_value_length(held["counts"])).as_py() > HELD:
                 held = _merge(held, 0)
         if held is not None:
             yield from _merge(held, least).to_batches()
@@ -180,24 +184,27 @@ def merged_stripes(documents: DataFrame, size: int, least: int, frequent: np.nda
     return documents.mapInArrow(build, STRIPES).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(merge, f"{STRIPES}, total long")
 
 
-def frequent_bits(phrases: DataFrame) -> np.ndarray:
-    """A bitmap of ``BITS`` bits with one set for each of ``phrases`` (``lang``, ``phrase``)."""
+def frequent_bits(phrases: DataFrame, heavy: int) -> tuple[np.ndarray, np.ndarray]:
+    """A bitmap of ``BITS`` bits with one set for each of ``phrases`` (``lang``, ``phrase``, ``count``), and the hashes of those that occur more than ``heavy`` times."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 split = pc.split_pattern(batch["phrase"], " ")
                 words = _hashes(split.flatten()).reshape(len(batch), -1)
-                place = _join_hashes([_hashes(batch["lang"]), *words.T]) % np.uint64(BITS)
-                yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int64) + 1)], ["place"])
+                phrase = _join_hashes([_hashes(batch["lang"]), *words.T])
+                place = (phrase % np.uint64(BITS)).astype(np.int64) + 1
+                yield pa.RecordBatch.from_arrays([pa.array(phrase.view(np.int64)), pa.array(place), batch["count"]], ["phrase", "place", "count"])
 
-    blocks = phrases.select("lang", "phrase").mapInArrow(places, "place long").groupBy(F.bitmap_bucket_number("place").alias("block")).agg(
+    placed = phrases.select("lang", "phrase", "count").mapInArrow(places, "phrase long, place long, count long")
+    blocks = placed.groupBy(F.bitmap_bucket_number("place").alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
     )
     bits = np.zeros(BITS // 8, np.uint8)
     for block, part in blocks.collect():  # at most BITS / 32768 rows of 4 KB
         bits[(block - 1) * 4096 : block * 4096] = np.frombuffer(part, np.uint8)
-    return bits
+    often = [row.phrase for row in placed.where(F.col("count") > heavy).select("phrase").collect()]
+    return bits, np.array(often, np.int64).view(np.uint64)
 
 
 def frequent_phrases(documents: DataFrame, words: int = WORDS, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
@@ -206,19 +213,21 @@ def frequent_phrases(documents: DataFrame, words: int = WORDS, least: int = LEAS
     Gives ``lang``, ``size``, ``prefix``, ``phrase``, ``count``; and ``lang``, ``n``.
     """
     documents = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    levels, bits, sizes = [], None, None
+    levels, known, sizes, heavy = [], None, None, 0
     for size in range(words):
-        stripes = keep(merged_stripes(documents, size, least, bits), f"stripes-{size}")
+        stripes = keep(merged_stripes(documents, size, least, known), f"stripes-{size}")
         if not size:
             sizes = stripes.groupBy("lang").agg(F.sum("total").alias("n"))
-        level = stripes.select("lang", "prefix", F.explode(F.arrays_zip("next", "counts")).alias("entry")).select(
+            heavy = max(least, (sizes.agg(F.sum("n")).first()[0] or 0) // HEAVY)
+        entries = F.arrays_zip(F.split("next", " ", -1).alias("next"), "counts")
+        level = stripes.where(F.size("counts") > 0).select("lang", "prefix", F.explode(entries).alias("entry")).select(
             "lang", F.lit(size + 1).alias("size"), "prefix", F.concat("prefix", F.lit(" " if size else ""), "entry.next").alias("phrase"),
             F.col("entry.counts").alias("count"),
         )
         levels.append(level)
         if size + 1 < words:
-            bits = frequent_bits(level)
-            if not bits.any():
+            known = frequent_bits(level, heavy)
+            if not known[0].any():
                 break
     phrases = levels[0]
     for level in levels[1:]:
