@@ -35,7 +35,9 @@ BITS = 2**27
 #: Parts that the stripe of the empty prefix is cut into, by next word, and those of heavy prefixes:
 #: ones that stand at more than one in ``HEAVY`` words, of which there are at most ``HEAVY``.
 WHOLE_PARTS, HEAVY_PARTS, HEAVY = 1024, 64, 1000
-#: Entries of one prefix that are held before they are added up.
+#: Stripes travel in bundles, one for each bucket of prefixes.
+BUCKETS = 4096
+#: Entries of a bucket that are held before they are added up.
 HELD = 2_000_000
 
 #: What a byte is: 0 part of a word, 1 between words, 2 between pieces.
@@ -46,7 +48,7 @@ SMALL = np.arange(256, dtype=np.uint8)
 SMALL[ord("A") : ord("Z") + 1] += 32
 
 #: ``next`` holds words with a space between them.
-STRIPES = "lang string, prefix string, part int, next string, counts array<long>"
+STRIPE = pa.struct({"lang": pa.string(), "prefix": pa.string(), "next": pa.string(), "counts": pa.list_(pa.int64())})
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
@@ -81,19 +83,18 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.n
 
 
 def _stripes(langs: pa.Array, texts: pa.Array, size: int, known: tuple[np.ndarray, np.ndarray] | None) -> pa.RecordBatch | None:
-    """Stripes of all prefixes of ``size`` words in ``texts``; ``known`` is what ``frequent_bits`` gives."""
+    """Stripes of all prefixes of ``size`` words in ``texts``, by bucket; ``known`` is what ``frequent_bits`` gives."""
     words, word, piece, text = split_words(texts)
     langs = langs.dictionary_encode()
     lang = langs.indices.to_numpy().astype(np.int64)[text]
     at = np.arange(max(0, len(word) - size))
     at = at[piece[at] == piece[at + size]]
     hashes = _hashes(words)
+    kinds, inner = _hashes(langs.dictionary), np.arange(len(word) - size + 1) if len(word) > size else at
+    phrase = _join_hashes([kinds[lang[inner[: len(word)]]], *(hashes[word[inner + i]] for i in range(size))])
     parts = (hashes % np.uint64(HEAVY_PARTS if size else WHOLE_PARTS)).astype(np.int64)[word[size:]]
     if known is not None and len(at):
-        kinds = _hashes(langs.dictionary)
         # Places whose next ``size`` words are frequent, and which are followed by such a place.
-        inner = np.arange(len(word) - size + 1)
-        phrase = _join_hashes([kinds[lang[inner]], *(hashes[word[inner + i]] for i in range(size))])
         place = phrase % np.uint64(BITS)
         frequent = (known[0][place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
         at = at[frequent[at] & frequent[at + 1]]
@@ -110,46 +111,49 @@ def _stripes(langs: pa.Array, texts: pa.Array, size: int, known: tuple[np.ndarra
     code, sample, counts = np.unique(code, return_index=True, return_counts=True)
     stripe = code // len(words)
     heads = np.flatnonzero(np.append(True, stripe[1:] != stripe[:-1]))
-    offsets = pa.array(np.append(heads, len(code)), pa.int32())
     first = at[sample[heads]]
     prefix = [words.take(pa.array(word[first + i])) for i in range(size)]
-    return pa.RecordBatch.from_arrays([
-        langs.dictionary.take(pa.array(lang[first])).cast(pa.string()),
-        pc.binary_join_element_wise(*prefix, " ") if prefix else pa.array([""] * len(first)),
-        pa.array(parts[first], pa.int32()),
-        pc.binary_join(pa.ListArray.from_arrays(offsets, words.take(pa.array(following[sample]))), " "),
-        pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64())),
-    ], ["lang", "prefix", "part", "next", "counts"])
-
-
-def _merge(rows: pa.Table, least: int) -> pa.Table:
-    """Add up stripes of one prefix and part, which lie side by side; entries under ``least`` go."""
-    keys = [rows[name].combine_chunks() for name in ("lang", "prefix", "part")]
-    change = np.zeros(len(rows), bool)
-    change[0] = True
-    for key in keys:
-        change[1:] |= pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False)
-    lists, values = pc.split_pattern(rows["next"].combine_chunks(), " "), rows["counts"].combine_chunks().flatten().to_numpy()
-    stripe = np.repeat(change.cumsum() - 1, pc.list_value_length(lists).to_numpy())
-    following = lists.flatten().dictionary_encode()
-    code = stripe * len(following.dictionary) + following.indices.to_numpy()
+    stripes = _as_stripes(
+        langs.dictionary.take(pa.array(lang[first])).cast(pa.string()), pc.binary_join_element_wise(*prefix, " ") if prefix else pa.array([""] * len(first)),
+        np.append(heads, len(code)), words.take(pa.array(following[sample])), counts,
+    )
+    bucket = ((phrase[first] + parts[first].astype(np.uint64)) % np.uint64(BUCKETS)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    bundles = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0))
+    bundled = pa.ListArray.from_arrays(pa.array(np.append(bundles, len(order)), pa.int32()), stripes.take(pa.array(order)))
+    return pa.RecordBatch.from_arrays([pa.array(bucket[order][bundles]), bundled], ["bucket", "stripes"])
+
+
+def _as_stripes(lang: pa.Array, prefix: pa.Array, offsets: np.ndarray, following: pa.Array, counts: np.ndarray) -> pa.StructArray:
+    """Stripes whose entries lie in ``following`` and ``counts`` from one offset to the next."""
+    offsets = pa.array(offsets, pa.int32())
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, following), " ")
+    return pa.StructArray.from_arrays([lang, prefix, joined, pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64()))], fields=list(STRIPE))
+
+
+def _merge(stripes: pa.StructArray, least: int) -> tuple[pa.StructArray, np.ndarray]:
+    """Add up the stripes of each prefix, entry by entry, and their totals. Entries under ``least`` go."""
+    lang, prefix, following, counts = stripes.flatten()
+    langs, prefixes = lang.dictionary_encode(), prefix.dictionary_encode()
+    own, first, stripe = np.unique(
+        langs.indices.to_numpy().astype(np.int64) * len(prefixes.dictionary) + prefixes.indices.to_numpy(), return_index=True, return_inverse=True
+    )
+    values = counts.flatten().to_numpy()
+    stripe = np.repeat(stripe, pc.list_value_length(counts).to_numpy())
+    words = pc.split_pattern(following, " ").flatten().dictionary_encode()
+    code = stripe * len(words.dictionary) + words.indices.to_numpy()
     order = np.argsort(code, kind="stable")
     heads = np.flatnonzero(np.append(True, np.diff(code[order]) != 0))
-    counts = np.add.reduceat(values[order], heads)
-    totals = np.bincount(stripe, values, change.sum()).astype(np.int64)
-    code = code[order][heads][counts >= least]
-    counts = counts[counts >= least]
-    offsets = pa.array(np.searchsorted(code, np.arange(len(totals) + 1) * len(following.dictionary)), pa.int32())
-    chosen = pa.array(np.flatnonzero(change))
-    return pa.table({
-        **{name: key.take(chosen) for name, key in zip(("lang", "prefix", "part"), keys)},
-        "next": pc.binary_join(pa.ListArray.from_arrays(offsets, following.dictionary.take(pa.array(code % len(following.dictionary)))), " "),
-        "counts": pa.ListArray.from_arrays(offsets, pa.array(counts)), "total": pa.array(totals),
-    })
+    sums, code = np.add.reduceat(values[order], heads), code[order][heads]
+    totals = np.add.reduceat(sums, np.searchsorted(code, np.arange(len(own)) * len(words.dictionary)))
+    sums, code = sums[sums >= least], code[sums >= least]
+    offsets = np.searchsorted(code, np.arange(len(own) + 1) * len(words.dictionary))
+    chosen = pa.array(first)
+    return _as_stripes(lang.take(chosen), prefix.take(chosen), offsets, words.dictionary.take(pa.array(code % len(words.dictionary))), sums), totals
 
 
 def merged_stripes(documents: DataFrame, size: int, least: int, known: tuple[np.ndarray, np.ndarray] | None) -> DataFrame:
-    """Stripes of all prefixes of ``size`` words over the whole corpus, cut into parts by next word.
+    """Stripes of all prefixes of ``size`` words over the whole corpus; heavy ones are in several parts.
 
     ``next`` and ``counts`` hold the entries of at least ``least``, ``total`` the sum of all.
     """
@@ -163,25 +167,31 @@ def merged_stripes(documents: DataFrame, size: int, least: int, known: tuple[np.
                 part = batch.slice(start, stop - start)
                 found = _stripes(part["lang"], part["text"], size, known.value)
                 if found is not None:
-                    yield from (found.slice(i, 10_000) for i in range(0, len(found), 10_000))
+                    yield found
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, entries, bucket = [], 0, None
+
+        def finish() -> pa.RecordBatch:
+            stripes, totals = _merge(pa.concat_arrays(held), least)
+            return pa.RecordBatch.from_arrays([*stripes.flatten(), pa.array(totals)], [*(field.name for field in STRIPE), "total"])
+
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = rows if held is None else pa.concat_tables([held.select(rows.column_names).cast(rows.schema), rows])
-            last = [pc.equal(rows[name], rows[name][-1]).to_numpy() for name in ("lang", "prefix", "part")]
-            cut = len(rows) - int((last[0] & last[1] & last[2]).sum())
-            if cut:
-                yield from _merge(rows.slice(0, cut), least).to_batches()
-            held = rows.slice(cut)
-            if pc.sum(pc.list_value_length(held["counts"])).as_py() > HELD:
-                held = _merge(held, 0)
-        if held is not None:
-            yield from _merge(held, least).to_batches()
-
-    keys = ["lang", "prefix", "part"]
-    return documents.mapInArrow(build, STRIPES).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(merge, f"{STRIPES}, total long")
+            for number, stripes in zip(batch["bucket"].to_pylist(), batch["stripes"]):
+                if number != bucket and held:
+                    yield finish()
+                    held, entries = [], 0
+                bucket = number
+                held.append(stripes.values.cast(STRIPE))
+                entries += len(held[-1].field("counts").flatten())
+                if entries > HELD:
+                    held, entries = [_merge(pa.concat_arrays(held), 0)[0]], 0
+        if held:
+            yield finish()
+
+    stripe = "lang string, prefix string, next string, counts array<long>"
+    bundles = documents.mapInArrow(build, f"bucket int, stripes array<struct<{stripe.replace(' ', ': ').replace(',: ', ', ')}>>")
+    return bundles.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, f"{stripe}, total long")
 
 
 def frequent_bits(phrases: DataFrame, heavy: int) -> tuple[np.ndarray, np.ndarray]:
