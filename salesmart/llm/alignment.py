@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,31 +29,58 @@ from salesmart.llm.tables import keep, read_documents, vocabulary
 
 #: Characters of text that are aligned at once; a longer text is aligned alone.
 SLICE = 4_000_000
+#: Words whose ids are remembered.
+REMEMBERED = 500_000
 #: Linked id pairs whose counts are looked up at once.
 BLOCK = 4_000_000
 
 
 class Side:
-    """One tokenizer: ids of texts, and the bytes of every id."""
+    """One tokenizer: the bytes and the decimal digits (padded with zero bytes) of every id, and the ids of words seen."""
 
     def __init__(self, pieces: list[bytes]) -> None:
         self.pieces = pieces
         self.lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        self.digits = np.arange(len(pieces)).astype("S10").view(np.uint8).reshape(-1, 10)
+        self.known: dict[str, bytes] = {}
+        self.changed: set[str] = set()
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """Ids of ``words``, which all begin with a space."""
+        raise NotImplementedError
 
     def joined(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids.tolist()))
 
+    def learn(self, words: set[str]) -> None:
+        if len(self.known) > REMEMBERED:
+            self.known, self.changed = {}, set()
+        new = [*words.difference(self.known)]
+        encoded = self.encode_words(new)
+        ids = np.fromiter(chain.from_iterable(encoded), "<u4")
+        data, ends = ids.tobytes(), [0, *accumulate(4 * len(one) for one in encoded)]
+        self.known.update((word, data[a:b]) for word, a, b in zip(new, ends, ends[1:], strict=True))
+        if self.joined(ids) != "".join(new).encode():
+            self.changed.update(word for word, one in zip(new, encoded) if b"".join(map(self.pieces.__getitem__, one)) != word.encode())
+
+    def encode(self, words: list[str]) -> np.ndarray | None:
+        """Ids of a text cut into known ``words``, None if they do not give it back."""
+        ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4").astype(np.int64)
+        return ids if self.changed.isdisjoint(words) or self.joined(ids) == "".join(words).encode() else None
+
 
 class ByteSide(Side):
     """A byte-level vocabulary; texts are read with a space before them."""
 
     def __init__(self, path: str) -> None:
         self.encoding = byte_tokenizer(path)
-        known = dict.fromkeys(self.encoding._mergeable_ranks.values())
-        super().__init__([self.encoding.decode_single_token_bytes(i) if i in known else b"" for i in range(max(known) + 1)])
+        pieces = [b""] * self.encoding.n_vocab
+        for piece in self.encoding.token_byte_values():
+            pieces[self.encoding.encode_single_token(piece)] = piece
+        super().__init__(pieces)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [self.encoding.encode_to_numpy(f" {text}", disallowed_special=()).astype(np.int64) for text in texts]
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        return [*map(self.encoding.encode_ordinary, words)]
 
 
 class PieceSide(Side):
@@ -61,23 +89,34 @@ class PieceSide(Side):
     def __init__(self, path: str) -> None:
         self.processor = SentencePieceProcessor(model_file=path)
         pieces = self.processor.id_to_piece(list(range(self.processor.get_piece_size())))
+        #: Whether no piece goes on over the start of a run of spaces.
+        self.apart = not any("▁" in piece.lstrip("▁") for piece in pieces)
         byte = re.compile(r"<0x([0-9A-F]{2})>")
         super().__init__([bytes([int(m[1], 16)]) if (m := byte.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces])
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids, np.int64) for ids in self.processor.encode(texts, num_threads=1)]
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        # The processor adds the first space, but not before nothing.
+        space = [self.processor.piece_to_id("▁")]
+        return [ids or space for ids in self.processor.encode([word[1:] for word in words], num_threads=1)]
 
 
 @cache
-def sides(first: str, second: str) -> tuple[Side, Side]:
+def sides(first: str, second: str) -> tuple[ByteSide, PieceSide]:
     return ByteSide(first), PieceSide(second)
 
 
-def _numbers(ids: np.ndarray, last: np.ndarray, sign: bytes) -> np.ndarray:
+def split_text(text: str, apart: bool = True) -> list[str]:
+    """``text`` with a space before it, cut at spaces after something else than white space.
+
+    No token of either side goes over such a cut, so words can be encoded apart, and only once.
+    """
+    return re.findall(r" \s*(?:\S++[^\S ]\s*)*\S*", f" {text}") if apart else [f" {text}"]
+
+
+def _numbers(side: Side, ids: np.ndarray, last: np.ndarray, sign: bytes) -> np.ndarray:
     """Each id in decimal with a comma, or with ``sign`` where a group ends, as bytes padded with zeros."""
-    text = ids.astype("S10").view(np.uint8).reshape(len(ids), 10)
-    out = np.zeros((len(ids), 11), np.uint8)
-    out[:, :10] = text
+    out = np.empty((len(ids), 11), np.uint8)
+    out[:, :10] = side.digits[ids]
     out[:, 10] = np.where(last, ord(sign), ord(","))
     return out
 
@@ -101,8 +140,8 @@ def align(a: np.ndarray, b: np.ndarray, first: Side, second: Side) -> tuple[np.n
     before_a = np.append(0, np.flatnonzero(last_b) + 1)[group_a]
     before_b = (np.flatnonzero(last_a) + 1)[group_b]
     text = np.zeros((len(a) + len(b), 11), np.uint8)
-    text[np.arange(len(a)) + before_a] = _numbers(a, last_a, b"|")
-    text[np.arange(len(b)) + before_b] = _numbers(b, last_b, b";")
+    text[np.arange(len(a)) + before_a] = _numbers(first, a, last_a, b"|")
+    text[np.arange(len(b)) + before_b] = _numbers(second, b, last_b, b";")
     return link_a, link_b, int((kinds == 3).sum()), text[text != 0][:-1].tobytes()
 
 
@@ -120,10 +159,13 @@ def aligned_texts(texts: DataFrame, first: str, second: str) -> DataFrame:
             cuts = np.flatnonzero(np.diff(np.concatenate([[-1], sizes.cumsum() // SLICE])))
             for start, stop in zip(cuts, [*cuts[1:], len(batch)]):
                 part = batch.slice(start, stop - start)
-                rows, given = [], part["text"].to_pylist()
-                for key, text, copies, a, b in zip(part["key"].to_pylist(), given, part["copies"].to_pylist(), left.encode(given), right.encode(given), strict=True):
-                    whole = f" {text}".encode()
-                    if left.joined(a) != whole or right.joined(b) != whole:
+                rows, given = [], [split_text(text, right.apart) for text in part["text"].to_pylist()]
+                distinct = {word for words in given for word in words}
+                left.learn(distinct)
+                right.learn(distinct)
+                for key, words, copies in zip(part["key"].to_pylist(), given, part["copies"].to_pylist(), strict=True):
+                    a, b = left.encode(words), right.encode(words)
+                    if a is None or b is None:
                         continue
                     link_a, link_b, groups, shown = align(a, b, left, right)
                     links = np.stack([a[link_a], b[link_b]], 1).astype("<u4").tobytes()

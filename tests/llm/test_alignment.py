@@ -59,7 +59,7 @@ def brute_force(texts: list[str | None]) -> list[tuple]:
 def test_alignment_equals_comparing_every_two_tokens(spark, block):
     texts = [
         prose(1, 60), prose(1, 60), "Straße, naïve café — 東京 😀!", " two  spaces and\ttabs\n\n", "▁ a piece's own space", "<|endoftext|> and </s> are plain",
-        "1234567 don't we'll", "", None, "a", "\u0000\u0001", "ﬁ é", prose(2, 40), prose(1, 60),
+        "1234567 don't we'll", "", None, "a", " ", "x \n  y\n z\t\t w \u00a0 v\u00a0 \x1c u ", "\u0000\u0001", "ﬁ é", prose(2, 40), prose(1, 60),
     ]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = alignment.align_documents(documents, vocabulary(None, "byte_bpe_50k.json"), vocabulary(None, "piece_bpe_32k.model"), block).orderBy("doc_id").collect()
