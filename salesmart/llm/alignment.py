@@ -59,7 +59,7 @@ class Side:
         encoded = self.encode_words(new)
         ids = np.fromiter(chain.from_iterable(encoded), "<u4")
         data, ends = ids.tobytes(), [0, *accumulate(4 * len(one) for one in encoded)]
-        self.known.update((word, data[a:b]) for word, a, b in zip(new, ends, ends[1:], strict=True))
+        self.known.update((word, data[a:b]) for word, a, b in zip(new, ends, ends[1:]))
         if self.joined(ids) != "".join(new).encode():
             self.changed.update(word for word, one in zip(new, encoded) if b"".join(map(self.pieces.__getitem__, one)) != word.encode())
 
