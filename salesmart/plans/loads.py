@@ -24,6 +24,7 @@ from salesmart.schemas import (
     CUSTOMER_COLUMNS,
     DIM_CUSTOMER,
     FACT_SALES,
+    FEED_COLUMNS,
     MONEY,
     PRODUCT_COLUMNS,
     SALES_COLUMNS,
@@ -36,7 +37,7 @@ from salesmart.schemas import (
     required_columns,
 )
 from salesmart.session import list_dir, read_text, write_text
-from salesmart.sources.dropzone import append_bronze, append_log, ingestion_log, read_bronze, read_csv_drop, read_log, stamp_lineage
+from salesmart.sources.dropzone import MALFORMED, append_log, ingestion_log, land_csv, read_bronze, read_log, read_quarantine
 from salesmart.sources.feeds import Feeds
 from salesmart.sources.sinks import commit_version, create_star_tables, read_fact, read_versioned, replace_table, write_fact_clustered
 
@@ -50,16 +51,17 @@ def bronze_ingest(spark: SparkSession, drop_zone: str, bronze_root: str, run_dat
                   now: dt.datetime | None = None, origin: bool = False) -> DataFrame:
     """Land each entity's drop-zone CSVs in the raw history and append the run log.
 
-    Each entity is read once with its declared text schema, stamped with lineage and
-    written into ``_run_date`` partitions (a rerun replaces its days). The log counts the
-    rows of the written partitions, read back through a one-column scan, so the CSVs are
-    parsed once. Returns the whole run log.
+    Each entity is read with its declared text schema, stamped with lineage and written into
+    ``_run_date`` partitions (a rerun replaces its days). Malformed records are set aside under
+    ``_malformed``. The log counts the records of both, read back from the written partitions.
+    Returns the whole run log.
     """
     batches = {}
     for entity in ENTITIES:
-        raw = read_csv_drop(spark, drop_zone, entity, run_dates, origin)
-        append_bronze(stamp_lineage(raw, entity, now), f"{bronze_root}/{entity}")
-        landed = read_bronze(spark, f"{bronze_root}/{entity}", entity)
+        history, quarantine = f"{bronze_root}/{entity}", f"{bronze_root}/_malformed/{entity}"
+        land_csv(spark, drop_zone, entity, history, quarantine, run_dates, now, origin)
+        landed = read_bronze(spark, history, entity).select("_run_date").unionAll(
+            read_quarantine(spark, quarantine, entity).select("_run_date"))
         if run_dates is not None:
             landed = landed.where(F.col("_run_date").isin(list(run_dates)))
         batches[entity] = landed
@@ -67,6 +69,14 @@ def bronze_ingest(spark: SparkSession, drop_zone: str, bronze_root: str, run_dat
     return read_log(spark, f"{bronze_root}/_log")
 
 
+def landed_records(spark: SparkSession, drop_zone: str, bronze_root: str, entity: str, origin: bool = False) -> DataFrame:
+    """Land one entity's CSV files and list every record: its values, or its text if it is malformed."""
+    history, quarantine = f"{bronze_root}/{entity}", f"{bronze_root}/_malformed/{entity}"
+    land_csv(spark, drop_zone, entity, history, quarantine, origin=origin)
+    records = read_bronze(spark, history, entity).unionByName(read_quarantine(spark, quarantine, entity), allowMissingColumns=True)
+    return records.select(*FEED_COLUMNS[entity], "_source_path", MALFORMED)
+
+
 # ------------------------------------------------------------------- silver
 
 
