@@ -151,18 +151,19 @@ def customer_history(feed: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RAN
 
 
 def scd2_apply(
-    history: DataFrame, feed_rows: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE
+    history: DataFrame, feed_rows: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE, start: int | None = None
 ) -> DataFrame:
     """Apply new customer feed rows (one or more runs) to an existing history.
 
     ``history`` has the dimension columns plus ``_opened_run``. Changed customers get a
     new version and their previous one is closed; new customers get a first version;
     rows equal to the current version add nothing, so replaying rows is a no-op. New
-    versions take keys from the existing maximum plus 1, by ``valid_from`` then id.
+    versions take keys from ``start`` (default: the existing maximum plus 1), by ``valid_from``
+    then id. ``history`` may leave out customers that ``feed_rows`` does not name.
     """
     current = history.where(F.col("is_current"))
     opens = _versions_from_snapshots(customer_snapshots(feed_rows), current)
-    start = max_key(history, "customer_key") + 1
+    start = max_key(history, "customer_key") + 1 if start is None else start
     new_keyed = assign_surrogate_keys(
         opens, ["valid_from", "customer_id"], "customer_key", start=start, rows_per_range=rows_per_range
     )

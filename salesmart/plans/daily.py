@@ -1,10 +1,12 @@
 """The daily load with persisted state: land, clean, keep history, extend keys, merge.
 
-State lives in a folder (on the cluster, under ``spark.checkpoint.dir``): every table of
-the load (raw history, clean tables, customer history, product and region keys, fact)
-is written as a complete folder per *step*, and a progress marker naming the step's last
-run day is written after all of them. A stopped replay resumes from the last marker; a
-half-written step is simply redone.
+State lives in a folder (on the cluster, under ``spark.checkpoint.dir``). Every table of the
+load (clean tables, customer history, product and region keys, fact) is cut into buckets of
+neighbouring ids. A *step* reads and writes only the buckets that its rows fall into: ids are
+given in order, so a day's lines meet the newest orders and a few older ones, and its cost
+follows the day and not the years before it. Written buckets are never changed. A progress
+marker, written last, says where each bucket lies, so a half-written step changes nothing and
+is simply redone, a stopped replay resumes from the last marker, and older states stay readable.
 
 A step may cover one run day or several consecutive ones. It is set-based but keeps the
 day-by-day meaning exactly: within the step, a line's keys are those known at its first
@@ -17,11 +19,13 @@ Spark jobs instead of thousands. Rerunning the last day is a no-op apart from
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
+import json
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmart.functions.calendar import date_key
@@ -81,21 +85,34 @@ DAILY_FACT_COLUMNS = ["sales_key", "date_key", "customer_key", "product_key", "r
                       "quantity", "net_sales", "cogs", "profit"]
 
 
+#: The id that says which bucket a row of each table lies in.
+BUCKET_KEYS = {
+    "silver_sales": "order_id", "silver_customers": "customer_id", "silver_products": "product_id",
+    "product_costs": "product_id", "history": "customer_id", "dim_product": "product_id", "dim_region": "region",
+    "fact": "order_id", "log": "run_date",
+}
+
+#: Buckets for ids that do not end in a number.
+OTHER_BUCKETS = 64
+
+
+@dataclass
+class Step:
+    """The state after a step: its last run day, the step that wrote each bucket, and the greatest keys."""
+
+    number: int = 0
+    run: str | None = None
+    places: dict[str, dict[str, int]] = field(default_factory=dict)
+    keys: dict[str, int] = field(default_factory=dict)
+
+
 @dataclass
 class LoadState:
-    """A folder of load state and the step it is read at."""
+    """A folder of load state. ``ids_per_bucket`` consecutive ids share a bucket; it must not change later."""
 
     spark: SparkSession
     root: str
-
-    def _progress(self) -> list[tuple[int, str]]:
-        out = []
-        for name in list_dir(self.spark, f"{self.root}/_progress"):
-            m = re.fullmatch(r"step=(\d+)", name)
-            if m:
-                run = read_text(self.spark, f"{self.root}/_progress/{name}")
-                out.append((int(m.group(1)), (run or "").strip()))
-        return sorted(out)
+    ids_per_bucket: int = 1_000_000
 
     def last_step(self, before: str | None = None) -> tuple[int, str | None]:
         """The newest step and its last run day; with ``before``, the newest that ends before that day.
@@ -103,27 +120,49 @@ class LoadState:
         A step that ends on the same day as a later one, or after it, was loaded again since
         and no longer counts.
         """
+        names = (re.fullmatch(r"step=(\d+)_run=(.*)", name) for name in list_dir(self.spark, f"{self.root}/_progress"))
         steps: list[tuple[int, str]] = []
-        for step, run in self._progress():
+        for step, run in sorted((int(m[1]), m[2]) for m in names if m):
             steps = [s for s in steps if s[1] < run] + [(step, run)]
         steps = [s for s in steps if before is None or s[1] < before]
         return steps[-1] if steps else (0, None)
 
-    def read(self, table: str, step: int) -> DataFrame:
+    def at(self, number: int) -> Step:
+        """The state after a committed step; step 0 is empty."""
+        if not number:
+            return Step()
+        name = next(n for n in list_dir(self.spark, f"{self.root}/_progress") if n.startswith(f"step={number:06d}_"))
+        return Step(**json.loads(read_text(self.spark, f"{self.root}/_progress/{name}")))
+
+    def bucket(self, key: str) -> Column:
+        number = F.regexp_extract(key, "([0-9]+)$", 1).try_cast("decimal(38,0)")
+        return F.coalesce(F.floor(number / self.ids_per_bucket).cast("string"),
+                          F.concat(F.lit("other"), F.pmod(F.xxhash64(key), F.lit(OTHER_BUCKETS))))
+
+    def touched(self, df: DataFrame, key: str) -> list[str]:
+        """Names of the buckets that the rows of ``df`` fall into."""
+        return sorted(row[0] for row in df.select(self.bucket(key)).distinct().collect())
+
+    def scan(self, table: str, step: Step, buckets: list[str] | None = None) -> DataFrame:
+        """A table as it was after ``step``, or only some buckets of it."""
+        places = step.places.get(table, {})
+        paths = [f"{self.root}/{table}/step={places[b]:06d}/_bucket={b}" for b in (places if buckets is None else buckets) if b in places]
         schema = STATE_SCHEMAS[table]
-        if step == 0:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/step={step:06d}")
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def write(self, table: str, step: int, df: DataFrame) -> None:
-        cols = [F.col(f.name).cast(f.dataType) for f in STATE_SCHEMAS[table].fields]
-        df.select(*cols).write.mode("overwrite").parquet(f"{self.root}/{table}/step={step:06d}")
+    def write(self, table: str, step: Step, df: DataFrame) -> None:
+        """Write the buckets that ``df`` holds, whole, and make ``step`` point to them."""
+        columns = [F.col(f.name).cast(f.dataType) for f in STATE_SCHEMAS[table].fields]
+        path = f"{self.root}/{table}/step={step.number:06d}"
+        df.select(*columns, self.bucket(BUCKET_KEYS[table]).alias("_bucket")).repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(path)
+        written = [name.removeprefix("_bucket=") for name in list_dir(self.spark, path) if name.startswith("_bucket=")]
+        step.places[table] = step.places.get(table, {}) | dict.fromkeys(written, step.number)
 
-    def commit(self, step: int, run: str) -> None:
-        write_text(self.spark, f"{self.root}/_progress/step={step:06d}", run)
+    def commit(self, step: Step) -> None:
+        write_text(self.spark, f"{self.root}/_progress/step={step.number:06d}_run={step.run}", json.dumps(vars(step)))
 
     def fact(self) -> DataFrame:
-        return self.read("fact", self.last_step()[0])
+        return self.scan("fact", self.at(self.last_step()[0]))
 
 
 def _between(df: DataFrame, lo: str, hi: str) -> DataFrame:
@@ -135,19 +174,16 @@ def load_step(state: LoadState, feeds: Feeds, lo: str, hi: str, now: dt.datetime
     """Apply the run days ``lo``..``hi`` to the state of step ``prev`` (default: the last one);
     return the new step."""
     last, _ = state.last_step()
-    prev = last if prev is None else prev
-    step = last + 1
+    old = state.at(last if prev is None else prev)
+    step = Step(last + 1, hi, copy.deepcopy(old.places), dict(old.keys))
     rows = Feeds(_between(feeds.sales, lo, hi), _between(feeds.customers, lo, hi), _between(feeds.products, lo, hi))
 
     # Land the raw rows (a rerun replaces its run-day partitions) and log the counts.
     for entity in ("sales", "customers", "products"):
         append_bronze(rows.entity(entity), f"{state.root}/bronze/{entity}")
-    # The run log is small (entities x run days), so each step rewrites it whole: earlier
-    # rows minus this step's days, plus this step's counts.
-    counts = ingestion_log({e: rows.entity(e) for e in ("sales", "customers", "products")})
-    old_log = state.read("log", prev)
-    state.write("log", step, old_log.join(counts.select("run_date").distinct(), "run_date", "left_anti")
-                .unionByName(counts.select(*old_log.columns)))
+    counts = ingestion_log({e: rows.entity(e) for e in ("sales", "customers", "products")}).checkpoint()
+    old_log = state.scan("log", old, state.touched(counts, "run_date"))
+    state.write("log", step, old_log.join(counts.select("run_date").distinct(), "run_date", "left_anti").unionByName(counts))
 
     # Clean tables: newest run wins, so this step's survivors replace older rows.
     # The step's validated rows and survivors feed several writes; checkpointing them into
@@ -155,44 +191,31 @@ def load_step(state: LoadState, feeds: Feeds, lo: str, hi: str, now: dt.datetime
     valid_sales = cleanse.valid_sales_rows(rows.sales).checkpoint()
     sales_surv = dedup_by_key(valid_sales, SALES_KEY, newest_first([f"raw_{c}" for c in SALES_COLUMNS]))
     sales_surv = sales_surv.withColumn("_silver_loaded_at", F.lit(now).cast("timestamp")).checkpoint()
-    silver_sales = upsert(state.read("silver_sales", prev), sales_surv.select(*STATE_SCHEMAS["silver_sales"].fieldNames()), SALES_KEY)
+    orders = state.touched(sales_surv, "order_id")
+    _upsert_state(state, "silver_sales", old, step, sales_surv, SALES_KEY, orders)
 
-    cust_surv = cleanse.clean_customers_with_lineage(rows.customers).withColumn("_silver_loaded_at", F.lit(now).cast("timestamp"))
-    silver_customers = upsert(state.read("silver_customers", prev),
-                              cust_surv.select(*STATE_SCHEMAS["silver_customers"].fieldNames()), ["customer_id"])
+    cust_surv = cleanse.clean_customers_with_lineage(rows.customers).withColumn("_silver_loaded_at", F.lit(now).cast("timestamp")).checkpoint()
+    customers = state.touched(cust_surv, "customer_id")
+    _upsert_state(state, "silver_customers", old, step, cust_surv, ["customer_id"], customers)
 
     prod_snap = dedup_by_key(cleanse.valid_product_rows(rows.products), ["product_id", "_run_date"],
                              newest_first(PRODUCT_COLUMNS[1:])).checkpoint()
     prod_surv = dedup_by_key(prod_snap, ["product_id"], newest_first(PRODUCT_COLUMNS[1:]))
-    prod_surv = prod_surv.withColumn("_silver_loaded_at", F.lit(now).cast("timestamp"))
-    silver_products = upsert(state.read("silver_products", prev),
-                             prod_surv.select(*STATE_SCHEMAS["silver_products"].fieldNames()), ["product_id"])
-    product_costs = upsert(state.read("product_costs", prev),
-                           prod_snap.select("product_id", "_run_date", "standard_cost"), ["product_id", "_run_date"])
+    products = state.touched(prod_snap, "product_id")
+    _upsert_state(state, "silver_products", old, step, prod_surv.withColumn("_silver_loaded_at", F.lit(now).cast("timestamp")), ["product_id"], products)
+    _upsert_state(state, "product_costs", old, step, prod_snap, ["product_id", "_run_date"], products)
 
     # Customer history, then keys for members first seen in this step.
-    history = scd2_apply(state.read("history", prev), rows.customers.checkpoint(), rows_per_range)
-    prev_products = state.read("dim_product", prev)
-    new_products = prod_snap.groupBy("product_id").agg(F.min("_run_date").alias("_first_run")).join(
-        prev_products.select("product_id"), "product_id", "left_anti")
-    dim_product = prev_products.unionByName(assign_surrogate_keys(
-        new_products, ["_first_run", "product_id"], "product_key", start=max_key(prev_products, "product_key") + 1,
-        rows_per_range=rows_per_range).select(*prev_products.columns))
-    prev_regions = state.read("dim_region", prev)
-    new_regions = valid_sales.where(F.col("region").isNotNull()).groupBy("region").agg(
-        F.min("_run_date").alias("_first_run")).join(prev_regions.select("region"), "region", "left_anti")
-    dim_region = prev_regions.unionByName(assign_surrogate_keys(
-        new_regions, ["_first_run", "region"], "region_key", start=max_key(prev_regions, "region_key") + 1,
-        rows_per_range=rows_per_range).select(*prev_regions.columns))
-
-    for table, df in (("silver_sales", silver_sales), ("silver_customers", silver_customers),
-                      ("silver_products", silver_products), ("product_costs", product_costs),
-                      ("history", history), ("dim_product", dim_product), ("dim_region", dim_region)):
-        state.write(table, step, df)
-    history = state.read("history", step)
-    dim_product = state.read("dim_product", step)
-    dim_region = state.read("dim_region", step)
-    product_costs = state.read("product_costs", step)
+    history = scd2_apply(state.scan("history", old, customers), rows.customers.checkpoint(), rows_per_range, old.keys.get("customer_key", 0) + 1)
+    state.write("history", step, history)
+    new_products = prod_snap.groupBy("product_id").agg(F.min("_run_date").alias("_first_run"))
+    _extend_state(state, "dim_product", old, step, new_products, "product_id", "product_key", products, rows_per_range)
+    new_regions = valid_sales.where(F.col("region").isNotNull()).groupBy("region").agg(F.min("_run_date").alias("_first_run")).checkpoint()
+    _extend_state(state, "dim_region", old, step, new_regions, "region", "region_key", state.touched(new_regions, "region"), rows_per_range)
+    history = state.scan("history", step)
+    dim_product = state.scan("dim_product", step)
+    dim_region = state.scan("dim_region", step)
+    product_costs = state.scan("product_costs", step)
 
     # Lines of this step: identity (dates, ship mode, customer, product, region) from the
     # row that survives in the line's first valid arrival run, because later runs only
@@ -203,10 +226,28 @@ def load_step(state: LoadState, feeds: Feeds, lo: str, hi: str, now: dt.datetime
         *SALES_KEY, "_first_run", *IDENTITY)
     numbers = _fill_cost(sales_surv, product_costs).select(*SALES_KEY, *MERGE_NUMBERS)
     lines = identity.join(numbers, SALES_KEY)
-    fact = _merge_lines(state.read("fact", prev), lines, history, dim_product, dim_region, now, rows_per_range)
+    fact = _merge_lines(state.scan("fact", old, orders), lines, history, dim_product, dim_region, now, rows_per_range,
+                        old.keys.get("sales_key", 0) + 1)
     state.write("fact", step, fact)
-    state.commit(step, hi)
-    return step
+    for table, key, buckets in (("fact", "sales_key", orders), ("history", "customer_key", customers),
+                                ("dim_product", "product_key", products), ("dim_region", "region_key", None)):
+        step.keys[key] = max(old.keys.get(key, 0), max_key(state.scan(table, step, buckets), key))
+    state.commit(step)
+    return step.number
+
+
+def _upsert_state(state: LoadState, table: str, old: Step, step: Step, rows: DataFrame, keys: list[str], buckets: list[str]) -> None:
+    """Upsert ``rows``, which lie in ``buckets``, into a table."""
+    state.write(table, step, upsert(state.scan(table, old, buckets), rows.select(*STATE_SCHEMAS[table].fieldNames()), keys))
+
+
+def _extend_state(state: LoadState, table: str, old: Step, step: Step, members: DataFrame, natural_key: str, key: str,
+                  buckets: list[str], rows_per_range: int) -> None:
+    """Number the ``members`` that a table lacks, in order of the run that brought them, then id."""
+    known = state.scan(table, old, buckets)
+    new = members.join(known.select(natural_key), natural_key, "left_anti").checkpoint()
+    numbered = assign_surrogate_keys(new, ["_first_run", natural_key], key, start=old.keys.get(key, 0) + 1, rows_per_range=rows_per_range)
+    state.write(table, step, known.unionByName(numbered.select(*known.columns)))
 
 
 def _fill_cost(lines: DataFrame, costs: DataFrame) -> DataFrame:
@@ -225,8 +266,9 @@ def _fill_cost(lines: DataFrame, costs: DataFrame) -> DataFrame:
 
 
 def _merge_lines(fact: DataFrame, lines: DataFrame, history: DataFrame, dim_product: DataFrame,
-                 dim_region: DataFrame, now: dt.datetime, rows_per_range: int) -> DataFrame:
-    """Known lines take the new numbers; new lines get keys as of their first arrival."""
+                 dim_region: DataFrame, now: dt.datetime, rows_per_range: int, start: int) -> DataFrame:
+    """Known lines take the new numbers; new lines get keys as of their first arrival, and
+    numbers from ``start``."""
     loaded = F.lit(now).cast("timestamp")
     src = lines.select(*SALES_KEY, *[F.col(c).alias(f"_src_{c}") for c in MERGE_NUMBERS])
     joined = fact.join(src, SALES_KEY, "left")
@@ -253,9 +295,9 @@ def _merge_lines(fact: DataFrame, lines: DataFrame, history: DataFrame, dim_prod
         "date_key": date_key("order_date"),
         "ship_date_key": date_key("ship_date"),
         "_loaded_at": loaded,
-    })
+    }).checkpoint()
     keyed = assign_surrogate_keys(keyed, ["_first_run", "order_id", "order_line"], "sales_key",
-                                  start=max_key(fact, "sales_key") + 1, rows_per_range=rows_per_range, key_type="long")
+                                  start=start, rows_per_range=rows_per_range, key_type="long")
     inserted = keyed.select(*[F.col(c).cast(fact.schema[c].dataType).alias(c) for c in fact.columns])
     return updated.unionByName(inserted)
 
@@ -307,4 +349,4 @@ def daily_load(state: LoadState, feeds: Feeds, run_date: str, now: dt.datetime,
     step = load_step(state, feeds, run_date, run_date, now, rows_per_range, prev)
     if done is not None and done > run_date:
         replay(state, feeds, now, chunk, through=done, rows_per_range=rows_per_range)
-    return state.read("fact", step)
+    return state.scan("fact", state.at(step))

@@ -56,6 +56,25 @@ def test_loading_an_older_day_again_keeps_newer_corrections(spark):
     assert state.last_step()[1] == marker
 
 
+def test_a_day_rewrites_only_the_buckets_it_touches(spark, monkeypatch):
+    feeds = Feeds.read(spark, FeedPaths.in_folder(data_dir("sf0.001")))
+    state = replay(LoadState(spark, fresh("buckets"), ids_per_bucket=20), feeds, NOW, "all", through="20220430")
+    before = state.at(state.last_step()[0])
+    whole = replay(LoadState(spark, fresh("whole")), feeds, NOW, "all", through="20220501").fact()
+    # A load that stops before its marker leaves the state as it was.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(LoadState, "commit", lambda self, step: None)
+        replay(state, feeds, NOW, "day", through="20220501")
+    assert state.at(state.last_step()[0]) == before
+    replay(state, feeds, NOW, "day", through="20220501")
+    after = state.at(state.last_step()[0])
+    assert business(state.fact()) == business(whole)
+    orders = state.touched(feeds.of_run("20220501").sales.where("order_id is not null").withColumn("order_id", F.trim("order_id")), "order_id")
+    for table in ("fact", "silver_sales"):
+        written = {b for b, step in after.places[table].items() if step == after.number}
+        assert written <= set(orders) and len(written) < len(before.places[table])
+
+
 def test_star_tables_and_views_hold_the_written_rows(spark):
     folder = data_dir("sf0.001")
     fact = jobs.gold_star_build(spark, folder, root=fresh("gold"), database="star_test")
