@@ -17,7 +17,7 @@ from salesmart.operators.dimensions import customer_history, dim_customer, dim_d
 from salesmart.operators.facts import fact_sales, keyed_dims
 from salesmart.operators.keys import extend_keys
 from salesmart.operators.star import Star, build_star, sales_by_ship_date as _sales_by_ship_date
-from salesmart.plans import attributes, buying, periods, ranking, reports, views
+from salesmart.plans import activity, attributes, buying, journal, periods, ranking, reports, views
 from salesmart.plans.loads import master_staging, refresh_staging
 from salesmart.session import new_work_dir
 from salesmart.sources.feeds import FeedPaths, Feeds, latest_partition, read_grants, read_targets
@@ -342,6 +342,17 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return buying.customer_cohorts(cleanse.clean_sales(_feeds(spark, folder).sales))
 
 
+def active_customers_rolling(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact numbers of active customers and orders over the last 7, 30, 90 and 365 days, for every day."""
+    seen = cleanse.clean_sales(_feeds(spark, folder).sales).select("region", "order_date", "customer_id", "order_id")
+    return activity.active_rolling(refresh_staging(seen, new_work_dir(spark, "activity")))
+
+
+def monthly_summary_journal(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every change that each run day made to the monthly sales summary, which is written beside it."""
+    return journal.keep_summary(spark, _feeds(spark, folder), root or new_work_dir(spark, "monthly_summary"))
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Support, confidence and lift of every two products that share an order."""
     counts = buying.order_pair_counts(cleanse.clean_sales(_feeds(spark, folder).sales))
