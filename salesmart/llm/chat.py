@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.groups import consecutive
-from salesmart.llm.tables import keep, read_table
+from salesmart.llm.tables import keep, map_rows, read_table
 
 ROLES = ("system", "user", "assistant")
 START, SYSTEM, USER, ASSISTANT = range(4)
@@ -133,7 +133,8 @@ def repair(conversations: DataFrame, chunk: int = CHUNK) -> DataFrame:
     ready = placed.join(ends, "task", "left").withColumn("enter", F.coalesce("enter", F.lit(START)))
     schema = turns.drop("place", "chunk").schema.add("new_role", "string").add("action", "string").add("inserted", "string").add("rendered", "string")
     columns = [f for f in turns.columns if f not in ("place", "chunk")]
-    return ready.select(*columns, "place", "chunk", "task", "enter", "leave").repartition("task").sortWithinPartitions("task", "place").mapInPandas(decide, schema)
+    dealt = ready.select(*columns, "place", "chunk", "task", "enter", "leave").repartition("task").sortWithinPartitions("task", "place")
+    return map_rows(dealt, decide, schema, ("conv_id", "turn"))
 
 
 def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:

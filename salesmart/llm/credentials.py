@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.llm.tables import keep, read_documents
+from salesmart.llm.tables import keep, map_rows, read_documents
 
 KINDS = ("assign", "access", "hex")
 KEYWORDS = ("password", "passwd", "secret", "token", "api_key", "apikey")
@@ -271,7 +271,7 @@ def find_secrets(documents: DataFrame, model: SecretModel | None) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "found": found})
 
     schema = StructType([documents.schema["doc_id"], *StructType.fromDDL("found array<struct<kind:string,start:long,end:long>>")])
-    return documents.select("doc_id", "text").mapInPandas(find, schema)
+    return map_rows(documents.select("doc_id", "text"), find, schema)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

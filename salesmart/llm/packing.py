@@ -21,9 +21,10 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from salesmart.llm.tables import keep, read_documents, vocabulary
+from salesmart.llm.tables import keep, map_rows, read_documents, vocabulary
 
 LENGTH = 2048
 END = 0
@@ -170,7 +171,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, length: int = LENGTH
                     rows.append((doc, piece, start, stop - start, zlib.crc32(ids[start:stop].tobytes())))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return documents.select("doc_id", "text").mapInPandas(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    schema = StructType([documents.schema["doc_id"], *StructType.fromDDL("piece int, start long, length long, ids_crc32 long")])
+    return map_rows(documents.select("doc_id", "text"), cut, schema)
 
 
 def pack(pieces: DataFrame, length: int = LENGTH, shard: int = SHARD) -> DataFrame:
@@ -182,6 +184,10 @@ def pack(pieces: DataFrame, length: int = LENGTH, shard: int = SHARD) -> DataFra
     shards = max(1, -(-pieces.count() // shard))
     order = ["length", *(c for c in pieces.columns if c != "length")]
     dealt = pieces.withColumn("_shard", F.pmod(F.xxhash64(*order), F.lit(shards)))
+    # As text, because pandas would round large ids beside a NULL.
+    ids = {f.name: f.dataType for f in pieces.schema if f.name == "doc_id"}
+    dealt = dealt.withColumns({name: F.col(name).cast("string") for name in ids})
+    schema = StructType([StructField(f.name, StringType()) if f.name in ids else f for f in pieces.schema]).add("sequence_id", "long").add("offset", "long")
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
         # A fixed order makes a repeated task give the same sequences.
@@ -197,7 +203,7 @@ def pack(pieces: DataFrame, length: int = LENGTH, shard: int = SHARD) -> DataFra
         group["offset"] = offset
         return group.drop(columns="_shard")
 
-    return dealt.groupBy("_shard").applyInPandas(place, pieces.schema.add("sequence_id", "long").add("offset", "long"))
+    return dealt.groupBy("_shard").applyInPandas(place, schema).withColumns({name: F.col(name).cast(kind) for name, kind in ids.items()})
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, length: int = LENGTH) -> DataFrame:

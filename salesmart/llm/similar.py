@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.components import components
 from salesmart.llm.groups import block_pairs, consecutive
-from salesmart.llm.tables import keep, read_documents
+from salesmart.llm.tables import keep, map_rows, read_documents
 
 WORD = r"[\p{L}\p{N}]+"
 NGRAM = 5
@@ -141,7 +141,7 @@ def signatures(texts: DataFrame) -> DataFrame:
                 "signature": pd.Series([signature(s, factors, offsets) if len(s) else None for s in sets], dtype=object),
             })
 
-    return texts.mapInPandas(sign, texts.select("doc_id", "tid").schema.add("signature", "binary"))
+    return map_rows(texts, sign, texts.select("doc_id", "tid").schema.add("signature", "binary"))
 
 
 def candidate_links(signed: DataFrame, threshold: float, tolerance: float) -> DataFrame:
@@ -209,7 +209,7 @@ def verified_links(clustered: DataFrame, threshold: float) -> DataFrame:
 
 def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
     """One row per row of ``documents`` (``doc_id``, ``text``): ``class_id``, ``n_links``, ``n_copies``,
-    and ``tid``, the digest of the text.
+    ``tid``, the digest of the text, and ``class``, the digest that stands for the class.
 
     Two different texts are linked when the Jaccard similarity of their sets of five-word
     runs is at least ``threshold``. ``n_links`` counts the different texts linked to this
@@ -235,17 +235,18 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, toleranc
     )
     named = known.groupBy("class").agg(F.min("least").alias("class_id"))
     return signed.select("doc_id", "tid").join(
-        known.join(named, "class").select("tid", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies"), "tid"
+        known.join(named, "class").select("tid", "class", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies"), "tid"
     )
 
 
 def keep_one(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each near-duplicate class: the one with the smallest ``doc_id``.
 
-    All columns stay. Rows with neither an id nor a class mate with one are kept once per text.
+    All columns stay. Rows without an id come after all others, and equal ids are ordered by a
+    digest of the text. An empty table stays empty.
     """
-    kept = near_duplicates(documents.select("doc_id", "text")).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    kept = kept.select(F.struct("doc_id", "tid").alias("_kept"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "tid"))
+    kept = near_duplicates(documents.select("doc_id", "text")).groupBy("class").agg(first.alias("_kept")).select("_kept")
     same = documents["doc_id"].eqNullSafe(F.col("_kept.doc_id")) & (F.unhex(F.md5(F.coalesce(documents["text"], F.lit("")))) == F.col("_kept.tid"))
     return documents.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 

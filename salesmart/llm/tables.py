@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmart.session import new_work_dir
 
@@ -30,6 +33,14 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_rows(df: DataFrame, work: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: StructType, ids: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``mapInPandas`` that gives ``ids`` back as they are; pandas would round large ones beside a NULL."""
+    types = {name: df.schema[name].dataType for name in ids}
+    result = StructType([StructField(f.name, StringType()) if f.name in types else f for f in schema])
+    as_text = df.withColumns({name: F.col(name).cast("string") for name in ids})
+    return as_text.mapInPandas(work, result).withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
+
+
 def text_key(text: Column) -> Column:
     """128-bit identity of a text (two independent 64-bit hashes), NULL read as empty."""
     text = F.coalesce(text, F.lit(""))

@@ -199,14 +199,15 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, path: str, shard: in
     """Tokenise ``documents`` (``doc_id``, ``text``) and write one file per shard under ``path``.
 
     Shards follow ascending ``doc_id`` (NULL first). Every document ends with token 1; NULL text
-    is read as empty. Repeated ids are written as often as they occur.
+    is read as empty. Repeated ids are written as often as they occur. A file has as many planes
+    as the ids of the vocabulary have binary digits.
     """
-
+    bits = (Tokenizer.from_file(tokenizer_path).get_vocab_size() - 1).bit_length()
     longs = pa.list_(pa.int64())
     schema = pa.schema({"part": pa.int32(), "shard": pa.int32(), "n_tokens": pa.int64(), "docs": longs, "lengths": longs, "planes": pa.binary()})
 
     def pack(part: int, number: int, docs: list, lengths: list, ids: list) -> pa.RecordBatch:
-        planes = WaveletMatrix.build(np.concatenate(ids)).planes
+        planes = WaveletMatrix.build(np.concatenate(ids), bits).planes
         return pa.RecordBatch.from_pylist([{
             "part": part, "shard": number, "n_tokens": sum(map(len, ids)), "docs": docs, "lengths": lengths, "planes": planes.tobytes(),
         }], schema)
