@@ -28,9 +28,9 @@ from salesmart.llm.packing import byte_tokenizer
 from salesmart.llm.tables import keep, read_documents, vocabulary
 
 #: Characters of text that are aligned at once; a longer text is aligned alone.
-SLICE = 4_000_000
+SLICE = 1_000_000
 #: Words whose ids are remembered.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 #: Linked id pairs whose counts are looked up at once.
 BLOCK = 4_000_000
 
