@@ -1,9 +1,8 @@
 """Rankings, top-k lists, previews and RFM scoring.
 
-Dense ranks and quantile tiles over all customers are global orderings; instead of one
-unpartitioned window they use the range-numbered keys of
-:func:`salesmart.operators.keys.assign_surrogate_keys`, which number rows across many
-tasks. Top-k lists use ``orderBy().limit(n)``, which Spark runs as a bounded per-task
+Dense ranks are global orderings; instead of one unpartitioned window they use the
+range-numbered keys of :func:`salesmart.operators.keys.assign_surrogate_keys`, which number
+rows across many tasks. Quantile groups need no numbering, only the limits between them. Top-k lists use ``orderBy().limit(n)``, which Spark runs as a bounded per-task
 top-k (``TakeOrderedAndProject``).
 """
 
@@ -13,7 +12,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from salesmart.functions.money import div, money_sum
 from salesmart.operators.keys import DEFAULT_ROWS_PER_RANGE, assign_surrogate_keys
+from salesmart.operators.quantiles import add_tiles
 from salesmart.operators.star import Star
+from salesmart.session import checkpoint_root
 
 
 def dense_rank_desc(df: DataFrame, value: str, rank: str = "rank", rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
@@ -37,7 +38,8 @@ def name_sales_rank(lines: DataFrame, members: DataFrame, id_col: str, name_col:
     by_name = members.select(id_col, name_col).join(per_member, id_col, "left").groupBy(name_col).agg(
         F.sum("_net").cast("decimal(28,2)").alias("net_sales")
     )
-    ranked = dense_rank_desc(by_name, "net_sales", rows_per_range=rows_per_range)
+    checkpoint_root(lines.sparkSession)
+    ranked = dense_rank_desc(by_name.checkpoint(), "net_sales", rows_per_range=rows_per_range)  # read several times
     return ranked.select(name_col, "net_sales", "rank", _top10_flag().alias("top10_flag"))
 
 
@@ -109,39 +111,14 @@ def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> Da
     return df.orderBy(*(order_by or df.columns[:1])).limit(n)
 
 
-def _tile(pos: F.Column, n: F.Column, tiles: int) -> F.Column:
-    """Tile (1..tiles) of 1-based position ``pos`` among ``n`` rows, sizes differing by at
-    most one with the larger tiles first (the ``ntile`` rule)."""
-    base = (n / tiles).cast("long")
-    rem = n % tiles
-    big = rem * (base + 1)
-    return F.when(pos <= big, ((pos - 1) / (base + 1)).cast("long") + 1).otherwise(
-        rem + ((pos - big - 1) / F.greatest(base, F.lit(1))).cast("long") + 1
-    ).cast("int")
-
-
-def rfm_segments(rfm: DataFrame, tiles: int = 5, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+def rfm_segments(rfm: DataFrame, tiles: int = 5) -> DataFrame:
     """Recency, frequency and monetary quintiles and a combined code such as ``545``.
 
     Recency orders by days descending, frequency and money ascending, ties by customer id,
-    so 5 is the most recent, frequent or valuable. Positions come from range-numbered
-    keys, and a tile is arithmetic on position and count.
+    so 5 is the most recent, frequent or valuable. Only the limits between quintiles are looked
+    for, which takes a few scans of ``rfm``, so pass a stored table.
     """
-    base = rfm.select("customer_id", "recency_days", "frequency", "monetary_value").withColumn(
-        "_neg_recency", -F.col("recency_days")
-    )
-    r = assign_surrogate_keys(base, ["_neg_recency", "customer_id"], "_r_pos", rows_per_range=rows_per_range, key_type="long")
-    f = assign_surrogate_keys(r, ["frequency", "customer_id"], "_f_pos", rows_per_range=rows_per_range, key_type="long")
-    m = assign_surrogate_keys(f, ["monetary_value", "customer_id"], "_m_pos", rows_per_range=rows_per_range, key_type="long")
-    total = rfm.agg(F.count(F.lit(1)).alias("_n"))
-    out = m.crossJoin(F.broadcast(total))  # one row
-    out = out.withColumns({
-        "r_score": _tile(F.col("_r_pos"), F.col("_n"), tiles),
-        "f_score": _tile(F.col("_f_pos"), F.col("_n"), tiles),
-        "m_score": _tile(F.col("_m_pos"), F.col("_n"), tiles),
-    })
-    return out.select(
-        "customer_id", "recency_days", "frequency", "monetary_value", "r_score", "f_score", "m_score",
-        F.concat_ws("", F.col("r_score").cast("string"), F.col("f_score").cast("string"),
-                    F.col("m_score").cast("string")).alias("rfm_code"),
-    )
+    base = rfm.select("customer_id", "recency_days", "frequency", "monetary_value", (-F.col("recency_days")).alias("_neg_recency"))
+    orders = {"r_score": "_neg_recency", "f_score": "frequency", "m_score": "monetary_value"}
+    out = add_tiles(base, {score: [value, "customer_id"] for score, value in orders.items()}, tiles)
+    return out.drop("_neg_recency").withColumn("rfm_code", F.concat(*[F.col(score).cast("string") for score in orders]))
