@@ -38,14 +38,15 @@ def order_pair_counts(lines: DataFrame) -> DataFrame:
     """Orders per pair of products, ``product_a <= product_b``.
 
     A product paired with itself counts the orders that hold it, and the pair of NULLs counts
-    all orders. Pairs are made inside each order's own row, so the lines are shuffled once.
+    all orders. The lines are shuffled once, and an order's pairs are given out product by
+    product, so that a very large order never holds all its pairs in one row.
     """
     orders = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("_items"))
-    pairs = F.flatten(F.transform("_items", lambda a, i: F.transform(
-        F.slice("_items", i + 1, F.size("_items")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))))
-    whole = F.array(F.struct(F.lit(None).cast("string").alias("product_a"), F.lit(None).cast("string").alias("product_b")))
-    return orders.select(F.explode(F.concat(pairs, whole)).alias("_pair")).groupBy("_pair.product_a", "_pair.product_b").agg(
-        F.count(F.lit(1)).alias("pair_orders"))
+    firsts = orders.select("_items", F.explode(F.sequence(F.lit(0), F.size("_items"))).alias("_n"))
+    seconds = F.when(F.col("_n") < F.size("_items"), F.slice("_items", F.col("_n") + 1, F.size("_items"))).otherwise(
+        F.array(F.lit(None).cast("string")))  # one past the last product stands for the order itself
+    pairs = firsts.select(F.get("_items", "_n").alias("product_a"), F.explode(seconds).alias("product_b"))
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("pair_orders"))
 
 
 def products_bought_together(counts: DataFrame) -> DataFrame:
