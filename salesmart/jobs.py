@@ -9,6 +9,7 @@ defaults, so a run is repeatable; pass other values for other questions.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -38,6 +39,11 @@ def _star(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW) -> S
     return build_star(spark, _feeds(spark, folder), now)
 
 
+def _stored_lines(star: Star) -> Star:
+    """The star with its lines written once, for jobs that number them and so read them several times."""
+    return replace(star, lines=refresh_staging(star.lines, new_work_dir(star.lines.sparkSession, "lines")))
+
+
 def _targets(spark: SparkSession, folder: str) -> DataFrame:
     return read_targets(spark, FeedPaths.in_folder(folder).targets)
 
@@ -123,7 +129,7 @@ def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sales_build(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    star = _star(spark, folder, now)
+    star = _stored_lines(_star(spark, folder, now))
     return fact_sales(star, keyed_dims(star, now), now)
 
 
@@ -217,7 +223,7 @@ def top_customers(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 
 def rfm_segments(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return ranking.rfm_segments(customer_rfm(spark, folder, as_of))
+    return ranking.rfm_segments(refresh_staging(customer_rfm(spark, folder, as_of), new_work_dir(spark, "rfm")))
 
 
 # ---------------------------------------------------------------------- reports
@@ -403,7 +409,7 @@ def gold_star_build(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT
     """Build, type and write the star, and name its tables in ``database``; returns the written fact."""
     from salesmart.plans.loads import gold_star_build as build
 
-    return build(spark, _star(spark, folder, now), root or new_work_dir(spark, "gold"), now, database).fact
+    return build(spark, _stored_lines(_star(spark, folder, now)), root or new_work_dir(spark, "gold"), now, database).fact
 
 
 def fact_daily_merge(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE,

@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from salesmart.session import list_dir, path_exists
 
 VERSION_PREFIX = "v="
+#: Marks the catalog tables that :func:`create_star_tables` made.
+STAR_PROPERTY = "salesmart.star"
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
@@ -93,21 +95,22 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", option
 def create_star_tables(spark: SparkSession, database: str, root: str, schemas: dict[str, StructType]) -> None:
     """Name the typed star tables written under ``root`` in a catalog database.
 
-    A table of an earlier build is replaced and its files stay. A table that keeps its own
-    files was not made here and is never dropped.
+    A table that an earlier build named is named anew, and its files stay. Tables made here carry
+    the property :data:`STAR_PROPERTY`; any other table of the same name is an error.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}'")
     for name, schema in schemas.items():
         table = f"`{database}`.`{name}`"
         if spark.catalog.tableExists(table):
-            if spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and holds other data")
+            properties = {row["key"] for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+            if STAR_PROPERTY not in properties:
+                raise ValueError(f"{table} exists and was not made by a star build")
             spark.sql(f"DROP TABLE {table}")
         cols = [f"`{f.name}` {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}" for f in schema.fields]
         by_month = name == "fact_sales"
         spark.sql(
             f"CREATE TABLE {table} ({', '.join(cols + ['yyyymm int'] * by_month)}) USING parquet "
-            f"{'PARTITIONED BY (yyyymm) ' * by_month}LOCATION '{root}/{name}'"
+            f"{'PARTITIONED BY (yyyymm) ' * by_month}LOCATION '{root}/{name}' TBLPROPERTIES ('{STAR_PROPERTY}' = 'true')"
         )
         if by_month:
             spark.sql(f"MSCK REPAIR TABLE {table}")

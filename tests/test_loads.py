@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart import jobs
@@ -14,6 +15,7 @@ from salesmart.plans.daily import DAILY_FACT_COLUMNS, STATE_SCHEMAS, LoadState,
 from salesmart.plans.loads import bronze_ingest, fact_daily_merge, silver_load
 from salesmart.schemas import FEED_COLUMNS
 from salesmart.sources.feeds import FeedPaths, Feeds
+from salesmart.sources.sinks import create_star_tables
 from tests.conftest import data_dir
 
 NOW = dt.datetime(2025, 3, 31)
@@ -159,3 +161,13 @@ def test_bronze_rerun_replaces_its_day(spark):
     assert log1 == log2
     assert {r[0]: r[2] for r in log2} == {"sales": 1, "customers": 1, "products": 1}
     assert spark.read.parquet(f"{root}/bronze/sales").count() == 1
+
+
+def test_a_table_of_the_same_name_is_never_dropped(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS other_star")
+    path = fresh("other") + "/rows"
+    spark.range(3).write.parquet(path)
+    spark.sql(f"CREATE TABLE other_star.dim_date USING parquet LOCATION '{path}'")
+    with pytest.raises(ValueError, match="not made by a star build"):
+        create_star_tables(spark, "other_star", fresh("gold"), {"dim_date": STATE_SCHEMAS["history"]})
+    assert spark.table("other_star.dim_date").count() == 3
