@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from salesmart.functions.calendar import date_key
+from salesmart.operators.asof import as_of_join
 from salesmart.operators.cleanse import newest_first, valid_customer_rows, dedup_by_key
 from salesmart.operators.keys import DEFAULT_ROWS_PER_RANGE, assign_surrogate_keys, max_key
 from salesmart.schemas import CUSTOMER_COLUMNS, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_REGION
@@ -46,10 +47,6 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
     return out.select([F.col(f.name).cast(f.dataType) for f in DIM_DATE.fields])
 
 
-def calendar_days(start: dt.date, end: dt.date) -> int:
-    return (end - start).days + 1
-
-
 def dim_customer(
     customers: DataFrame, now: dt.datetime | None = None, rows_per_range: int = DEFAULT_ROWS_PER_RANGE
 ) -> DataFrame:
@@ -174,23 +171,9 @@ def scd2_apply(
 
 
 def lookup_as_of(lines: DataFrame, history: DataFrame, at: Column, cols: list[str]) -> DataFrame:
-    """Attach the customer version valid at ``at`` to each line (left join on id).
+    """Attach the customer version valid at ``at`` to each line.
 
-    A version matches when ``valid_from <= at < valid_to`` (open end allowed); a time
-    before a customer's first version takes the first version. Lines of customers with no
-    version keep NULLs. The equi-join is on customer id, so the range test only scans one
-    customer's few versions.
+    A time before a customer's first version takes the first version. Lines of customers with no
+    version keep NULLs. Versions follow each other without gaps, so their starts suffice.
     """
-    w = Window.partitionBy("customer_id").orderBy("valid_from")
-    versions = history.select(
-        "customer_id", "valid_from", "valid_to", *cols, (F.row_number().over(w) == 1).alias("_first")
-    )
-    v = versions.alias("v")
-    left = lines.withColumn("_at", at).alias("l")
-    cond = (
-        (F.col("l.customer_id") == F.col("v.customer_id"))
-        & ((F.col("v.valid_from") <= F.col("l._at")) | F.col("v._first"))
-        & (F.col("v.valid_to").isNull() | (F.col("l._at") < F.col("v.valid_to")))
-    )
-    joined = left.join(v, cond, "left")
-    return joined.select("l.*", *[F.col(f"v.{c}").alias(c) for c in cols]).drop("_at")
+    return as_of_join(lines, history, "customer_id", at, F.col("valid_from"), cols, extend_first=True)
