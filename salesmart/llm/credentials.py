@@ -3,8 +3,10 @@ r"""Find credentials in text: fixed patterns, and a sequence model for what they
 A linear-chain conditional random field tags each token as the beginning of a secret, inside
 one, or outside. It looks at the shape of the token, at the shapes and words up to two
 tokens away, and at how much of the whole text has digits. It learns from the tokens that the
-patterns find in a bounded sample of the corpus, and so also recognises secrets that stand
-in similar surroundings but match no pattern. Viterbi decoding gives the best tag sequence.
+patterns find in a bounded sample of the corpus. So that it does not just repeat the patterns,
+some of its lessons hide a secret where it stands, move it into ordinary surroundings, or put an
+ordinary word in its place. A random-looking token then counts wherever it stands. Viterbi
+decoding gives the best tag sequence.
 """
 
 from __future__ import annotations
@@ -38,7 +40,12 @@ BUCKETS = 1 << 14
 #: Buckets of words made of letters, by case and length, and of "no word".
 LETTERS = [zlib.crc32(f"letters{n}".encode()) % BUCKETS for n in range(16)]
 NO_WORD = zlib.crc32(b"w") % BUCKETS
+PROSE = zlib.crc32(b"prose") % BUCKETS
+#: Texts with and without pattern matches to learn from, and secrets taken from one text.
 SAMPLE = 2000
+PER_TEXT = 20
+#: Ordinary places of a text that each of its secrets is moved to for learning.
+MOVES = 6
 REACH = 12
 
 
@@ -53,18 +60,23 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, int]]:
     return sorted(spans)
 
 
-def token_features(token: str) -> tuple[int, int]:
-    """Buckets of a token's shape and of its word; long words only count by shape."""
+def token_features(token: str) -> tuple[int, int, int]:
+    """Buckets of a token's texture, of its exact shape, and of its word; long words only count by shape.
+
+    Texture is how often letters and digits take turns, which is what random strings have in common.
+    """
     if token.isalpha():
         case = 0 if token.islower() else 1 if token.isupper() else 2 if token[1:].islower() else 3
         if len(token) > 12:
-            return LETTERS[case * 4 + 3], NO_WORD
-        return LETTERS[case * 4 + len(token) // 4], zlib.crc32(b"w" + token.lower().encode()) % BUCKETS
-    kinds = re.sub(r"[^\W\d_]", "a", re.sub(r"\d", "0", token[:64]))
-    changes = sum(x != y for x, y in zip(kinds, kinds[1:]))
-    shape = f"{''.join(sorted(set(kinds)))}{min(changes, 9) // 3}{min(len(token), 64) // 8}{token.isupper()}"
+            return PROSE, LETTERS[case * 4 + 3], NO_WORD
+        return PROSE, LETTERS[case * 4 + len(token) // 4], zlib.crc32(b"w" + token.lower().encode()) % BUCKETS
+    kinds = re.sub(r"[^\W\d_]+", "a", re.sub(r"\d+", "0", token))
+    turns = kinds.count("a0") + kinds.count("0a")
+    texture = f"{turns > 2}{'a' in kinds}{'0' in kinds}{len(token) > 7}{bool(set(kinds) - set('a0_'))}"
+    # Random strings differ in length and letters, so their texture is all there is to learn.
+    shape = texture if turns > 2 else f"{''.join(sorted(set(kinds)))}{turns}{min(len(token), 64) // 8}{token.isupper()}"
     word = "" if len(token) > 12 or "0" in kinds else token.lower()
-    return zlib.crc32(shape.encode()) % BUCKETS, zlib.crc32(b"w" + word.encode()) % BUCKETS
+    return tuple(zlib.crc32(x.encode()) % BUCKETS for x in ("t" + texture, shape, "w" + word))
 
 
 def text_feature(with_digits: int, tokens: int) -> int:
@@ -116,32 +128,50 @@ def decode(scores: np.ndarray, change: np.ndarray) -> np.ndarray:
     return tags
 
 
-def windows(text: str, negative: int) -> Iterator[tuple[list[str], list[int], int]]:
-    """Training sequences of a text: around each secret, and ``negative`` others."""
+def windows(text: str, negative: int, per_text: int = PER_TEXT) -> Iterator[tuple[list[str | None], list[int], int]]:
+    """Training sequences of a text: around its first ``per_text`` secrets, and ``negative`` others of each sort.
+
+    Each secret gives several lessons: as it stands; unreadable (``None``) in its place; an ordinary
+    word in its place, which is no secret; and moved to ``MOVES`` other places of the text.
+    """
     found, tags = list(TOKEN.finditer(text)), []
-    secrets = [(s, e) for _, _, e, s in pattern_spans(text)]
+    secrets, at = sorted((s, e) for _, _, e, s in pattern_spans(text)), 0
     for m in found:
-        inside = next((s for s, e in secrets if s < m.end() and m.start() < e), None)
-        tags.append(OUTSIDE if inside is None else BEGIN if m.start() <= inside else INSIDE)
+        while at < len(secrets) and secrets[at][1] <= m.start():
+            at += 1
+        inside = at < len(secrets) and secrets[at][0] < m.end()
+        tags.append(OUTSIDE if not inside else BEGIN if m.start() <= secrets[at][0] else INSIDE)
     tokens = [m[0] for m in found]
     digits = [i for i, t in enumerate(tokens) if any(c.isdigit() for c in t)]
     feature = text_feature(len(digits), len(tokens))
-    centres = [i for i, tag in enumerate(tags) if tag == BEGIN][:20]
     plain = [i for i in digits if tags[i] == OUTSIDE][:negative]
-    for i in [*centres, *plain, *range(REACH, len(tokens), max(1, len(tokens) // max(negative, 1)))]:
-        if len(tokens):
-            a, b = max(0, i - REACH), i + REACH + 1
-            yield tokens[a:b], tags[a:b], feature
-
-
-def fit(sequences: list[tuple[list[str], list[int], int]], rounds: int = 60, rate: float = 0.5, l2: float = 1e-4) -> SecretModel:
+    for i in [*plain, *range(REACH, len(tokens), max(1, len(tokens) // max(negative, 1)))]:
+        a, b = max(0, i - REACH), i + REACH + 1
+        yield tokens[a:b], tags[a:b], feature
+
+    ordinary = [t for t, tag in zip(tokens, tags, strict=True) if tag == OUTSIDE]
+    words = [t for t in ordinary if t.isalpha()] or ["the"]
+    for n, i in enumerate([i for i, tag in enumerate(tags) if tag == BEGIN][:per_text]):
+        a, b = max(0, i - REACH), i + REACH + 1
+        end = next((j for j in range(i + 1, min(b, len(tags))) if tags[j] != INSIDE), min(b, len(tags)))
+        own, marks, rest = tokens[i:end], tags[i:end], b - end
+        yield tokens[a:b], tags[a:b], feature
+        yield [*tokens[a:i], *[None] * len(own), *tokens[end:b]], tags[a:b], feature
+        yield [*tokens[a:i], words[(n + i) % len(words)], *tokens[end:b]], [*tags[a:i], OUTSIDE, *tags[end:b]], feature
+        for part in range(MOVES):
+            place = (i + len(ordinary) * part // MOVES) % max(len(ordinary), 1)
+            before, after = ordinary[max(0, place - REACH) : place], ordinary[place : place + rest]
+            yield [*before, *own, *after], [*[OUTSIDE] * len(before), *marks, *[OUTSIDE] * len(after)], feature
+
+
+def fit(sequences: list[tuple[list[str | None], list[int], int]], rounds: int = 60, rate: float = 0.5, l2: float = 1e-4) -> SecretModel:
     """Maximise the conditional likelihood by gradient steps with per-weight rates (AdaGrad)."""
     width, count = 2 * REACH + 1, len(sequences)
     empty = BUCKETS
-    features = np.full((count, width + 4, 2), empty)
+    features = np.full((count, width + 4, 3), empty)
     gold, mask, texts = np.zeros((count, width), int), np.zeros((count, width), bool), np.zeros(count, int)
     for n, (tokens, tags, text) in enumerate(sequences):
-        features[n, 2 : 2 + len(tokens)] = [token_features(t) for t in tokens]
+        features[n, 2 : 2 + len(tokens)] = [(empty,) * 3 if t is None else token_features(t) for t in tokens]
         gold[n, : len(tags)], mask[n, : len(tags)], texts[n] = tags, True, text
     seen = [features[:, 2 + p : 2 + p + width] for p in PLACES]
     emit, by_text, change = np.zeros((len(PLACES), BUCKETS + 1, 3)), np.zeros((4, 3)), np.zeros((3, 3))
@@ -171,13 +201,13 @@ def fit(sequences: list[tuple[list[str], list[int], int]], rounds: int = 60, rat
         slopes = [np.zeros_like(emit), np.zeros_like(by_text), (joint * mask[:, 1:, None, None]).sum(axis=(0, 1)) - pairs]
         for tag in range(3):
             for p, f in enumerate(seen):
-                slopes[0][p, :, tag] = sum(np.bincount(f[:, :, k].ravel(), error[:, :, tag].ravel(), BUCKETS + 1) for k in range(2))
+                slopes[0][p, :, tag] = sum(np.bincount(f[:, :, k].ravel(), error[:, :, tag].ravel(), BUCKETS + 1) for k in range(3))
             slopes[1][:, tag] = np.bincount(texts, error[:, :, tag].sum(axis=1), 4)
         for weight, slope, sum_ in zip((emit, by_text, change), slopes, past, strict=True):
             slope += l2 * count * weight
             sum_ += slope * slope
             weight -= rate * slope / np.sqrt(sum_)
-    emit[:, empty] = 0
+        emit[:, empty] = 0
     return SecretModel(emit.astype(np.float32), by_text.astype(np.float32), (change + forbidden).astype(np.float32))
 
 
