@@ -153,12 +153,14 @@ def improve(bins: list[list[int]], sizes: list[int], length: int, partners: int
     return [b for b in bins if b]
 
 
-def token_pieces(documents: DataFrame, tokenizer_path: str, length: int = LENGTH) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer_path: str, length: int = LENGTH, with_ids: bool = False) -> DataFrame:
     """Tokenise whole texts, end each with token 0, and cut those longer than ``length``.
 
     Gives ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` (of the piece's ids as
-    little-endian 32-bit integers). NULL text is read as empty: one piece with the end token.
+    little-endian 32-bit integers), and with ``with_ids`` the ``ids`` themselves. NULL text is read
+    as empty: one piece with the end token.
     """
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = byte_encoder(tokenizer_path)
@@ -168,10 +170,11 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, length: int = LENGTH
                 ids = np.array([*encode(text or ""), END], "<u4")
                 starts = piece_starts(len(ids), length)
                 for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], len(ids)], strict=True)):
-                    rows.append((doc, piece, start, stop - start, zlib.crc32(ids[start:stop].tobytes())))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    part = ids[start:stop]
+                    rows.append((doc, piece, start, stop - start, zlib.crc32(part.tobytes()), *[part.astype("i4")] * with_ids))
+            yield pd.DataFrame(rows, columns=columns)
 
-    schema = StructType([documents.schema["doc_id"], *StructType.fromDDL("piece int, start long, length long, ids_crc32 long")])
+    schema = StructType([documents.schema["doc_id"], *StructType.fromDDL("piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)])
     return map_rows(documents.select("doc_id", "text"), cut, schema)
 
 
@@ -207,10 +210,24 @@ def pack(pieces: DataFrame, length: int = LENGTH, shard: int = SHARD) -> DataFra
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, length: int = LENGTH) -> DataFrame:
-    """Place every document of ``documents`` (``doc_id``, ``text``) in training sequences."""
+    """Place every document of ``documents`` (``doc_id``, ``text``) in training sequences.
+
+    NULL text is read as empty. Rows that share an id, or have none, are placed one by one.
+    """
     return pack(keep(token_pieces(documents, tokenizer_path, length), "pieces"), length)
 
 
+def pack_with_ids(documents: DataFrame, tokenizer_path: str, length: int = LENGTH) -> DataFrame:
+    """:func:`pack_documents` with the token ``ids`` of every piece, ready to train on.
+
+    Sequences follow from joining the ``ids`` of one ``sequence_id`` in order of ``offset``. Only
+    lengths take part in packing; the ids meet their places in a join afterwards.
+    """
+    pieces = token_pieces(documents, tokenizer_path, length, with_ids=True)
+    pieces = keep(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    return pack(pieces.drop("ids"), length).join(pieces.select("_row", "ids"), "_row").drop("_row")
+
+
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Lay all documents out in as few sequences of 2048 tokens as the search finds."""
     return pack_documents(read_documents(spark, folder), vocabulary(tokenizer_folder, "byte_bpe_50k.json"))
