@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.decontaminate import without_benchmark
-from salesmart.llm.packing import pack_documents
+from salesmart.llm.packing import pack_with_ids
 from salesmart.llm.privacy import sanitise
 from salesmart.llm.quality import good_documents
 from salesmart.llm.similar import keep_one
@@ -36,8 +36,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in a training sequence."""
-    return pack_documents(docs, vocabulary(None, "byte_bpe_50k.json"))
+    """Place every document in a training sequence, and give the token ids to train on."""
+    return pack_with_ids(docs, vocabulary(None, "byte_bpe_50k.json"))
 
 
 STAGES = [
