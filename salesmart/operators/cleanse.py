@@ -275,9 +275,10 @@ def impute_cogs(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     The product side carries only ``product_id`` and ``standard_cost``; Spark broadcasts
     it when it is small and shuffles otherwise (adaptive execution splits a skewed
-    product key).
+    product key). Grouping by product tells Spark that no product repeats, so it leaves the
+    join out of plans that read neither cost nor profit.
     """
-    costs = products.select("product_id", F.col("standard_cost").alias("_std_cost"))
+    costs = products.groupBy("product_id").agg(F.max("standard_cost").alias("_std_cost"))
     out = lines.join(costs, "product_id", "left")
     out = out.withColumn(
         "cogs", F.coalesce(F.col("cogs"), (F.col("_std_cost") * F.col("quantity")).cast(MONEY)).cast(MONEY)

@@ -1,10 +1,10 @@
 """Time intelligence: to-date sums, prior periods, growth and rolling windows.
 
-All share one shape: aggregate the fact lines to ``(period)`` first, left-join that onto a
-gap-free spine of periods built from the data's first and last order date, then apply
-windows. The windows run over the small aggregated spine (one row per day or month), never
-over the lines, and an empty period is a spine row with a NULL sum, so ``lag(12)`` is
-always the same month a year earlier.
+All share one shape: aggregate the fact lines to one row per period, fill the gaps between
+those rows, then apply windows. Filling needs only each row and the next one, so the lines are
+read once, and the windows run over the small aggregated series (one row per day or month).
+An empty period is a row with a NULL sum, so ``lag(12)`` is always the same month a year
+earlier.
 """
 
 from __future__ import annotations
@@ -18,38 +18,28 @@ from salesmart.operators.star import Star
 SUM = "decimal(28,2)"
 
 
-def _bounds(lines: DataFrame) -> DataFrame:
-    return lines.agg(F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi"))
+def fill_periods(totals: DataFrame, period: str, step: str) -> DataFrame:
+    """``totals`` (one row per ``period``, a date) with a row for every missing period in between.
 
-
-def day_spine(lines: DataFrame) -> DataFrame:
-    """Every calendar day from the first to the last order date (one small row each)."""
-    return _bounds(lines).select(
-        F.explode(F.sequence(F.col("_lo"), F.col("_hi"), F.expr("INTERVAL 1 DAY"))).alias("date")
-    )
-
-
-def month_spine(lines: DataFrame) -> DataFrame:
-    """Every month from the first to the last order month, as ``month_start`` and ``yyyymm``."""
-    months = _bounds(lines).select(
-        F.explode(
-            F.sequence(F.trunc("_lo", "month"), F.trunc("_hi", "month"), F.expr("INTERVAL 1 MONTH"))
-        ).alias("month_start")
-    )
-    return months.withColumn("yyyymm", yyyymm("month_start"))
+    Missing periods have NULL in all other columns. ``step`` is the interval between periods.
+    """
+    following = F.lead(period).over(Window.orderBy(period))
+    until = F.coalesce(F.date_sub(following, 1), F.col(period))
+    every = F.sequence(F.col(period), until, F.expr(f"INTERVAL {step}"))
+    values = [c for c in totals.columns if c != period]
+    filled = totals.where(F.col(period).isNotNull()).withColumn("_every", every).select("*", F.posexplode("_every").alias("_n", "_period"))
+    return filled.select(F.col("_period").alias(period), *[F.when(F.col("_n") == 0, F.col(c)).alias(c) for c in values])
 
 
-def daily_net(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(F.col("order_date").alias("date")).agg(money_sum("net_sales").alias("net_sales"))
-
-
-def monthly_net(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("yyyymm").agg(money_sum("net_sales").alias("net_sales"))
+def daily_series(lines: DataFrame) -> DataFrame:
+    """Gap-free daily net sales: ``date, net_sales`` (NULL when empty)."""
+    return fill_periods(lines.groupBy(F.col("order_date").alias("date")).agg(money_sum("net_sales").alias("net_sales")), "date", "1 DAY")
 
 
 def monthly_series(lines: DataFrame) -> DataFrame:
     """Gap-free monthly net sales: ``month_start, yyyymm, net_sales`` (NULL when empty)."""
-    return month_spine(lines).join(monthly_net(lines), "yyyymm", "left")
+    net = lines.groupBy(F.trunc("order_date", "month").alias("month_start")).agg(money_sum("net_sales").alias("net_sales"))
+    return fill_periods(net, "month_start", "1 MONTH").select("month_start", yyyymm("month_start").alias("yyyymm"), "net_sales")
 
 
 def _month_order() -> Window:
@@ -62,9 +52,8 @@ def _running(partition: list[Column], order: str) -> Window:
 
 def net_sales_to_date_daily(star: Star) -> DataFrame:
     """Month-, quarter- and year-to-date net sales for every day of the sales period."""
-    days = day_spine(star.lines).join(daily_net(star.lines), "date", "left")
     d = F.col("date")
-    return days.select(
+    return daily_series(star.lines).select(
         "date",
         "net_sales",
         F.sum("net_sales").over(_running([F.year(d), F.month(d)], "date")).cast(SUM).alias("net_sales_mtd"),
@@ -115,11 +104,10 @@ def yoy_waterfall(star: Star) -> DataFrame:
 def daily_trend(star: Star) -> DataFrame:
     """Daily net beside the net of the date twelve months earlier (month ends clamp, so
     2024-02-29 reads 2023-02-28)."""
-    net = daily_net(star.lines)
-    days = day_spine(star.lines).join(net, "date", "left")
-    prior = net.select(F.col("date").alias("_py_date"), F.col("net_sales").alias("net_sales_py"))
-    out = days.withColumn("_py_date", F.add_months("date", -12)).join(prior, "_py_date", "left")
-    return out.select("date", "net_sales", "net_sales_py")
+    days = F.datediff("date", F.add_months("date", -12))
+    order = Window.orderBy("date")
+    prior = F.when(days == 366, F.lag("net_sales", 366).over(order)).otherwise(F.lag("net_sales", 365).over(order))
+    return daily_series(star.lines).select("date", "net_sales", prior.alias("net_sales_py"))
 
 
 def qtd_vs_target(star: Star, targets: DataFrame) -> DataFrame:
@@ -155,21 +143,20 @@ def seasonality_index(star: Star) -> DataFrame:
     )
 
 
-def _first_purchase_month(lines: DataFrame, customer_col: str = "customer_id") -> DataFrame:
-    """Month of each customer's earliest order over all history (partial aggregation
-    absorbs a customer with a huge share of lines)."""
-    first = lines.groupBy(customer_col).agg(F.min("order_date").alias("_first"))
-    return first.groupBy(yyyymm("_first").alias("yyyymm")).agg(F.count(F.lit(1)).alias("new_customers"))
-
-
 def new_customers_monthly(star: Star, customer_col: str = "customer_id") -> DataFrame:
-    """Unique buyers and buyers whose first purchase ever falls in the month."""
-    unique = star.lines.groupBy("yyyymm").agg(F.count_distinct(customer_col).alias("unique_customers"))
-    out = month_spine(star.lines).join(unique, "yyyymm", "left").join(
-        _first_purchase_month(star.lines, customer_col), "yyyymm", "left"
+    """Unique buyers and buyers whose first purchase ever falls in the month.
+
+    Lines shrink to one row per customer and month first, so a customer with a huge share of
+    lines is a few rows by the time its first month is looked up.
+    """
+    month = F.trunc("order_date", "month").alias("month_start")
+    bought = star.lines.groupBy(customer_col, month).agg(F.count(F.lit(1)).alias("_lines"))
+    first = F.min("month_start").over(Window.partitionBy(customer_col))
+    counts = bought.withColumn("_new", F.col("month_start") == first).groupBy("month_start").agg(
+        F.count(customer_col).alias("unique_customers"), F.count_if("_new").alias("new_customers")
     )
-    return out.select(
-        "yyyymm",
+    return fill_periods(counts, "month_start", "1 MONTH").select(
+        yyyymm("month_start").alias("yyyymm"),
         F.coalesce("unique_customers", F.lit(0)).cast("long").alias("unique_customers"),
         F.coalesce("new_customers", F.lit(0)).cast("long").alias("new_customers"),
     )
