@@ -4,8 +4,8 @@ A linear-chain conditional random field tags each token as the beginning of a se
 one, or outside. It looks at the shape of the token, at the shapes and words up to two
 tokens away, and at how much of the whole text has digits. It learns from the tokens that the
 patterns find in a bounded sample of the corpus. So that it does not just repeat the patterns,
-some of its lessons hide a secret where it stands, move it into ordinary surroundings, or put an
-ordinary word in its place. A random-looking token then counts wherever it stands. Viterbi
+some of its lessons move a secret into ordinary surroundings, or put something harmless in its
+place. A random-looking token then counts wherever it stands. Viterbi
 decoding gives the best tag sequence.
 """
 
@@ -42,10 +42,10 @@ LETTERS = [zlib.crc32(f"letters{n}".encode()) % BUCKETS for n in range(16)]
 NO_WORD = zlib.crc32(b"w") % BUCKETS
 PROSE = zlib.crc32(b"prose") % BUCKETS
 #: Texts with and without pattern matches to learn from, and secrets taken from one text.
-SAMPLE = 2000
-PER_TEXT = 20
+SAMPLE, PLAIN = 400, 2000
+PER_TEXT = 4
 #: Ordinary places of a text that each of its secrets is moved to for learning.
-MOVES = 6
+MOVES = 5
 REACH = 12
 
 
@@ -128,19 +128,21 @@ def decode(scores: np.ndarray, change: np.ndarray) -> np.ndarray:
     return tags
 
 
-def windows(text: str, negative: int, per_text: int = PER_TEXT) -> Iterator[tuple[list[str | None], list[int], int]]:
+def windows(text: str, negative: int, per_text: int = PER_TEXT) -> Iterator[tuple[list[str], list[int], int]]:
     """Training sequences of a text: around its first ``per_text`` secrets, and ``negative`` others of each sort.
 
-    Each secret gives several lessons: as it stands; unreadable (``None``) in its place; an ordinary
-    word in its place, which is no secret; and moved to ``MOVES`` other places of the text.
+    Each secret gives several lessons: as it stands; with a word, numbers or a short name in its
+    place, which are no secrets; and moved to ``MOVES`` other places of the text.
     """
     found, tags = list(TOKEN.finditer(text)), []
     secrets, at = sorted((s, e) for _, _, e, s in pattern_spans(text)), 0
     for m in found:
         while at < len(secrets) and secrets[at][1] <= m.start():
             at += 1
-        inside = at < len(secrets) and secrets[at][0] < m.end()
-        tags.append(OUTSIDE if not inside else BEGIN if m.start() <= secrets[at][0] else INSIDE)
+        # The patterns also match plain words ("token: yes"), which would teach that words are secrets.
+        inside = at < len(secrets) and secrets[at][0] < m.end() and not m[0].isalpha()
+        first = inside and (m.start() <= secrets[at][0] or not tags or tags[-1] == OUTSIDE)
+        tags.append(BEGIN if first else INSIDE if inside else OUTSIDE)
     tokens = [m[0] for m in found]
     digits = [i for i, t in enumerate(tokens) if any(c.isdigit() for c in t)]
     feature = text_feature(len(digits), len(tokens))
@@ -156,24 +158,30 @@ def windows(text: str, negative: int, per_text: int = PER_TEXT) -> Iterator[tupl
         end = next((j for j in range(i + 1, min(b, len(tags))) if tags[j] != INSIDE), min(b, len(tags)))
         own, marks, rest = tokens[i:end], tags[i:end], b - end
         yield tokens[a:b], tags[a:b], feature
-        yield [*tokens[a:i], *[None] * len(own), *tokens[end:b]], tags[a:b], feature
-        yield [*tokens[a:i], words[(n + i) % len(words)], *tokens[end:b]], [*tags[a:i], OUTSIDE, *tags[end:b]], feature
+        for harmless in (words[(n + i) % len(words)], str(i), f"{i % 10}.{n}", f"{words[n % len(words)][:3]}{n}"):
+            yield [*tokens[a:i], harmless, *tokens[end:b]], [*tags[a:i], OUTSIDE, *tags[end:b]], feature
         for part in range(MOVES):
             place = (i + len(ordinary) * part // MOVES) % max(len(ordinary), 1)
             before, after = ordinary[max(0, place - REACH) : place], ordinary[place : place + rest]
             yield [*before, *own, *after], [*[OUTSIDE] * len(before), *marks, *[OUTSIDE] * len(after)], feature
 
 
-def fit(sequences: list[tuple[list[str | None], list[int], int]], rounds: int = 60, rate: float = 0.5, l2: float = 1e-4) -> SecretModel:
+def fit(sequences: list[tuple[list[str], list[int], int]], rounds: int = 60, rate: float = 0.5, l2: float = 1e-4) -> SecretModel:
     """Maximise the conditional likelihood by gradient steps with per-weight rates (AdaGrad)."""
     width, count = 2 * REACH + 1, len(sequences)
     empty = BUCKETS
-    features = np.full((count, width + 4, 3), empty)
+    # Sequences hold numbers of distinct tokens, 0 for none, so that features are summed once per token.
+    number = {"": 0}
+    for tokens, _, _ in sequences:
+        for token in tokens:
+            number.setdefault(token, len(number))
+    features = np.array([token_features(t) if t else (empty,) * 3 for t in number])
+    places = np.zeros((count, width + 4), int)
     gold, mask, texts = np.zeros((count, width), int), np.zeros((count, width), bool), np.zeros(count, int)
     for n, (tokens, tags, text) in enumerate(sequences):
-        features[n, 2 : 2 + len(tokens)] = [(empty,) * 3 if t is None else token_features(t) for t in tokens]
+        places[n, 2 : 2 + len(tokens)] = [number[t] for t in tokens]
         gold[n, : len(tags)], mask[n, : len(tags)], texts[n] = tags, True, text
-    seen = [features[:, 2 + p : 2 + p + width] for p in PLACES]
+    seen = [places[:, 2 + p : 2 + p + width].copy() for p in PLACES]
     emit, by_text, change = np.zeros((len(PLACES), BUCKETS + 1, 3)), np.zeros((4, 3)), np.zeros((3, 3))
     past = [np.full_like(w, 1e-6) for w in (emit, by_text, change)]
     forbidden = np.zeros((3, 3))
@@ -181,7 +189,7 @@ def fit(sequences: list[tuple[list[str | None], list[int], int]], rounds: int =
     one = np.eye(3)
     pairs = np.einsum("nti,ntj->ij", one[gold[:, :-1]] * mask[:, 1:, None], one[gold[:, 1:]])
     for _ in range(rounds):
-        scores = sum(emit[p, f].sum(axis=2) for p, f in enumerate(seen)) + by_text[texts][:, None]
+        scores = sum(emit[p, features].sum(axis=1)[f] for p, f in enumerate(seen)) + by_text[texts][:, None]
         moves = np.exp(change + forbidden)
         local = np.exp(np.clip(scores, -30, 30))
         local[~mask] = 1
@@ -200,8 +208,10 @@ def fit(sequences: list[tuple[list[str | None], list[int], int]], rounds: int =
         joint /= joint.sum(axis=(2, 3), keepdims=True)
         slopes = [np.zeros_like(emit), np.zeros_like(by_text), (joint * mask[:, 1:, None, None]).sum(axis=(0, 1)) - pairs]
         for tag in range(3):
+            wrong = error[:, :, tag].ravel()
             for p, f in enumerate(seen):
-                slopes[0][p, :, tag] = sum(np.bincount(f[:, :, k].ravel(), error[:, :, tag].ravel(), BUCKETS + 1) for k in range(3))
+                by_token = np.bincount(f.ravel(), wrong, len(features))
+                slopes[0][p, :, tag] = np.bincount(features.ravel(), np.repeat(by_token, 3), BUCKETS + 1)
             slopes[1][:, tag] = np.bincount(texts, error[:, :, tag].sum(axis=1), 4)
         for weight, slope, sum_ in zip((emit, by_text, change), slopes, past, strict=True):
             slope += l2 * count * weight
@@ -211,13 +221,13 @@ def fit(sequences: list[tuple[list[str | None], list[int], int]], rounds: int =
     return SecretModel(emit.astype(np.float32), by_text.astype(np.float32), (change + forbidden).astype(np.float32))
 
 
-def learn_secrets(documents: DataFrame, sample: int = SAMPLE) -> SecretModel | None:
-    """Train on at most ``sample`` texts with pattern matches and as many without, chosen by a hash
+def learn_secrets(documents: DataFrame, sample: int = SAMPLE, plain: int = PLAIN) -> SecretModel | None:
+    """Train on at most ``sample`` texts with pattern matches and ``plain`` without, chosen by a hash
     of the text; copies count once. Without any match there is nothing to learn and no model.
     """
     text = F.coalesce("text", F.lit(""))
     rows = keep(documents.select(F.xxhash64(text).alias("rank"), text.rlike(ANY).alias("likely")).distinct(), "ranks")
-    ranks = rows.where("likely").orderBy("rank").limit(sample).union(rows.where("not likely").orderBy("rank").limit(sample)).select("rank")
+    ranks = rows.where("likely").orderBy("rank").limit(sample).union(rows.where("not likely").orderBy("rank").limit(plain)).select("rank")
     texts = documents.select(text.alias("text"), F.xxhash64(text).alias("rank"))
     chosen = texts.join(F.broadcast(ranks), "rank", "left_semi").select("text").distinct().coalesce(1)
 

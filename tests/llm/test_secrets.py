@@ -42,7 +42,7 @@ def test_lessons_fit_their_tags():
     text = 'one two token = "0123456789abcdef0123456789abcdef" three'  # made up
     lessons = list(windows(text, 1))
     assert all(len(tokens) == len(tags) <= 25 for tokens, tags, _ in lessons)
-    hidden = [tags[tokens.index(None)] for tokens, tags, _ in lessons if None in tokens]
-    assert hidden == [BEGIN]
+    for tokens, tags, _ in lessons:
+        assert [t for t, tag in zip(tokens, tags) if tag == BEGIN] == [t for t in tokens if t.startswith("0123456789abcdef")]
     assert any(set(tags) == {OUTSIDE} for _, tags, _ in lessons)
     assert list(windows("", 2)) == []
