@@ -23,6 +23,8 @@ from salesmart.llm.tables import read_documents, read_table
 TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 REPEAT = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
+#: Tokens scored at once; the arrays for one slice take about 20 MB.
+TOKENS_PER_SLICE = 1 << 18
 
 
 def token_hashes(text: Column) -> Column:
@@ -56,6 +58,14 @@ class QualityModel:
     bits: int
 
     def scores(self, documents: list[np.ndarray]) -> np.ndarray:
+        """Scores of ``documents``, taken in slices so that memory does not follow the batch size."""
+        if not documents:
+            return np.zeros(0)
+        part = np.cumsum([len(d) for d in documents]) // TOKENS_PER_SLICE
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(documents)]
+        return np.concatenate([self._slice_scores(documents[a:b]) for a, b in zip(edges, edges[1:])])
+
+    def _slice_scores(self, documents: list[np.ndarray]) -> np.ndarray:
         sizes = np.fromiter(map(len, documents), np.int64, len(documents))
         margin = np.full(len(documents), self.bias)
         if sizes.sum():
@@ -83,7 +93,7 @@ def fit_ftrl(
     for hashes in documents:
         slots = np.concatenate(ngram_slots(hashes, np.zeros(1, np.int64), bits)) if len(hashes) else np.zeros(0, np.uint64)
         slot, times = np.unique(slots, return_counts=True)
-        examples.append((slot, times / max(len(slots), 1) ** 0.5))
+        examples.append((slot.astype(np.uint32), times / max(len(slots), 1) ** 0.5))
     for _ in range(epochs):
         for (slot, value), label in zip(examples, labels, strict=True):
             w = current(z[slot], n[slot])

@@ -24,6 +24,18 @@ def test_quality_is_learned_for_held_out_documents(spark):
     assert ((scored.score >= 0.5) == (scored.quality == 1)).mean() > 0.95
 
 
+def test_quality_scores_are_worked_out_in_slices(monkeypatch):
+    weights = np.linspace(-1, 1, 1 << 8, dtype=np.float32)
+    model = quality.QualityModel(weights, 0.1, 8)
+    documents = [np.arange(n, dtype=np.int64) * 977 for n in (3, 0, 40, 1, 1, 1, 0, 9, 2)]
+    alone = [model.scores([d])[0] for d in documents]
+    sizes, slots = [], quality.ngram_slots
+    monkeypatch.setattr(quality, "TOKENS_PER_SLICE", 10)
+    monkeypatch.setattr(quality, "ngram_slots", lambda h, *rest: (sizes.append(len(h)), slots(h, *rest))[1])
+    assert np.allclose(model.scores(documents), alone)
+    assert sum(sizes) == 57 and sorted(sizes)[-2] <= 20  # only a long text makes a long slice
+
+
 def test_quality_of_odd_rows(spark):
     documents, labels = spark.createDataFrame(odd_rows(), SCHEMA), spark.createDataFrame([], "doc_id long, quality int")
     assert quality.good_documents(documents, labels).count() == len(odd_rows())  # nothing learned: every score is one half
