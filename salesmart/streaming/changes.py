@@ -1,103 +1,102 @@
 """A change feed of order lines, for systems that follow the clean table.
 
-The state store holds the current version of every order line. New rows of a line are
-compared with it, so a batch costs what its own rows cost, however many lines there are, and
-only lines that are new or corrected give a row. Changes are appended to a table exactly once:
-state, input position and output are committed together.
+Every batch of the feed appends the changes that it makes. The table of changes is also the memory
+of the stream: it holds, for each order line and landing time, the newest version that landed then.
+A batch looks up the lines that it touches, works out their changes from its first landing time on,
+and writes only those. Nothing is kept in executors' memory, and no stored row is written again.
 
-The state grows with the number of lines; sessions of :func:`salesmart.session.build_session`
-keep it on the executors' disks instead of in their memory.
+A batch writes one folder named after its number, so a batch that is repeated after a failure
+replaces its own changes and no change is lost or given twice.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from salesmart.operators.cleanse import SALES_KEY, valid_sales_rows
-from salesmart.schemas import MONEY, SALES_COLUMNS
+from salesmart.operators.cleanse import SALES_KEY, dedup_by_key, valid_sales_rows
+from salesmart.schemas import SALES_COLUMNS
+from salesmart.session import list_dir
 
-#: Figures of a line; a change of one of the first ``COMPARED`` is a correction.
-FIGURES = ["quantity", "unit_price", "discount", "cogs", "net_sales", "profit"]
-COMPARED = 4
+#: A change of one of these is a correction.
+COMPARED = ["quantity", "unit_price", "discount", "cogs"]
+FIGURES = {"quantity": "int", "unit_price": "decimal(18,4)", "discount": "decimal(8,4)", "cogs": "decimal(18,2)",
+           "net_sales": "decimal(18,2)", "profit": "decimal(18,2)"}
+RAW = [f"raw_{c}" for c in SALES_COLUMNS]
 
-STORED = "order_id string, order_line smallint, changed_at timestamp, change string, quantity int, net_sales decimal(18,2), profit decimal(18,2), previous_net_sales decimal(18,2), revision int"
+#: ``landed`` is the newest version of a line among the rows of one landing time.
+STORED = (
+    "order_id string, order_line smallint, changed_at timestamp, change string, quantity int, net_sales decimal(18,2), "
+    "profit decimal(18,2), previous_net_sales decimal(18,2), "
+    f"landed struct<run: string, raw: struct<{', '.join(f'{c}: string' for c in RAW)}>, "
+    f"figures: struct<{', '.join(f'{c}: {kind}' for c, kind in FIGURES.items())}>>"
+)
 
-#: A change that a later batch took back, because it had rows of the same landing time.
-WITHDRAWN = "none"
+#: A landing time that changed nothing.
+UNCHANGED = "none"
 
 
-def _beats(row: dict, other: dict | None) -> bool:
-    """Whether ``row`` is the newer version: by run, landing time, then smallest raw values, NULLs last."""
-    if other is None:
-        return True
-    newer, older = (row["run"], row["at"]), (other["run"], other["at"])
-    return newer > older or newer == older and [(v is None, v) for v in row["raw"]] < [(v is None, v) for v in other["raw"]]
+def _stored(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest row of each line and landing time, optionally only from batches older than ``before``."""
+    batches = sorted(int(name.removeprefix("batch=")) for name in list_dir(spark, path) if name.startswith("batch="))
+    paths = [f"{path}/batch={n:09d}" for n in batches if before is None or n < before]
+    if not paths:
+        return None
+    return spark.read.schema(f"{STORED}, batch int").option("basePath", path).parquet(*paths)
 
 
-def line_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes that new rows make to one order line.
+def sales_changes(rows: DataFrame) -> DataFrame:
+    """Changes of order lines over ``rows`` (key, ``changed_at``, ``landed``; any number for one time).
 
-    The state has the line's ``version``, the ``time`` of its newest rows, its figures ``before``
-    that time, and the ``revision`` of the change given out for it (0: none), so further rows of
-    the same time revise that change.
-    """
-    line = json.loads(state.get[0]) if state.exists else {"version": None, "time": None, "before": None, "revision": 0}
-    changes = []
-    rows = pd.concat(batches).sort_values("at", kind="stable")
-    for time, group in rows.groupby("at"):
-        if time != line["time"]:
-            line |= {"time": time, "before": line["version"] and line["version"]["figures"], "revision": 0}
-        for run, raw, figures in zip(group["run"], group["raw"], group["figures"]):
-            row = {"run": run, "at": time, "raw": json.loads(raw), "figures": json.loads(figures)}
-            if _beats(row, line["version"]):
-                line["version"] = row
-        before, now = line["before"], line["version"]["figures"]
-        change = "insert" if before is None else "update" if before[:COMPARED] != now[:COMPARED] else WITHDRAWN
-        if change != WITHDRAWN or line["revision"]:
-            line["revision"] += 1
-            changes.append((*key, time, change, now[0], now[4], now[5], before and before[4], line["revision"]))
-    state.update((json.dumps(line),))
-    yield pd.DataFrame(changes, columns=[column.split()[0] for column in STORED.split(", ")])
-
-
-def sales_changes(feed: DataFrame) -> DataFrame:
-    """New and corrected order lines of a streamed sales feed, one row per line and landing time.
-
-    Rows must arrive in order of landing. How the stream is cut into batches does not matter:
-    several changes of a line in one batch each give a row. Invalid rows, copies and rows that
-    lose to a newer version give none.
+    One row per line and landing time. ``change`` says whether the line is new, corrected or as before.
     """
-
-    def text(columns: list[str]) -> F.Column:
-        return F.to_json(F.array(*[F.col(c).cast("string") for c in columns]))
-
-    rows = valid_sales_rows(feed).select(
-        *SALES_KEY, F.coalesce("_run_date", F.lit("")).alias("run"), F.unix_micros("_ingested_at").alias("at"),
-        text([f"raw_{c}" for c in SALES_COLUMNS]).alias("raw"), text(FIGURES).alias("figures"),
+    # One shuffle by line serves both windows.
+    by_line = rows.repartition(*SALES_KEY)
+    order = [F.col("landed.run").desc(), *[F.col(f"landed.raw.{c}").asc_nulls_last() for c in RAW]]
+    landed = dedup_by_key(by_line, [*SALES_KEY, "changed_at"], order)
+    in_time = Window.partitionBy(*SALES_KEY).orderBy("changed_at")
+    version = F.max(F.struct("landed.run", "changed_at", "landed.figures")).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    lines = landed.withColumn("_now", version["figures"]).withColumn("_before", F.lag("_now").over(in_time))
+    same = F.lit(True)
+    for name in COMPARED:
+        same = same & F.col(f"_now.{name}").eqNullSafe(F.col(f"_before.{name}"))
+    change = F.when(F.col("_before").isNull(), "insert").when(same, UNCHANGED).otherwise("update")
+    return lines.select(*SALES_KEY, "changed_at", change.alias("change"), "_now.quantity", "_now.net_sales", "_now.profit",
+                        F.col("_before.net_sales").alias("previous_net_sales"), "landed")
+
+
+def append_changes(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write the changes that one batch of raw sales rows makes to the lines stored so far."""
+    figures = F.struct(*[F.col(c).cast(kind).alias(c) for c, kind in FIGURES.items()])
+    rows = valid_sales_rows(batch).select(
+        *SALES_KEY, F.col("_ingested_at").alias("changed_at"),
+        F.struct(F.coalesce("_run_date", F.lit("")).alias("run"), F.struct(*RAW).alias("raw"), figures.alias("figures")).alias("landed"),
     )
-    texts = "order_id string, order_line smallint, changed_at long, change string, quantity string, net_sales string, profit string, previous_net_sales string, revision int"
-    changes = rows.groupBy(*SALES_KEY).applyInPandasWithState(line_changes, texts, "line string", "append", GroupStateTimeout.NoTimeout)
-    return changes.withColumns({
-        "changed_at": F.timestamp_micros("changed_at"), "quantity": F.col("quantity").cast("int"),
-        **{c: F.col(c).cast(MONEY) for c in ("net_sales", "profit", "previous_net_sales")},
-    })
+    stored = _stored(batch.sparkSession, path, before=batch_id)
+    if stored is None:
+        changes = sales_changes(rows)
+    else:
+        rows = rows.persist()
+        first = rows.groupBy(*SALES_KEY).agg(F.min("changed_at").alias("_first"))
+        known = stored.join(first, SALES_KEY, "left_semi").select(*rows.columns)
+        changes = sales_changes(known.unionByName(rows)).join(first, SALES_KEY).where("changed_at >= _first").drop("_first")
+    changes.write.mode("overwrite").parquet(f"{path}/batch={batch_id:09d}")
+    rows.unpersist()
 
 
 def stream_changes(feed: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append the changes of a streamed sales feed to the table at ``path``, exactly once."""
-    writer = sales_changes(feed).writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    """Append the changes of a streamed sales feed to the table at ``path``, exactly once.
+
+    How the stream is cut into batches does not matter, nor does the order in which files arrive.
+    Invalid rows, copies and rows that lose to a newer version give no change.
+    """
+    writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: append_changes(batch, batch_id, path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(path)
+    return writer.start()
 
 
 def read_changes(spark: SparkSession, path: str) -> DataFrame:
-    """The change feed: each change in its last revision."""
-    newest = Window.partitionBy(*SALES_KEY, "changed_at").orderBy(F.col("revision").desc())
-    changes = spark.read.schema(STORED).parquet(path).withColumn("_place", F.row_number().over(newest))
-    return changes.where((F.col("_place") == 1) & (F.col("change") != WITHDRAWN)).drop("_place", "revision")
+    """The change feed: each change as the newest batch left it."""
+    newest = dedup_by_key(_stored(spark, path).drop("landed"), [*SALES_KEY, "changed_at"], [F.col("batch").desc()])
+    return newest.where(F.col("change") != UNCHANGED).drop("batch")

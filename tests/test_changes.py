@@ -48,3 +48,17 @@ def test_changes_do_not_depend_on_batches(spark, files):
     whole = spark.read.schema(feed_schema("sales")).parquet(f"{root}/feed")
     found = sorted(str(tuple(row)) for row in read_changes(spark, f"{root}/changes").collect())
     assert found == brute_force(whole) and len(found) > 100
+
+
+def test_changes_do_not_depend_on_the_order_of_arrival(spark):
+    feed = Feeds.read(spark, FeedPaths.in_folder(data_dir("odd"))).sales.where("_run_date < '20220701'")
+    # Made-up corrections, which arrive before the lines that they correct.
+    later = feed.withColumns({"quantity": F.lit("7"), "_run_date": F.lit("20220702"), "_ingested_at": F.lit("2022-07-02 01:00:00").cast("timestamp")})
+    root = tempfile.mkdtemp(prefix="changes-", dir="/tmp")
+    for part in (later, feed):
+        part.coalesce(2).write.mode("append").parquet(f"{root}/feed")
+        stream = spark.readStream.schema(feed_schema("sales")).parquet(f"{root}/feed")
+        stream_changes(stream, f"{root}/changes", f"{root}/_cp").awaitTermination()
+    whole = spark.read.schema(feed_schema("sales")).parquet(f"{root}/feed")
+    found = sorted(str(tuple(row)) for row in read_changes(spark, f"{root}/changes").collect())
+    assert found == brute_force(whole) and len(found) > 100
