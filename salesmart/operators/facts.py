@@ -49,16 +49,17 @@ def fact_sales(
     ``keep_ids`` keeps the natural ids and dates beside the keys (for reports that read
     them from the line behind the fact row).
     """
-    keyed = lookup_keys(star.lines, dims).withColumns(
+    # Numbering reads its input several times, so the lines get their numbers before they are joined.
+    lines = assign_surrogate_keys(
+        star.lines, ["order_id", "order_line"], "sales_key", rows_per_range=rows_per_range, key_type="long"
+    )
+    numbered = lookup_keys(lines, dims).withColumns(
         {
             "date_key": date_key("order_date"),
             "ship_date_key": date_key("ship_date"),
             "_loaded_at": F.lit(now).cast("timestamp") if now else F.current_timestamp(),
         }
     )
-    numbered = assign_surrogate_keys(
-        keyed, ["order_id", "order_line"], "sales_key", rows_per_range=rows_per_range, key_type="long"
-    )
     cols = [F.col(f.name).cast(f.dataType) for f in FACT_SALES.fields]
     if keep_ids:
         cols += [F.col(c) for c in ("customer_id", "product_id", "region", "order_date", "ship_date")]

@@ -44,7 +44,7 @@ from salesmart.schemas import (
     SILVER_PRODUCTS,
     SILVER_SALES,
 )
-from salesmart.session import list_dir, read_text, write_text
+from salesmart.session import list_dir, new_work_dir, read_text, write_text
 from salesmart.sources.dropzone import append_bronze, ingestion_log
 from salesmart.sources.feeds import Feeds
 
@@ -169,6 +169,13 @@ def _between(df: DataFrame, lo: str, hi: str) -> DataFrame:
     return df.where((F.col("_run_date") >= F.lit(lo)) & (F.col("_run_date") <= F.lit(hi)))
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` written once, for steps that read it several times."""
+    path = new_work_dir(df.sparkSession, "load_step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def load_step(state: LoadState, feeds: Feeds, lo: str, hi: str, now: dt.datetime,
               rows_per_range: int = DEFAULT_ROWS_PER_RANGE, prev: int | None = None) -> int:
     """Apply the run days ``lo``..``hi`` to the state of step ``prev`` (default: the last one);
@@ -186,11 +193,11 @@ def load_step(state: LoadState, feeds: Feeds, lo: str, hi: str, now: dt.datetime
     state.write("log", step, old_log.join(counts.select("run_date").distinct(), "run_date", "left_anti").unionByName(counts))
 
     # Clean tables: newest run wins, so this step's survivors replace older rows.
-    # The step's validated rows and survivors feed several writes; checkpointing them into
-    # the shared checkpoint folder cuts their lineage so the raw rows are cleaned once.
-    valid_sales = cleanse.valid_sales_rows(rows.sales).checkpoint()
+    # The step's validated rows and survivors feed several writes; they are written as compressed
+    # columns to the shared checkpoint folder, so the raw rows are cleaned once.
+    valid_sales = _written(cleanse.valid_sales_rows(rows.sales))
     sales_surv = dedup_by_key(valid_sales, SALES_KEY, newest_first([f"raw_{c}" for c in SALES_COLUMNS]))
-    sales_surv = sales_surv.withColumn("_silver_loaded_at", F.lit(now).cast("timestamp")).checkpoint()
+    sales_surv = _written(sales_surv.drop(*[f"raw_{c}" for c in SALES_COLUMNS]).withColumn("_silver_loaded_at", F.lit(now).cast("timestamp")))
     orders = state.touched(sales_surv, "order_id")
     _upsert_state(state, "silver_sales", old, step, sales_surv, SALES_KEY, orders)
 
@@ -220,10 +227,8 @@ def load_step(state: LoadState, feeds: Feeds, lo: str, hi: str, now: dt.datetime
     # Lines of this step: identity (dates, ship mode, customer, product, region) from the
     # row that survives in the line's first valid arrival run, because later runs only
     # update numbers; numbers and cost from the newest survivor, cost as of its run.
-    first = valid_sales.groupBy(*SALES_KEY).agg(F.min("_run_date").alias("_first_run"))
-    at_first = valid_sales.join(first, SALES_KEY).where(F.col("_run_date") == F.col("_first_run"))
-    identity = dedup_by_key(at_first, SALES_KEY, newest_first([f"raw_{c}" for c in SALES_COLUMNS])).select(
-        *SALES_KEY, "_first_run", *IDENTITY)
+    first_run = [F.col("_run_date").asc(), *newest_first([f"raw_{c}" for c in SALES_COLUMNS])[1:]]
+    identity = dedup_by_key(valid_sales, SALES_KEY, first_run).select(*SALES_KEY, F.col("_run_date").alias("_first_run"), *IDENTITY)
     numbers = _fill_cost(sales_surv, product_costs).select(*SALES_KEY, *MERGE_NUMBERS)
     lines = identity.join(numbers, SALES_KEY)
     fact = _merge_lines(state.scan("fact", old, orders), lines, history, dim_product, dim_region, now, rows_per_range,
@@ -295,7 +300,8 @@ def _merge_lines(fact: DataFrame, lines: DataFrame, history: DataFrame, dim_prod
         "date_key": date_key("order_date"),
         "ship_date_key": date_key("ship_date"),
         "_loaded_at": loaded,
-    }).checkpoint()
+    })
+    keyed = _written(keyed.select("_first_run", *[c for c in fact.columns if c in keyed.columns and c != "_first_run"]))
     keyed = assign_surrogate_keys(keyed, ["_first_run", "order_id", "order_line"], "sales_key",
                                   start=start, rows_per_range=rows_per_range, key_type="long")
     inserted = keyed.select(*[F.col(c).cast(fact.schema[c].dataType).alias(c) for c in fact.columns])

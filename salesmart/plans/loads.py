@@ -36,7 +36,7 @@ from salesmart.schemas import (
     feed_schema,
     required_columns,
 )
-from salesmart.session import list_dir, read_text, write_text
+from salesmart.session import list_dir, new_work_dir, read_text, write_text
 from salesmart.sources.dropzone import MALFORMED, append_log, ingestion_log, land_csv, read_bronze, read_log, read_quarantine
 from salesmart.sources.feeds import Feeds
 from salesmart.sources.sinks import commit_version, create_star_tables, read_fact, read_versioned, replace_table, write_fact_clustered
@@ -205,13 +205,13 @@ def fact_daily_merge(spark: SparkSession, feeds: Feeds, run_date: str, now: dt.d
     before = feeds.before_run(run_date)
     through = feeds.through_run(run_date)
     day = feeds.of_run(run_date)
-    star_before = Star(
-        fact_lines(cleanse.clean_sales(before.sales, now), cleanse.clean_products(before.products, now)),
-        cleanse.clean_customers(before.customers, now), cleanse.clean_products(before.products, now),
-        dim_date(spark),
-    )
+    # The lines and the target are read several times, so each is worked out once and written.
+    root = new_work_dir(spark, "daily_merge")
+    products_before = cleanse.clean_products(before.products, now)
+    lines_before = refresh_staging(fact_lines(cleanse.clean_sales(before.sales, now), products_before), f"{root}/lines")
+    star_before = Star(lines_before, cleanse.clean_customers(before.customers, now), products_before, dim_date(spark))
     dims = keyed_dims(star_before, now, rows_per_range)
-    target = fact_sales(star_before, dims, now, rows_per_range)
+    target = refresh_staging(fact_sales(star_before, dims, now, rows_per_range), f"{root}/fact_before")
 
     day_customers = cleanse.clean_customers(day.customers, now)
     day_products = cleanse.clean_products(day.products, now)
