@@ -94,9 +94,10 @@ def derive_line_amounts(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------- sales
 
 
-def parse_sales(feed: DataFrame) -> DataFrame:
+def parse_sales(feed: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Parse and normalise every sales feed row, adding ``reason``: the first failed check
-    (NULL for a valid row). Raw text is kept in ``raw_*`` columns for tie-breaking."""
+    (NULL for a valid row). Raw text is kept in ``raw_*`` columns for tie-breaking, and ``keep``
+    names further columns to pass on."""
     raw = {c: F.col(c) for c in SALES_COLUMNS}
     order_id = clean_text(raw["order_id"])
     customer_id = clean_text(raw["customer_id"])
@@ -133,6 +134,7 @@ def parse_sales(feed: DataFrame) -> DataFrame:
         "_source_path",
         "_run_date",
         "_ingested_at",
+        *keep,
         reason.alias("reason"),
     )
 
@@ -142,6 +144,26 @@ def valid_sales_rows(feed: DataFrame) -> DataFrame:
     return derive_line_amounts(parse_sales(feed).where(F.col("reason").isNull()).drop("reason"))
 
 
+def landed_valid_sales(feed: DataFrame) -> DataFrame:
+    """Feed rows that pass validation, as they landed: clean key, ``raw_*`` text and lineage.
+
+    Everything else follows from the text, so rows are moved in this form and parsed afterwards.
+    """
+    return parse_sales(feed).where(F.col("reason").isNull()).select(
+        *SALES_KEY, *[f"raw_{c}" for c in SALES_COLUMNS], "_source_path", "_run_date", "_ingested_at")
+
+
+def priced_sales(landed: DataFrame) -> DataFrame:
+    """Rows of :func:`landed_valid_sales`, parsed and priced as :func:`valid_sales_rows` gives them.
+
+    The key columns are passed on, not parsed again, so that Spark knows that rows are still dealt by them."""
+    keys = {f"_{c}": c for c in SALES_KEY}
+    feed = landed.select(*[F.col(c).alias(k) for k, c in keys.items()], *[F.col(f"raw_{c}").alias(c) for c in SALES_COLUMNS],
+                         "_source_path", "_run_date", "_ingested_at")
+    parsed = parse_sales(feed, keep=list(keys)).drop(*SALES_KEY, "reason").withColumnsRenamed(keys)
+    return derive_line_amounts(parsed.select(*SALES_KEY, *[c for c in parsed.columns if c not in SALES_KEY]))
+
+
 def sales_quarantine(feed: DataFrame) -> DataFrame:
     """Every feed row that fails validation, with the first failing reason."""
     return (
@@ -153,8 +175,8 @@ def sales_quarantine(feed: DataFrame) -> DataFrame:
 
 def clean_sales_with_lineage(feed: DataFrame) -> DataFrame:
     """One valid row per ``(order_id, order_line)``: the newest, with lineage kept."""
-    rows = valid_sales_rows(feed)
-    return dedup_by_key(rows, SALES_KEY, newest_first([f"raw_{c}" for c in SALES_COLUMNS]))
+    newest = dedup_by_key(landed_valid_sales(feed), SALES_KEY, newest_first([f"raw_{c}" for c in SALES_COLUMNS]))
+    return priced_sales(newest)
 
 
 def clean_sales(feed: DataFrame, now: dt.datetime | Column | None = None) -> DataFrame:

@@ -95,6 +95,9 @@ BUCKET_KEYS = {
 #: Buckets for ids that do not end in a number.
 OTHER_BUCKETS = 64
 
+#: Parts that the ids of a bucket are dealt to when it is written; a full bucket of lines is too much to sort in one task.
+BUCKET_PARTS = 16
+
 
 @dataclass
 class Step:
@@ -151,10 +154,11 @@ class LoadState:
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def write(self, table: str, step: Step, df: DataFrame) -> None:
-        """Write the buckets that ``df`` holds, whole, and make ``step`` point to them."""
+        """Write the buckets that ``df`` holds, whole, and make ``step`` point to them. Large ones are written by several tasks."""
         columns = [F.col(f.name).cast(f.dataType) for f in STATE_SCHEMAS[table].fields]
         path = f"{self.root}/{table}/step={step.number:06d}"
-        df.select(*columns, self.bucket(BUCKET_KEYS[table]).alias("_bucket")).repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(path)
+        part = F.pmod(F.xxhash64(BUCKET_KEYS[table]), F.lit(BUCKET_PARTS))
+        df.select(*columns, self.bucket(BUCKET_KEYS[table]).alias("_bucket")).repartition("_bucket", part).write.mode("overwrite").partitionBy("_bucket").parquet(path)
         written = [name.removeprefix("_bucket=") for name in list_dir(self.spark, path) if name.startswith("_bucket=")]
         step.places[table] = step.places.get(table, {}) | dict.fromkeys(written, step.number)
 
@@ -195,8 +199,8 @@ def load_step(state: LoadState, feeds: Feeds, lo: str, hi: str, now: dt.datetime
     # Clean tables: newest run wins, so this step's survivors replace older rows.
     # The step's validated rows and survivors feed several writes; they are written as compressed
     # columns to the shared checkpoint folder, so the raw rows are cleaned once.
-    valid_sales = _written(cleanse.valid_sales_rows(rows.sales))
-    sales_surv = dedup_by_key(valid_sales, SALES_KEY, newest_first([f"raw_{c}" for c in SALES_COLUMNS]))
+    valid_sales = _written(cleanse.landed_valid_sales(rows.sales))
+    sales_surv = cleanse.priced_sales(dedup_by_key(valid_sales, SALES_KEY, newest_first([f"raw_{c}" for c in SALES_COLUMNS])))
     sales_surv = _written(sales_surv.drop(*[f"raw_{c}" for c in SALES_COLUMNS]).withColumn("_silver_loaded_at", F.lit(now).cast("timestamp")))
     orders = state.touched(sales_surv, "order_id")
     _upsert_state(state, "silver_sales", old, step, sales_surv, SALES_KEY, orders)
@@ -217,7 +221,7 @@ def load_step(state: LoadState, feeds: Feeds, lo: str, hi: str, now: dt.datetime
     state.write("history", step, history)
     new_products = prod_snap.groupBy("product_id").agg(F.min("_run_date").alias("_first_run"))
     _extend_state(state, "dim_product", old, step, new_products, "product_id", "product_key", products, rows_per_range)
-    new_regions = valid_sales.where(F.col("region").isNotNull()).groupBy("region").agg(F.min("_run_date").alias("_first_run")).checkpoint()
+    new_regions = cleanse.priced_sales(valid_sales).where(F.col("region").isNotNull()).groupBy("region").agg(F.min("_run_date").alias("_first_run")).checkpoint()
     _extend_state(state, "dim_region", old, step, new_regions, "region", "region_key", state.touched(new_regions, "region"), rows_per_range)
     history = state.scan("history", step)
     dim_product = state.scan("dim_product", step)
@@ -228,7 +232,7 @@ def load_step(state: LoadState, feeds: Feeds, lo: str, hi: str, now: dt.datetime
     # row that survives in the line's first valid arrival run, because later runs only
     # update numbers; numbers and cost from the newest survivor, cost as of its run.
     first_run = [F.col("_run_date").asc(), *newest_first([f"raw_{c}" for c in SALES_COLUMNS])[1:]]
-    identity = dedup_by_key(valid_sales, SALES_KEY, first_run).select(*SALES_KEY, F.col("_run_date").alias("_first_run"), *IDENTITY)
+    identity = cleanse.priced_sales(dedup_by_key(valid_sales, SALES_KEY, first_run)).select(*SALES_KEY, F.col("_run_date").alias("_first_run"), *IDENTITY)
     numbers = _fill_cost(sales_surv, product_costs).select(*SALES_KEY, *MERGE_NUMBERS)
     lines = identity.join(numbers, SALES_KEY)
     fact = _merge_lines(state.scan("fact", old, orders), lines, history, dim_product, dim_region, now, rows_per_range,

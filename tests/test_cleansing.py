@@ -93,3 +93,10 @@ def test_upsert_replaces_matched_and_keeps_others(spark):
     source = spark.createDataFrame([("O1", 2, 5), ("O1", 3, 7)], "order_id string, order_line int, quantity int")
     out = sorted(tuple(r) for r in upsert(target, source, ["order_id", "order_line"]).collect())
     assert out == [("O1", 1, 1), ("O1", 2, 5), ("O1", 3, 7)]
+
+
+def test_only_landed_text_is_moved_to_find_the_newest_lines(spark):
+    feed = spark.createDataFrame([sales_row("ORD-1", "1", "3", "19.99", "0.15", "30.00")], feed_schema("sales"))
+    plan = clean_sales(feed, T1)._jdf.queryExecution().optimizedPlan().toString()
+    assert "gross_sales" in plan.split("Window ")[0]
+    assert "gross_sales" not in plan.split("Window ", 1)[1]

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from salesmart import jobs
 from salesmart.operators.cleanse import clean_sales
 from salesmart.operators.dimensions import customer_history, scd2_apply
-from salesmart.plans.daily import DAILY_FACT_COLUMNS, STATE_SCHEMAS, LoadState, daily_load, load_step, replay
+from salesmart.operators.merge import merge_fact_sales
+from salesmart.plans.daily import DAILY_FACT_COLUMNS, STATE_SCHEMAS, LoadState, Step, daily_load, load_step, replay
 from salesmart.plans.loads import bronze_ingest, fact_daily_merge, silver_load
-from salesmart.schemas import FEED_COLUMNS
+from salesmart.schemas import FACT_SALES, FEED_COLUMNS, SILVER_SALES
+from salesmart.sources.dropzone import append_log, ingestion_log
 from salesmart.sources.feeds import FeedPaths, Feeds
 from salesmart.sources.sinks import create_star_tables
 from tests.conftest import data_dir
@@ -171,3 +173,16 @@ def test_a_table_of_the_same_name_is_never_dropped(spark):
     with pytest.raises(ValueError, match="not made by a star build"):
         create_star_tables(spark, "other_star", fresh("gold"), {"dim_date": STATE_SCHEMAS["history"]})
     assert spark.table("other_star.dim_date").count() == 3
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark):
+    state, step = LoadState(spark, fresh("buckets")), Step(1, "20240102")
+    products = spark.range(1, 1001).selectExpr("concat('PROD-', id) as product_id", "int(id) as product_key", "'20240102' as _first_run")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # stands for rows that are too many for one task
+    try:
+        state.write("dim_product", step, products)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = [name for name in os.listdir(f"{state.root}/dim_product/step=000001/_bucket=0") if name.endswith(".parquet")]
+    assert len(files) > 1
+    assert sorted(state.scan("dim_product", step).collect()) == sorted(products.collect())
