@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from salesmart.functions.calendar import date_key
 from salesmart.operators.keys import DEFAULT_ROWS_PER_RANGE, assign_surrogate_keys, max_key
+from salesmart.session import new_work_dir
 
 MERGE_NUMBERS = ["quantity", "unit_price", "discount", "gross_sales", "discount_amt", "net_sales", "cogs", "profit"]
 
@@ -57,7 +58,12 @@ def merge_fact_sales(
         ],
         F.when(matched, F.lit("updated")).alias("_action"),
     )
-    new = source.join(fact.select(*keys), keys, "left_anti")
+    # Numbering reads the new lines up to four times, so they are looked for once and written.
+    path = new_work_dir(source.sparkSession, "new_lines")
+    source.join(fact.select(*keys), keys, "left_anti").write.parquet(path)
+    new = source.sparkSession.read.schema(source.schema).parquet(path)
+    start = max_key(fact, "sales_key") + 1
+    new = assign_surrogate_keys(new, list(order_by), "sales_key", start=start, rows_per_range=rows_per_range, key_type="long")
     new = new.join(dims_customers.select("customer_id", "customer_key"), "customer_id", "left")
     new = new.join(dims_products.select("product_id", "product_key"), "product_id", "left")
     new = new.join(dims_regions.select("region", "region_key"), "region", "left")
@@ -66,8 +72,6 @@ def merge_fact_sales(
         "ship_date_key": date_key("ship_date"),
         "_loaded_at": F.lit(now).cast("timestamp"),
     })
-    start = max_key(fact, "sales_key") + 1
-    new = assign_surrogate_keys(new, list(order_by), "sales_key", start=start, rows_per_range=rows_per_range, key_type="long")
     inserted = new.select(
         *[F.col(c).cast(fact.schema[c].dataType).alias(c) for c in fact.columns], F.lit("inserted").alias("_action")
     )

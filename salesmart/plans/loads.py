@@ -251,7 +251,9 @@ def backfill_fact(spark: SparkSession, feeds: Feeds, first: dt.date, last: dt.da
     dims = KeyedDims(refresh_staging(keyed.customers, f"{root}/dim_customer"), refresh_staging(keyed.products, f"{root}/dim_product"),
                      refresh_staging(keyed.regions, f"{root}/dim_region"))
     on_time = run_date_as_date("_run_date") == F.date_add(strict_date("order_date"), 1)
-    punctual = Star(fact_lines(cleanse.clean_sales(feeds.sales.where(on_time), now), products), customers, products, star.calendar)
+    # Numbering reads these lines up to four times.
+    punctual_lines = refresh_staging(fact_lines(cleanse.clean_sales(feeds.sales.where(on_time), now), products), f"{root}/punctual_lines")
+    punctual = Star(punctual_lines, customers, products, star.calendar)
     target = refresh_staging(fact_sales(punctual, dims, now, rows_per_range), f"{root}/fact_before")
     source = star.lines.where(F.col("order_date").between(F.lit(first), F.lit(last)))
     merged = refresh_staging(

@@ -186,3 +186,12 @@ def test_a_large_bucket_is_written_by_several_tasks(spark):
     files = [name for name in os.listdir(f"{state.root}/dim_product/step=000001/_bucket=0") if name.endswith(".parquet")]
     assert len(files) > 1
     assert sorted(state.scan("dim_product", step).collect()) == sorted(products.collect())
+
+
+def test_new_lines_of_a_merge_are_looked_for_once(spark):
+    fact = spark.createDataFrame([], FACT_SALES)
+    source = spark.createDataFrame([], SILVER_SALES)
+    dims = [spark.createDataFrame([], f"{name} string, {key} int") for name, key in (
+        ("customer_id", "customer_key"), ("product_id", "product_key"), ("region", "region_key"))]
+    plan = merge_fact_sales(fact, source, *dims, NOW)._jdf.queryExecution().analyzed().toString()
+    assert "LeftAnti" not in plan
