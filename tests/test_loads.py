@@ -188,6 +188,15 @@ def test_a_large_bucket_is_written_by_several_tasks(spark):
     assert sorted(state.scan("dim_product", step).collect()) == sorted(products.collect())
 
 
+def test_days_of_the_run_log_are_written_by_several_tasks(spark):
+    rows = spark.range(400).selectExpr("string(20240000 + id % 200) as _run_date")
+    path = f"{fresh('log')}/log"
+    append_log(ingestion_log({"sales": rows, "customers": rows}), path)
+    tasks = {name.split("-")[1] for _, _, names in os.walk(path) for name in names if name.startswith("part-")}
+    assert len(tasks) > 1
+    assert spark.read.parquet(path).count() == 400
+
+
 def test_new_lines_of_a_merge_are_looked_for_once(spark):
     fact = spark.createDataFrame([], FACT_SALES)
     source = spark.createDataFrame([], SILVER_SALES)
