@@ -23,7 +23,8 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-DEFAULT_ROWS_PER_RANGE = 2_000_000
+# A range is sorted and held by one task, so it has to fit in a small share of an executor's memory.
+DEFAULT_ROWS_PER_RANGE = 500_000
 MAX_RANGES = 4096
 SAMPLES_PER_RANGE = 20
 

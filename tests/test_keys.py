@@ -26,3 +26,8 @@ def test_extend_keys_keeps_existing_and_numbers_new_in_order(spark):
     incoming = spark.createDataFrame([("A",), ("B",)], "id string")
     out = {r.id: r.key for r in extend_keys(existing, incoming, "id", "key").collect()}
     assert out == {"B": 1, "C": 2, "A": 3}
+
+
+def test_a_range_fits_into_a_share_of_a_task(spark):
+    numbered = assign_surrogate_keys(spark.range(600_000), ["id"], "k")
+    assert "_key_range" in numbered._jdf.queryExecution().analyzed().toString()
