@@ -26,12 +26,15 @@ from sentencepiece import SentencePieceProcessor
 
 from salesmart.llm.packing import byte_tokenizer
 from salesmart.llm.tables import keep, read_documents, vocabulary
+from salesmart.session import small_batches
 
 #: Characters of text that are aligned at once; a longer text is aligned alone.
-SLICE = 1_000_000
+SLICE = 400_000
 #: Words whose ids are remembered.
 REMEMBERED = 150_000
-#: Linked id pairs whose counts are looked up at once.
+#: Links of texts that are counted or looked up at once; a text with more is taken alone.
+LINKS = 200_000
+#: Linked id pairs whose counts are held at once.
 BLOCK = 4_000_000
 
 
@@ -149,7 +152,7 @@ def aligned_texts(texts: DataFrame, first: str, second: str) -> DataFrame:
     """Align every row of ``texts`` (``key``, ``text``, ``copies``); texts that either side changes are left out.
 
     Gives ``key``, ``copies``, ``n_a``, ``n_b``, ``n_groups``, ``groups_sha256`` and ``links``: the linked
-    ids as little-endian 32-bit pairs.
+    ids as little-endian 64-bit numbers with the first side's id in the upper half.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +171,7 @@ def aligned_texts(texts: DataFrame, first: str, second: str) -> DataFrame:
                     if a is None or b is None:
                         continue
                     link_a, link_b, groups, shown = align(a, b, left, right)
-                    links = np.stack([a[link_a], b[link_b]], 1).astype("<u4").tobytes()
+                    links = (a[link_a] << 32 | b[link_b]).astype("<i8").tobytes()
                     rows.append({
                         "key": key, "copies": copies, "n_a": len(a), "n_b": len(b), "n_groups": groups, "groups_sha256": sha256(shown).hexdigest(), "links": links,
                     })
@@ -180,9 +183,18 @@ def aligned_texts(texts: DataFrame, first: str, second: str) -> DataFrame:
     return texts.select("key", "text", "copies").mapInArrow(work, "key string, copies long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary")
 
 
-def _codes(links: list[bytes]) -> np.ndarray:
-    pairs = np.frombuffer(b"".join(links), "<u4").astype(np.int64)
-    return pairs[0::2] << 32 | pairs[1::2]
+def link_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut a batch with ``links`` into rows of about ``LINKS`` links: the rows, their links in a row, and how many each has.
+
+    Links are read where Arrow holds them, so what is worked out from them stays small however much a batch has."""
+    if not len(batch):
+        return
+    column = batch["links"].cast(pa.large_binary())
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1] // 8
+    links = np.frombuffer(column.buffers()[2], "<i8", int(ends[-1]))
+    cuts = np.flatnonzero(np.diff(ends[:-1] // LINKS, prepend=-1))
+    for start, stop in zip(cuts, [*cuts[1:], len(batch)]):
+        yield batch.slice(start, stop - start), links[ends[start] : ends[stop]], np.diff(ends[start : stop + 1])
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -190,17 +202,15 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, len(batch), 1000):
-                part = batch.slice(i, 1000)
-                links = part["links"].to_pylist()
-                pairs, place = np.unique(_codes(links), return_inverse=True)
-                copies = np.repeat(part["copies"].to_numpy(), [len(one) // 8 for one in links])
+            for part, links, sizes in link_slices(batch):
+                pairs, place = np.unique(links, return_inverse=True)
+                copies = np.repeat(part["copies"].to_numpy(), sizes)
                 # Whole numbers: exact sums need no floating point.
                 total = np.zeros(len(pairs), np.int64)
                 np.add.at(total, place, copies)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total)], ["pair", "n"])
 
-    counts = aligned.select("copies", "links").mapInArrow(add, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = keep(aligned.select("copies", "links").mapInArrow(add, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pair-counts")
     highest = counts.groupBy(F.col("pair").bitwiseAND(2**32 - 1).alias("second")).agg(F.max("n").alias("highest"))
     return counts.join(highest, F.col("pair").bitwiseAND(2**32 - 1) == F.col("second")).select("pair", "n", (F.col("n") == F.col("highest")).alias("best"))
 
@@ -220,13 +230,11 @@ def link_measures(aligned: DataFrame, counts: DataFrame, block: int = BLOCK) ->
         def look_up(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
             pairs, counts, best = known.value
             for batch in batches:
-                for i in range(0, len(batch), 1000):
-                    part = batch.slice(i, 1000)
-                    links = part["links"].to_pylist()
-                    codes, place = np.unique(_codes(links), return_inverse=True)
+                for part, links, sizes in link_slices(batch):
+                    codes, place = np.unique(links, return_inverse=True)
                     at = np.minimum(np.searchsorted(pairs, codes), max(len(pairs) - 1, 0))
                     found = pairs[at] == codes if len(pairs) else np.zeros(len(codes), bool)
-                    starts = np.append(0, np.cumsum([len(one) // 8 for one in links]))[:-1]
+                    starts = sizes.cumsum() - sizes
                     sums = [np.add.reduceat(np.where(found, values[at], 0).astype(np.int64)[place], starts) for values in (best, counts)] if len(pairs) else [np.zeros(len(part), np.int64)] * 2
                     yield pa.RecordBatch.from_arrays([part["key"], *map(pa.array, sums)], ["key", "n_best", "count_sum"])
 
@@ -250,10 +258,11 @@ def align_documents(documents: DataFrame, first: str, second: str, block: int =
     """
     keyed = F.sha2(F.col("text"), 256)
     texts = documents.where("text <> ''").groupBy("text").agg(F.count("*").alias("copies")).withColumn("key", keyed)
-    aligned = keep(aligned_texts(texts, first, second), "aligned")
-    counts = keep(link_counts(aligned), "link-counts")
+    with small_batches(documents.sparkSession):
+        aligned = keep(aligned_texts(texts, first, second), "aligned")
+        linked = keep(link_measures(aligned, keep(link_counts(aligned), "link-counts"), block), "link-measures")
     size = (F.octet_length("links") / 8).cast("long")
-    measures = aligned.select("key", "n_a", "n_b", "n_groups", size.alias("n_links"), "groups_sha256").join(link_measures(aligned, counts, block), "key")
+    measures = aligned.select("key", "n_a", "n_b", "n_groups", size.alias("n_links"), "groups_sha256").join(linked, "key")
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     return documents.select("doc_id", keyed.alias("key")).join(measures, "key", "left").select(
         "doc_id", *(F.coalesce(n, F.lit(0)).alias(n) for n in numbers), F.coalesce("groups_sha256", F.lit("")).alias("groups_sha256")

@@ -57,6 +57,20 @@ def many_files(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "8m") -> Iterator[None]:
+    """Jobs that run in here hand rows to Python in batches of about ``size``.
+
+    Both Spark and Python hold a batch whole, outside the heap, so wide rows need smaller ones than the default."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for persisted intermediate tables.
 

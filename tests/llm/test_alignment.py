@@ -3,6 +3,8 @@
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -73,3 +75,14 @@ def test_alignment_of_odd_rows(spark):
     assert sorted(map(str, (r.doc_id for r in got))) == sorted(map(str, (r.doc_id for r in documents.collect())))
     assert {r.doc_id for r in got if not r.n_a} == {1, 2}
     assert alignment.align_documents(documents.limit(0), *paths).collect() == []
+
+
+def test_links_are_read_in_small_slices(monkeypatch):
+    monkeypatch.setattr(alignment, "LINKS", 10)
+    given = [np.arange(n, dtype="<i8") + 2**40 for n in (3, 4, 25, 1, 2, 9, 9)]
+    batch = pa.record_batch({"key": pa.array(range(8)), "links": pa.array([b"12345678", *(one.tobytes() for one in given)], pa.binary())}).slice(1)
+    slices = [*alignment.link_slices(batch)]
+    assert [key for part, *_ in slices for key in part["key"].to_pylist()] == [*range(1, 8)]
+    assert [n for *_, sizes in slices for n in sizes] == [len(one) for one in given]
+    assert (np.concatenate([links for _, links, _ in slices]) == np.concatenate(given)).all()
+    assert all(len(links) - sizes[-1] < 10 for _, links, sizes in slices)
