@@ -13,6 +13,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, normalizers
 
 from salesmart.llm.tables import read_documents, vocabulary
-from salesmart.session import new_work_dir
+from salesmart.session import new_work_dir, small_batches
 
 END = 1
 #: Ids a shard holds before it is closed; a document is never split.
@@ -126,13 +127,18 @@ class WordEncoder:
     #: A letter and a sign after it. An apostrophe may belong to the word, and the small form of
     #: a capital beyond A to Z may end in a mark that belongs to the sign.
     PARTED = r"([A-Za-z\p{Ll}])([!-&(-/:-@\[-`{-~])"
+    #: Small letters that no normalising changes; words of them alone are one piece.
+    LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
-    def __init__(self, path: str, remembered: int = 400_000) -> None:
+    def __init__(self, path: str, remembered: int = 150_000) -> None:
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
         self.plain = Tokenizer.from_file(path)  # small ASCII letters and signs need no normalising
         self.plain.normalizer = normalizers.Sequence([])
         self.tokenizer.encode_special_tokens = self.plain.encode_special_tokens = True
         self.whole = Tokenizer.from_file(path)
+        self.model, self.lettered = self.whole.model, re.compile(f"[{self.LETTERS}]+").fullmatch
+        #: How the model spells each letter.
+        self.spelling = {ord(letter): self.whole.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in self.LETTERS}
         self.special = "|".join(re.escape(token.content) for token in self.whole.get_added_tokens_decoder().values())
         self.known: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
@@ -156,7 +162,7 @@ class WordEncoder:
         parted = pc.replace_substring_regex(texts, self.PARTED, r"\1 \2")
         split = pc.ascii_split_whitespace(pc.ascii_lower(parted))
         words = split.flatten().dictionary_encode()
-        tokens = self._look_up(words.dictionary.to_pylist())
+        tokens = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         kinds = words.indices.to_numpy()
         sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
         ends = np.concatenate([[0], sizes[kinds].cumsum()])
@@ -169,13 +175,28 @@ class WordEncoder:
     def _look_up(self, words: list[str]) -> list[bytes]:
         if len(self.known) > self.remembered:  # words in use come back from the older half
             self.known, self.older = {"": b""}, self.known
-        missing = set(words).difference(self.known)
-        again = missing.intersection(self.older)
+        found = [*map(self.known.get, words)]
+        missing = [word for word, ids in zip(words, found) if ids is None]
+        if not missing:
+            return found
+        again = [word for word in missing if word in self.older]
         self.known.update((word, self.older[word]) for word in again)
-        new = sorted(missing - again, key=lambda word: (word.isalpha(), word.isascii()))
-        for i in range(0, len(new), 256):  # the library is fastest on texts of moderate length
-            self._learn(new[i : i + 256])
-        return [self.known[word] for word in words]
+        new = [word for word in missing if word not in self.older] if again else missing
+        letters = [word for word in new if self.lettered(word)]
+        for i in range(0, len(letters), 5000):
+            self._learn_letters(letters[i : i + 5000])
+        others = sorted((word for word in new if not self.lettered(word)), key=lambda word: (word.isalpha(), word.isascii()))
+        for i in range(0, len(others), 256):  # the library is fastest on texts of moderate length
+            self._learn(others[i : i + 256])
+        return [*map(self.known.__getitem__, words)]
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Words of plain small letters go to the library's model as they are."""
+        spelled = [word if word.isascii() else word.translate(self.spelling) for word in words]
+        encoded = [[token.id for token in self.model.tokenize(word)] for word in spelled]
+        ids = np.fromiter(chain.from_iterable(encoded), "<u4").tobytes()
+        ends = [0, *accumulate(4 * len(one) for one in encoded)]
+        self.known.update((word, ids[a:b]) for word, a, b in zip(words, ends, ends[1:]))
 
     def _learn(self, words: list[str]) -> None:
         text = " ".join(words)
@@ -215,8 +236,8 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, path: str, shard: in
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, docs, lengths, ids, held, number, part = word_encoder(tokenizer_path), [], [], [], 0, 0, 0
         for batch in batches:
-            for i in range(0, len(batch), 2000):
-                some = batch.slice(i, 2000)
+            for i in range(0, len(batch), 1000):
+                some = batch.slice(i, 1000)
                 part = some["part"][0].as_py()
                 found, sizes = encoder.encode(some["text"])
                 docs += some["doc_id"].to_pylist()
@@ -229,12 +250,13 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, path: str, shard: in
         if docs:
             yield pack(part, number, docs, lengths, ids)
 
-    (
-        documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-        .select("doc_id", "text", F.spark_partition_id().alias("part"))
-        .mapInArrow(encode, "part int, shard int, n_tokens long, docs array<long>, lengths array<long>, planes binary")
-        .write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(path)
-    )
+    with small_batches(documents.sparkSession):
+        (
+            documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+            .select("doc_id", "text", F.spark_partition_id().alias("part"))
+            .mapInArrow(encode, "part int, shard int, n_tokens long, docs array<long>, lengths array<long>, planes binary")
+            .write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(path)
+        )
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -145,6 +145,16 @@ def test_words_are_encoded_like_whole_texts():
         assert ids.tolist() == [i for w in want for i in w]
 
 
+def test_words_of_plain_letters_need_no_normalising(monkeypatch):
+    path = vocabulary(None, "word_bpe_49k.json")
+    exact, encoder, others = Tokenizer.from_file(path), wavelet.WordEncoder(path), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (others.extend(words), learn(words)))
+    text = "Straße naïvement ÿþð " + " ".join(a + b + a for a, b in product(encoder.LETTERS, repeat=2)) + " œuvre Ünder don't µm 12"
+    assert encoder.encode(pa.array([text]))[0].tolist() == exact.encode(text, add_special_tokens=False).ids
+    assert "œuvre" in others and not {"straße", "naïvement", "ÿþð"} & {*others}
+
+
 @pytest.mark.parametrize("text", ["a<|endoftext|>b", "<|endoftext|>", " x <|endoftext|>\n<|endoftext|> y", "<|ENDOFTEXT|>", "<|endoftext"])
 def test_special_tokens_in_a_text_have_one_id(text):
     path = vocabulary(None, "byte_bpe_50k.json")
